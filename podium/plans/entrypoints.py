@@ -10,9 +10,12 @@ checkpoint folder and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium import DEFAULT_FOCUS_COUNTRY
-from podium.plans import awards, curate, history, quality, reconcile, reports
+from podium.operators import html_tables
+from podium.plans import awards, curate, history, ingest, quality, reconcile, reports
+from podium.sources import crawl
 from podium.sources.tables import read_table
 
 
@@ -233,3 +236,90 @@ def check_discipline_medal_totals(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "edition_event_medals"),
         read_table(spark, root, "edition_discipline_medal_summary"),
     )
+
+
+# Crawl and acquisition ----------------------------------------------------------
+
+
+def _site_pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "site_pages")
+
+
+def _current_tables(spark: SparkSession, root: str, url_filter=None) -> DataFrame:
+    """Tables of the current version of every crawled page (optionally of some URLs only)."""
+    latest = crawl.latest_page_fetch(_site_pages(spark, root))
+    if url_filter is not None:
+        latest = latest.filter(url_filter(F.col("url")))
+    return html_tables.page_tables(latest)
+
+
+def _index_pages(url):
+    return url.startswith("/editions?page=")
+
+
+def _edition_pages(url):
+    return crawl.edition_page_id(url).isNotNull()
+
+
+def _discipline_pages(url):
+    return crawl.discipline_page_ids(url)[0].isNotNull()
+
+
+def latest_page_fetch(spark: SparkSession, root: str) -> DataFrame:
+    return crawl.latest_page_fetch(_site_pages(spark, root))
+
+
+def crawl_fetch_report(spark: SparkSession, root: str) -> DataFrame:
+    return crawl.crawl_fetch_report(_site_pages(spark, root))
+
+
+def html_table_rows(spark: SparkSession, root: str) -> DataFrame:
+    return html_tables.html_table_rows(crawl.latest_page_fetch(_site_pages(spark, root)))
+
+
+def extract_disciplines(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.extract_disciplines(_current_tables(spark, root, lambda u: u == "/sports"))
+
+
+def extract_countries(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.extract_countries(_current_tables(spark, root, lambda u: u == "/countries"))
+
+
+def extract_editions(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.extract_editions(_current_tables(spark, root, _index_pages))
+
+
+def enrich_editions(spark: SparkSession, root: str) -> DataFrame:
+    editions = ingest.extract_editions(_current_tables(spark, root, _index_pages))
+    return ingest.enrich_editions(editions, _current_tables(spark, root, _edition_pages))
+
+
+def extract_edition_disciplines(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.extract_edition_disciplines(_current_tables(spark, root, _edition_pages))
+
+
+def extract_medal_summary(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.extract_medal_summary(_current_tables(spark, root, _edition_pages))
+
+
+def extract_events(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.extract_events(_current_tables(spark, root, _discipline_pages))
+
+
+def extract_discipline_summary(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.extract_discipline_summary(_current_tables(spark, root, _discipline_pages))
+
+
+def extract_event_medals(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.extract_event_medals(_current_tables(spark, root, _discipline_pages))
+
+
+def page_frontier(spark: SparkSession, root: str) -> DataFrame:
+    editions = ingest.extract_editions(_current_tables(spark, root, _index_pages))
+    pairs = ingest.extract_edition_disciplines(_current_tables(spark, root, _edition_pages))
+    return crawl.page_frontier(editions, pairs)
+
+
+def page_lookup(spark: SparkSession, root: str) -> DataFrame:
+    latest = crawl.latest_page_fetch(_site_pages(spark, root))
+    return crawl.page_lookup(page_frontier(spark, root), latest)
