@@ -132,3 +132,29 @@ SELECT e.edition_id, e.year, e.season, e.host_country,
           AND m.country = e.host_country AND m.medal IN ('Gold', 'Silver', 'Bronze')) AS total
 FROM editions e WHERE e.host_country IS NOT NULL
 """
+
+
+# Relative standard deviation of the distinct-count sketches: about 0.8% at
+# 2^14 registers, so a 5% error lies beyond six standard deviations.
+APPROX_RSD = 0.01
+
+
+def approx_distinct_participants(awards: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Estimated distinct medal-winning participant names per edition (HyperLogLog++).
+
+    Each task keeps one fixed-size sketch per edition and only the sketches
+    are shuffled, so an edition holding a large share of the rows costs no
+    more than any other.
+    """
+    return awards.groupBy("edition_id").agg(
+        F.approx_count_distinct("participant", rsd).alias("participants")
+    )
+
+
+def approx_country_participants(awards: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Estimated distinct medal-winning participant names per country over all editions."""
+    return (
+        awards.filter(F.col("country").isNotNull())
+        .groupBy("country")
+        .agg(F.approx_count_distinct("participant", rsd).alias("participants"))
+    )

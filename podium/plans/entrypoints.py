@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from podium import DEFAULT_FOCUS_COUNTRY
 from podium.operators import html_tables
-from podium.plans import awards, curate, history, ingest, quality, reconcile, reports
+from podium.plans import awards, curate, history, ingest, jobs, quality, reconcile, reports
 from podium.sources import crawl
 from podium.sources.tables import read_table
+from podium.sources.workspace import job_dir
+from podium.streaming import crawl_stream
 
 
 def _medals(spark: SparkSession, root: str) -> DataFrame:
@@ -168,6 +170,14 @@ def host_country_results(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def approx_distinct_participants(spark: SparkSession, root: str) -> DataFrame:
+    return awards.approx_distinct_participants(read_table(spark, root, "edition_event_medals"))
+
+
+def approx_country_participants(spark: SparkSession, root: str) -> DataFrame:
+    return awards.approx_country_participants(read_table(spark, root, "edition_event_medals"))
+
+
 # Data quality -----------------------------------------------------------------
 
 
@@ -323,3 +333,86 @@ def page_frontier(spark: SparkSession, root: str) -> DataFrame:
 def page_lookup(spark: SparkSession, root: str) -> DataFrame:
     latest = crawl.latest_page_fetch(_site_pages(spark, root))
     return crawl.page_lookup(page_frontier(spark, root), latest)
+
+
+# Whole jobs -------------------------------------------------------------------
+#
+# Jobs write under a stable folder of the session's shared checkpoint folder,
+# one per job and input folder, so a restarted job resumes where it stopped.
+
+
+def acquire_raw_layer(spark: SparkSession, root: str) -> DataFrame:
+    out = job_dir(spark, "acquire_raw_layer", root)
+    return jobs.acquire_raw_layer(_site_pages(spark, root), out)
+
+
+def validate_raw_layer(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.validate_raw_layer(root, job_dir(spark, "validate_raw_layer", root), spark)
+
+
+def build_curated_tables(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.build_curated_tables(root, job_dir(spark, "build_curated_tables", root), spark)
+
+
+def country_performance_report(
+    spark: SparkSession, root: str, country: str = DEFAULT_FOCUS_COUNTRY
+) -> DataFrame:
+    curated = job_dir(spark, "build_curated_tables", root)
+    jobs.build_curated_tables(root, curated, spark)
+    out = job_dir(spark, "country_performance_report", root)
+    return jobs.country_performance_report(curated, out, spark, country)
+
+
+def refresh_all(spark: SparkSession, root: str, country: str = DEFAULT_FOCUS_COUNTRY) -> DataFrame:
+    return jobs.refresh_all(_site_pages(spark, root), job_dir(spark, "refresh_all", root), country)
+
+
+def orphan_awards(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.orphan_awards(
+        read_table(spark, root, "edition_event_medals"),
+        read_table(spark, root, "editions"),
+        job_dir(spark, "orphan_awards", root),
+    )
+
+
+def upsert_crawl_into_raw(spark: SparkSession, root: str) -> DataFrame:
+    out = job_dir(spark, "upsert_crawl_into_raw", root)
+    merged = jobs.upsert_crawl_into_raw(root, _site_pages(spark, root), out)
+    return merged["edition_event_medals"]
+
+
+def crawl_changes_vs_raw(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.crawl_changes_vs_raw(
+        read_table(spark, root, "edition_event_medals"), _site_pages(spark, root)
+    )
+
+
+# Streaming ----------------------------------------------------------------------
+
+
+def _stream_source(root: str) -> str:
+    # A glob naming the table: the streaming file source wants a folder or a
+    # pattern, and the stored crawl may be a single Parquet file.
+    return f"{root}/site_pages.parque[t]"
+
+
+def _run_stream(spark: SparkSession, root: str, job: str, track_medals: bool) -> str:
+    out = job_dir(spark, job, root)
+    query = crawl_stream.start(
+        crawl_stream.fetch_stream(spark, _stream_source(root)),
+        out,
+        f"{out}/_checkpoint",
+        track_medals=track_medals,
+    )
+    query.awaitTermination()
+    return out
+
+
+def crawl_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out = _run_stream(spark, root, "crawl_stream_ingest", track_medals=False)
+    return crawl_stream.publish_current_awards(spark, out)
+
+
+def streaming_medal_table(spark: SparkSession, root: str) -> DataFrame:
+    out = _run_stream(spark, root, "streaming_medal_table", track_medals=True)
+    return read_table(spark, out, "medal_table")

@@ -186,6 +186,7 @@ def extract_medal_summary(tables: DataFrame) -> DataFrame:
 def _discipline_pages(tables: DataFrame, heading: str) -> DataFrame:
     edition_id, discipline_id = discipline_page_ids(F.col("url"))
     return tables.select(
+        "page_id",
         edition_id.alias("edition_id"),
         discipline_id.alias("discipline_id"),
         table_after(F.col("tables"), heading).alias("t"),
@@ -241,19 +242,21 @@ def _winners(r: Column) -> Column:
     )
 
 
-def extract_event_medals(tables: DataFrame) -> DataFrame:
+def extract_event_medals(tables: DataFrame, with_page_id: bool = False) -> DataFrame:
     """Each winners grid (table after Medals) as one row per medal and participant.
 
     Name i of a cell is paired with code ``i mod n`` of the cell beside it, as
     the site lays out teams whose members share fewer codes; no code gives
     NULL.  An em dash name is a medal not awarded: NULL participant and
-    country.  An empty name cell gives no row.
+    country.  An empty name cell gives no row.  ``with_page_id`` keeps the id
+    of the fetch each row came from as a first column.
     """
     pages = _discipline_pages(tables, "Medals")
-    rows = _rows_of(pages, F.col("t"), F.col("edition_id"), F.col("discipline_id"))
+    rows = _rows_of(pages, F.col("t"), F.col("page_id"), F.col("edition_id"), F.col("discipline_id"))
     r = F.col("r")
     link = F.get(cell(r, 1)["links"], 0)
     grid = rows.select(
+        "page_id",
         "edition_id",
         "discipline_id",
         _result_id(link["href"]).alias("result_id"),
@@ -261,13 +264,14 @@ def extract_event_medals(tables: DataFrame) -> DataFrame:
         F.inline(_winners(r)),
     )
     named = grid.select(
-        "edition_id", "discipline_id", "result_id", "event", "medal", "codes",
+        "page_id", "edition_id", "discipline_id", "result_id", "event", "medal", "codes",
         F.posexplode("names").alias("i", "name"),
     )
     n_codes = F.size("codes")
     code = F.when(n_codes > 0, F.get(F.col("codes"), F.col("i") % n_codes))
     awarded = F.col("name") != F.lit(EM_DASH)
     return named.select(
+        *(["page_id"] if with_page_id else []),
         "edition_id",
         "discipline_id",
         "result_id",
