@@ -1,12 +1,16 @@
 """Column expressions over HTML fragments.
 
-The site's pages are machine-written tables, so the text of a fragment can
-be taken apart with regular expressions evaluated by Spark itself: a tag is
+The site's pages are machine-written tables, so a fragment can be taken
+apart with regular expressions evaluated by Spark itself: a tag is
 ``<name ...>``, a text node is a non-empty run of characters between two
-tags, and an element's content runs to its closing tag.  Character
-references (``&amp;``, ``&#8212;``) are decoded by the HTML4 unescaper that
-ships with Spark (Apache Commons Text), called through ``reflect`` only for
-strings that contain an ``&``.  No Python runs per row.
+tags, and an element's content runs to its closing tag (or to the next
+sibling start tag where the end tag is omitted).  Every pattern is a literal,
+so Spark compiles it once per task; ``regexp_extract_all`` returns all
+matches of one group in a single scan, and two calls with the same pattern
+yield aligned arrays.  Character references (``&amp;``, ``&#8212;``) are
+decoded by the HTML4 unescaper that ships with Spark (Apache Commons Text),
+called through ``reflect`` only for strings that contain an ``&``.  No Python
+runs per row.
 """
 
 from __future__ import annotations
@@ -21,6 +25,9 @@ _UNESCAPER = "org.apache.commons.text.StringEscapeUtils"
 # Elements whose content is not document text.
 _NON_TEXT = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
 
+# A tag, or a run of text between tags; group 1 is the text.
+_NODE = r"(?s)<[^>]*>|([^<]+)"
+
 
 def decode_entities(text: Column) -> Column:
     """Decode HTML character references; strings without ``&`` pass through unchanged."""
@@ -33,42 +40,35 @@ def without_non_text(html: Column) -> Column:
     return F.regexp_replace(html, F.lit(_NON_TEXT), F.lit(""))
 
 
-def split_elements(fragment: Column, tag: str) -> Column:
-    """The pieces of ``fragment`` that follow each start tag ``<tag``, in order.
-
-    Each piece begins with the rest of the start tag (its attributes and
-    ``>``) and runs to the next start tag of the same name.
-    """
-    parts = F.split(fragment, rf"(?i)<{tag}\b")
-    return F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-
+def extract_all(fragment: Column, pattern: str, group: int) -> Column:
+    """Every match of ``pattern`` in ``fragment``, group ``group`` of each."""
+    return F.regexp_extract_all(fragment, F.lit(pattern), group)
 
-def start_tag_attributes(piece: Column) -> Column:
-    """The attribute text of a piece from :func:`split_elements` (before the first ``>``)."""
-    return F.regexp_extract(piece, r"^([^>]*)>?", 1)
 
+def element_pattern(tag: str, stops: str) -> str:
+    """Pattern of an element: group 1 its start tag's attributes, group 2 its content.
 
-def element_content(piece: Column, closing: str) -> Column:
-    """Content of a piece: after the start tag, up to the closing tag matching ``closing``."""
-    after_start = F.regexp_replace(piece, r"^[^>]*>?", "")
-    return F.get(F.split(after_start, rf"(?i)</{closing}\s*>", 2), 0)
+    The content ends at the element's end tag, or where ``stops`` (a
+    lookahead alternative such as the next sibling's start tag) or the end of
+    the fragment comes first.
+    """
+    return rf"(?is)<{tag}\b([^>]*)>(.*?)(?:</{tag}\s*>|(?={stops})|$)"
 
 
 def attribute(tag_text: Column, name: str) -> Column:
     """Value of attribute ``name`` in a start tag's text, decoded; NULL when absent."""
-    pattern = rf"""(?is)(?:^|\s){name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-    present = tag_text.rlike(rf"(?is)(?:^|\s){name}\s*=")
-    value = F.concat(
-        F.regexp_extract(tag_text, pattern, 1),
-        F.regexp_extract(tag_text, pattern, 2),
-        F.regexp_extract(tag_text, pattern, 3),
+    raw = F.regexp_extract(
+        tag_text, rf"""(?is)(?:^|\s){name}\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", 1
     )
-    return F.when(present, decode_entities(value))
+    return F.when(raw != F.lit(""), decode_entities(F.btrim(raw, F.lit("\"'"))))
 
 
 def first_tag(fragment: Column, tag: str) -> Column:
     """Text of the first ``<tag ...>`` start tag in a fragment, NULL when there is none."""
-    return F.regexp_substr(fragment, F.lit(rf"(?is)<{tag}\b[^>]*>"))
+    return F.when(
+        F.lower(fragment).contains(f"<{tag}"),
+        F.regexp_substr(fragment, F.lit(rf"(?is)<{tag}\b[^>]*>")),
+    )
 
 
 def text_nodes(fragment: Column) -> Column:
@@ -77,7 +77,7 @@ def text_nodes(fragment: Column) -> Column:
     White-space-only nodes are kept: on a pretty-printed page the line
     breaks between tags are text nodes too.
     """
-    raw = F.filter(F.split(fragment, r"<[^>]*>"), lambda x: x != F.lit(""))
+    raw = F.filter(extract_all(fragment, _NODE, 1), lambda x: x != F.lit(""))
     return F.transform(raw, decode_entities)
 
 

@@ -1,12 +1,16 @@
-"""Tables of crawled HTML pages as nested rows, and the rows of one table.
+"""Tables of crawled HTML pages, their rows and their cells.
 
-``page_tables`` turns each page into an array of its tables, in document
+``page_tables`` turns each page into an array of its tables in document
 order.  Each table carries the texts of the ``<h2>`` headings between the
-previous table and itself (the headings whose first following table it is),
-and its rows; each row its cells, and each cell its tag (``td`` or ``th``),
-text nodes, trimmed text, links, first image source, first span class and
-column span.  Everything is evaluated by Spark's own regular expressions and
-higher-order functions, page by page, so the work spreads over as many
+previous table and itself (the headings whose first following table it is)
+and its raw content.  A table's rows are parsed only when a job asks for
+them (:func:`table_rows`): each row becomes an array of cell fragments (tag
+name, start-tag attributes, content), and a cell's text, text nodes, links,
+image or icon are read from its fragment by the accessors below only where
+a job uses them.  Choosing a table is array work on one page's row; the rows
+are then exploded so the accessors run as ordinary projections, compiled by
+whole-stage code generation.  Everything is Spark's own regular expressions
+and higher-order functions, page by page, so the work spreads over as many
 tasks as there are page partitions and never leaves the JVM.
 
 The model is the one the site's pages follow: headings and tables are
@@ -21,100 +25,151 @@ from pyspark.sql import functions as F
 
 from podium.functions.html import (
     attribute,
-    element_content,
+    element_pattern,
+    extract_all,
     first_tag,
     node_text,
-    split_elements,
-    start_tag_attributes,
     text_nodes,
     without_non_text,
 )
 
-
-def _link(piece: Column) -> Column:
-    content = element_content(piece, "a")
-    return F.struct(
-        attribute(start_tag_attributes(piece), "href").alias("href"),
-        node_text(text_nodes(content)).alias("text"),
+# A table with the text before it (since the previous table): group 1 the
+# text before, group 2 the start tag's attributes, group 3 the content.  \G
+# anchors each match where the previous one ended, so the text after the
+# last table is scanned once, not once per position.
+_TABLE = r"(?is)\G(.*?)<table\b([^>]*)>(.*?)(?:</table\s*>|$)"
+# A row's content ends at its end tag, the next row, or the end of its section.
+_ROW = element_pattern("tr", r"<tr\b|</t(?:head|body|foot)\s*>")
+# A cell: group 1 its tag name, group 2 its attributes, group 3 its content.
+_CELL = r"(?is)<(t[dh])\b([^>]*)>(.*?)(?:</t[dh]\s*>|(?=<t[dh]\b)|$)"
+_LINK = element_pattern("a", r"<a\b")
+_HEADING = r"(?is)<h2\b[^>]*>(.*?)</h2\s*>"
+
+
+def tables_of(html: Column) -> Column:
+    """``array<struct<table_idx, anchors, content>>`` of a page, in document order."""
+    clean = without_non_text(html)
+    parts = F.arrays_zip(
+        extract_all(clean, _TABLE, 1).alias("before"),
+        extract_all(clean, _TABLE, 3).alias("content"),
+    )
+    return F.transform(
+        parts,
+        lambda t, i: F.struct(
+            (i + 1).alias("table_idx"),
+            F.transform(extract_all(t["before"], _HEADING, 1), lambda h: node_text(text_nodes(h))).alias(
+                "anchors"
+            ),
+            t["content"].alias("content"),
+        ),
     )
 
 
-def _cell(tag: Column, piece: Column) -> Column:
-    attrs = start_tag_attributes(piece)
-    content = element_content(piece, "t[dh]")
-    nodes = text_nodes(content)
-    img = first_tag(content, "img")
-    span = first_tag(content, "span")
-    return F.struct(
-        F.lower(tag).alias("tag"),
-        node_text(nodes).alias("text"),
-        nodes.alias("text_nodes"),
-        F.transform(split_elements(content, "a"), _link).alias("links"),
-        attribute(img, "src").alias("img_src"),
-        F.when(span.isNotNull(), F.lit(True)).alias("has_span"),
-        attribute(span, "class").alias("span_class"),
-        attribute(attrs, "colspan").try_cast("int").alias("colspan"),
+def page_tables(pages: DataFrame) -> DataFrame:
+    """``page_id, url, tables`` for every page; a page without HTML has no tables."""
+    return pages.select(
+        "page_id",
+        "url",
+        F.coalesce(tables_of(F.col("html")), F.array()).alias("tables"),
     )
 
 
-def _row(piece: Column, index: Column) -> Column:
-    content = element_content(piece, "tr")
-    tags = F.regexp_extract_all(content, F.lit(r"(?i)<(t[dh])\b"), 1)
-    cells = F.transform(split_elements(content, "t[dh]"), lambda p, i: _cell(F.get(tags, i), p))
-    is_header = (F.size(cells) > 0) & F.forall(cells, lambda c: c["tag"] == F.lit("th"))
-    return F.struct(
-        (index + 1).alias("row_idx"),
-        is_header.alias("is_header"),
-        cells.alias("cells"),
-    )
+def table_after(tables: Column, heading: str) -> Column:
+    """The first table following an ``<h2>`` whose text is exactly ``heading``; NULL if none."""
+    return F.get(F.filter(tables, lambda t: F.array_contains(t["anchors"], F.lit(heading))), 0)
 
 
-def _headings(fragment: Column) -> Column:
-    inner = F.regexp_extract_all(fragment, F.lit(r"(?is)<h2\b[^>]*>(.*?)</h2\s*>"), 1)
-    return F.transform(inner, lambda h: node_text(text_nodes(h)))
+def table_at(tables: Column, position: int) -> Column:
+    """The ``position``-th table (from 1) in document order; NULL if the page has fewer."""
+    return F.get(tables, position - 1)
 
 
-def page_parts(html: Column) -> Column:
-    """The page's text without scripts, split at each ``<table`` start tag."""
-    return F.split(without_non_text(html), r"(?i)<table\b")
+def _cells_of(row_content: Column) -> Column:
+    return F.arrays_zip(
+        extract_all(row_content, _CELL, 1).alias("tag"),
+        extract_all(row_content, _CELL, 2).alias("attrs"),
+        extract_all(row_content, _CELL, 3).alias("content"),
+    )
 
 
-def tables_of(parts: Column) -> Column:
-    """Array of the page's tables (see the module docstring), in document order.
+def table_rows(table: Column) -> Column:
+    """``array<struct<row_idx, is_header, cells>>`` of a table; ``cells`` are fragments.
 
-    ``parts`` is :func:`page_parts` of the page, computed in an earlier
-    projection so the lambdas below read it instead of re-splitting the page.
+    A header row is one whose cells are all ``th``.
     """
 
-    def after_table(piece: Column) -> Column:
-        return F.get(F.split(piece, r"(?i)</table\s*>", 2), 1)
-
-    def table(piece: Column, i: Column) -> Column:
-        before = F.when(i == 0, F.get(parts, 0)).otherwise(after_table(F.get(parts, i)))
-        body = element_content(piece, "table")
-        rows = F.transform(split_elements(body, "tr"), _row)
+    def row(content: Column, index: Column) -> Column:
+        cells = _cells_of(content)
+        is_header = (F.size(cells) > 0) & F.forall(cells, lambda c: F.lower(c["tag"]) == F.lit("th"))
         return F.struct(
-            (i + 1).alias("table_idx"),
-            _headings(before).alias("anchors"),
-            rows.alias("rows"),
+            (index + 1).alias("row_idx"), is_header.alias("is_header"), cells.alias("cells")
         )
 
-    pieces = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-    return F.transform(pieces, table)
+    return F.transform(extract_all(table["content"], _ROW, 2), row)
 
 
-def page_tables(pages: DataFrame) -> DataFrame:
-    """``page_id, url, tables`` for every page; a page with no HTML has no tables."""
-    split_pages = pages.select("page_id", "url", page_parts(F.col("html")).alias("_parts"))
-    return split_pages.select(
-        "page_id",
-        "url",
-        F.coalesce(tables_of(F.col("_parts")), F.array()).alias("tables"),
+def body_rows(table: Column) -> Column:
+    """The table's rows that are not header rows."""
+    return F.filter(table_rows(table), lambda r: ~r["is_header"])
+
+
+def cell(row: Column, position: int) -> Column:
+    """The ``position``-th cell (from 1) of a row; NULL when the row is shorter."""
+    return F.get(row["cells"], position - 1)
+
+
+def cell_tag(c: Column) -> Column:
+    return F.lower(c["tag"])
+
+
+def cell_nodes(c: Column) -> Column:
+    """A cell's text nodes, decoded and untrimmed."""
+    return text_nodes(c["content"])
+
+
+def cell_text(c: Column) -> Column:
+    """A cell's text: its text nodes joined, decoded and trimmed."""
+    return node_text(text_nodes(c["content"]))
+
+
+def cell_links(c: Column) -> Column:
+    """``array<struct<href, text>>`` of the links in a cell, in order."""
+    content = c["content"]
+    pairs = F.arrays_zip(
+        extract_all(content, _LINK, 1).alias("attrs"), extract_all(content, _LINK, 2).alias("inner")
+    )
+    return F.transform(
+        pairs,
+        lambda a: F.struct(
+            attribute(a["attrs"], "href").alias("href"),
+            node_text(text_nodes(a["inner"])).alias("text"),
+        ),
     )
 
 
+def first_link(c: Column) -> Column:
+    """``struct<href, text>`` of a cell's first link; NULL fields without one."""
+    content = c["content"]
+    has_link = content.rlike(r"(?i)<a\b")
+    return F.struct(
+        F.when(has_link, attribute(F.regexp_extract(content, _LINK, 1), "href")).alias("href"),
+        F.when(has_link, node_text(text_nodes(F.regexp_extract(content, _LINK, 2)))).alias("text"),
+    )
+
+
+def cell_img_src(c: Column) -> Column:
+    """Source of the first image in a cell; NULL without an image or a source."""
+    return attribute(first_tag(c["content"], "img"), "src")
+
+
+def cell_span(c: Column) -> Column:
+    """``struct<present, css_class>`` of the first span in a cell."""
+    span = first_tag(c["content"], "span")
+    return F.struct(span.isNotNull().alias("present"), attribute(span, "class").alias("css_class"))
+
+
 def html_table_rows(pages: DataFrame) -> DataFrame:
-    """One row per table row of every page.
+    """One row per table row of every page, with every cell fully read.
 
     Columns: page_id, url, table_idx (document order, from 1), anchors (the
     ``<h2>`` texts this table is the first following table of), row_idx
@@ -128,40 +183,38 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
         "url",
         F.col("t.table_idx").alias("table_idx"),
         F.col("t.anchors").alias("anchors"),
-        F.explode("t.rows").alias("r"),
+        F.explode(table_rows(F.col("t"))).alias("r"),
     )
-    return rows.select(
+
+    def full_cell(c: Column) -> Column:
+        span = cell_span(c)
+        return F.struct(
+            cell_tag(c).alias("tag"),
+            cell_text(c).alias("text"),
+            cell_nodes(c).alias("text_nodes"),
+            cell_links(c).alias("links"),
+            cell_img_src(c).alias("img_src"),
+            span["css_class"].alias("span_class"),
+            attribute(c["attrs"], "colspan").try_cast("int").alias("colspan"),
+        )
+
+    detailed = rows.select(
         "page_id",
         "url",
         "table_idx",
         "anchors",
         F.col("r.row_idx").alias("row_idx"),
         F.col("r.is_header").alias("is_header"),
-        F.col("r.cells").alias("cells"),
+        F.transform("r.cells", full_cell).alias("cells"),
+    )
+    return detailed.withColumn(
+        "values",
         F.flatten(
             F.transform(
-                "r.cells",
-                lambda c: F.array_repeat(c["text"], F.greatest(F.coalesce(c["colspan"], F.lit(1)), F.lit(1))),
+                "cells",
+                lambda c: F.array_repeat(
+                    c["text"], F.greatest(F.coalesce(c["colspan"], F.lit(1)), F.lit(1))
+                ),
             )
-        ).alias("values"),
+        ),
     )
-
-
-def table_after(tables: Column, heading: str) -> Column:
-    """The first table following an ``<h2>`` whose text is exactly ``heading``; NULL if none."""
-    return F.get(F.filter(tables, lambda t: F.array_contains(t["anchors"], F.lit(heading))), 0)
-
-
-def table_at(tables: Column, position: int) -> Column:
-    """The ``position``-th table (from 1) in document order; NULL if the page has fewer."""
-    return F.get(tables, position - 1)
-
-
-def body_rows(table: Column) -> Column:
-    """The table's rows that are not header rows."""
-    return F.filter(table["rows"], lambda r: ~r["is_header"])
-
-
-def cell(row: Column, position: int) -> Column:
-    """The ``position``-th cell (from 1) of a row; NULL when the row is shorter."""
-    return F.get(row["cells"], position - 1)

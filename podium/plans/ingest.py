@@ -26,16 +26,34 @@ from podium.functions.columns import (
     spaced_int,
     strip_outer,
 )
-from podium.operators.html_tables import body_rows, cell, table_after, table_at
+from podium.operators.html_tables import (
+    body_rows,
+    cell,
+    cell_img_src,
+    cell_links,
+    cell_nodes,
+    cell_span,
+    cell_tag,
+    cell_text,
+    first_link,
+    table_after,
+    table_at,
+    table_rows,
+)
 from podium.sources.crawl import discipline_page_ids, edition_page_id, edition_url
 
 
 def _text(row: Column, n: int) -> Column:
-    return cell(row, n)["text"]
+    return cell_text(cell(row, n))
 
 
 def _first_href(row: Column, n: int) -> Column:
-    return F.get(cell(row, n)["links"], 0)["href"]
+    return first_link(cell(row, n))["href"]
+
+
+def _icon(row: Column, n: int) -> Column:
+    span = cell_span(cell(row, n))
+    return icon_flag(span["css_class"], span["present"])
 
 
 def _int_text(row: Column, n: int) -> Column:
@@ -57,13 +75,12 @@ def extract_disciplines(tables: DataFrame) -> DataFrame:
     """The discipline list of ``/sports``: first table, five cells per row."""
     rows = _rows_of(_page(tables, "/sports"), table_at(F.col("tables"), 1))
     r = F.col("r")
-    status = cell(r, 5)
     return rows.select(
         _text(r, 1).alias("discipline_id"),
         _text(r, 2).alias("discipline"),
         _text(r, 3).alias("sport"),
         _text(r, 4).alias("season"),
-        icon_flag(status["span_class"], status["has_span"].isNotNull()).alias("on_program"),
+        _icon(r, 5).alias("on_program"),
         anchored_capture(_first_href(r, 3), r"^/sport_groups/([A-Z0-9]+)$").alias("sport_id"),
     )
 
@@ -72,12 +89,11 @@ def extract_countries(tables: DataFrame) -> DataFrame:
     """Country codes of ``/countries`` with the successor group of historic codes."""
     rows = _rows_of(_page(tables, "/countries"), table_at(F.col("tables"), 1))
     r = F.col("r")
-    status = cell(r, 3)
     country_id = _text(r, 1)
     return rows.select(
         country_id.alias("country_id"),
         _text(r, 2).alias("country_name"),
-        icon_flag(status["span_class"], status["has_span"].isNotNull()).alias("competed_modern"),
+        _icon(r, 3).alias("competed_modern"),
         country_group(country_id).alias("country_group_id"),
     )
 
@@ -96,7 +112,7 @@ def extract_editions(tables: DataFrame) -> DataFrame:
     rows = listed.select("season", F.explode(body_rows(F.col("t"))).alias("r"))
     r = F.col("r")
     href = _first_href(r, 1)
-    flag = cell(r, 4)["img_src"]
+    flag = cell_img_src(cell(r, 4))
     kept = rows.filter(F.coalesce(_text(r, 5) != F.lit(EM_DASH), F.lit(False)))
     return kept.select(
         F.when(href.rlike(r"^/editions/[0-9]+$"), F.regexp_extract(href, r"([0-9]+)$", 1).try_cast("bigint")).alias(
@@ -118,7 +134,7 @@ def edition_facts(tables: DataFrame) -> DataFrame:
 
     def value(label: str) -> Column:
         labelled = F.filter(body_rows(facts), lambda r: _text(r, 1) == F.lit(label))
-        nodes = cell(F.get(labelled, 0), 2)["text_nodes"]
+        nodes = cell_nodes(cell(F.get(labelled, 0), 2))
         return strip_outer(flatten_newlines(F.array_join(nodes, "")))
 
     return pages.select(
@@ -159,11 +175,11 @@ def extract_edition_disciplines(tables: DataFrame) -> DataFrame:
         edition_page_id(F.col("url")).alias("edition_id"),
         table_after(F.col("tables"), "Medal Disciplines").alias("t"),
     ).filter(F.col("edition_id").isNotNull() & F.col("t").isNotNull())
-    cells = pages.select("edition_id", F.explode("t.rows").alias("r")).select(
+    cells = pages.select("edition_id", F.explode(table_rows(F.col("t"))).alias("r")).select(
         "edition_id", F.explode("r.cells").alias("c")
     )
-    links = cells.filter(F.col("c.tag") == F.lit("td")).select(
-        "edition_id", F.explode("c.links").alias("a")
+    links = cells.filter(cell_tag(F.col("c")) == F.lit("td")).select(
+        "edition_id", F.explode(cell_links(F.col("c"))).alias("a")
     )
     return links.select("edition_id", last_path_segment(F.col("a.href")).alias("discipline_id"))
 
@@ -234,8 +250,8 @@ def _winners(r: Column) -> Column:
         *[
             F.struct(
                 F.lit(medal).alias("medal"),
-                cell(r, 2 + 2 * k)["text_nodes"].alias("names"),
-                F.coalesce(cell(r, 3 + 2 * k)["text_nodes"], F.array()).alias("codes"),
+                cell_nodes(cell(r, 2 + 2 * k)).alias("names"),
+                F.coalesce(cell_nodes(cell(r, 3 + 2 * k)), F.array()).alias("codes"),
             )
             for k, medal in enumerate(MEDALS)
         ]
@@ -254,7 +270,7 @@ def extract_event_medals(tables: DataFrame, with_page_id: bool = False) -> DataF
     pages = _discipline_pages(tables, "Medals")
     rows = _rows_of(pages, F.col("t"), F.col("page_id"), F.col("edition_id"), F.col("discipline_id"))
     r = F.col("r")
-    link = F.get(cell(r, 1)["links"], 0)
+    link = first_link(cell(r, 1))
     grid = rows.select(
         "page_id",
         "edition_id",

@@ -264,8 +264,9 @@ def upsert_crawl_into_raw(
     """
     spark = site_pages.sparkSession
     latest = crawl.latest_page_fetch(site_pages)
-    parsed = page_tables(latest)
-    editions = crawled_editions(latest)
+    # Parsed once and stored: all six merges read the same page tables.
+    parsed = write_table(page_tables(latest), out_root, "crawl_page_tables")
+    editions = crawled_editions(parsed)
     fresh = crawl_tables(parsed)
     merged = {}
     for name, schema in MERGED_TABLES.items():

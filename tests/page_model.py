@@ -74,8 +74,13 @@ class _Builder(HTMLParser):
             self.cur = node.parent
 
     def handle_data(self, data):
-        if data:
-            self.cur.children.append(data)
+        if not data:
+            return
+        kids = self.cur.children
+        if kids and isinstance(kids[-1], str):
+            kids[-1] += data
+        else:
+            kids.append(data)
 
 
 def parse(html: str) -> Element:
