@@ -416,3 +416,8 @@ def crawl_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 def streaming_medal_table(spark: SparkSession, root: str) -> DataFrame:
     out = _run_stream(spark, root, "streaming_medal_table", track_medals=True)
     return read_table(spark, out, "medal_table")
+
+
+def missing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Edition and edition-discipline pages the crawl must visit but never fetched successfully."""
+    return crawl.missing_pages(page_lookup(spark, root))
