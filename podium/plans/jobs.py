@@ -20,7 +20,13 @@ from podium import DEFAULT_FOCUS_COUNTRY
 from podium.operators.html_tables import page_tables
 from podium.plans import curate, ingest, quality, reconcile, reports
 from podium.sources import crawl, schemas
-from podium.sources.tables import input_fingerprint, published_rows, read_table, write_table
+from podium.sources.tables import (
+    input_fingerprint,
+    publish_table,
+    published_rows,
+    read_table,
+    write_table,
+)
 
 REPORT_SCHEMA = T.StructType(
     [T.StructField("table", T.StringType(), False), T.StructField("rows", T.LongType(), False)]
@@ -68,8 +74,7 @@ def _stage(
         rows = published_rows(spark, out_root, name, run_key)
         if rows is not None:
             return read_table(spark, out_root, name, schema=None), rows
-    stored = write_table(build(), out_root, name, run_key=run_key)
-    return stored, stored.count()
+    return publish_table(build(), out_root, name, run_key=run_key)
 
 
 def _counts_frame(spark: SparkSession, counts: list[tuple[str, int]], schema) -> DataFrame:

@@ -19,7 +19,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,18 +97,31 @@ def write_table(
     returned DataFrame reads the stored files, so later steps do not recompute
     the lineage that produced them.
     """
+    return publish_table(df, root, name, run_key, partition_by)[0]
+
+
+def publish_table(
+    df: DataFrame,
+    root: str,
+    name: str,
+    run_key: str | None = None,
+    partition_by: list[str] | None = None,
+) -> tuple[DataFrame, int]:
+    """As :func:`write_table`, also returning the number of rows written."""
     spark = df.sparkSession
     token = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = _join(root, name, f"v={token}")
-    writer = df.write.mode("errorifexists")
+    # The row count is gathered while the rows are written, not by a second job.
+    written = Observation(f"rows_{token}")
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     stored = _read_parquet(spark, target, df.schema)
-    rows = stored.count()
+    rows = int(written.get["rows"])
     entry = spark.createDataFrame([(token, run_key, rows)], _VERSION_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_join(root, name, _VERSIONS))
-    return stored
+    return stored, rows
 
 
 def published_rows(spark: SparkSession, root: str, name: str, run_key: str) -> int | None:
