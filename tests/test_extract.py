@@ -15,7 +15,7 @@ def _norm_rows(rows):
     return Counter(tuple(r) for r in rows)
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
 def crawl(request, data_dir):
     root = os.path.join(data_dir, request.param)
     t = pq.read_table(os.path.join(root, "site_pages.parquet")).to_pydict()
