@@ -16,10 +16,13 @@ A fetch becomes current only if it is newer (``fetched_at``, then
 ``page_id``) than the URL's current version after all earlier batches, so a
 late fetch of an older version changes nothing, a failed fetch never
 removes rows, and a URL seen for the first time is always added however late
-it arrives.  A batch reads only earlier batches and overwrites only its own
-partitions, so when Spark replays a batch after a restart it writes exactly
-what it wrote before; the stream's checkpoint then guarantees each batch's
-effect lands once.
+it arrives.  A batch reads only earlier batches.  Each attempt at a batch
+writes a fresh folder ``batch_id=<n>/attempt=<token>`` and then appends a
+commit entry; readers take the newest committed attempt of every batch.  When
+Spark replays a batch after a restart, the replay computes exactly what the
+first attempt did and supersedes it, nothing is deleted, and a half-written
+attempt is never read.  The stream's checkpoint guarantees every batch
+commits.
 
 The current award rows are the logged rows of each URL's current fetch; the
 medal table is the net sum of the deltas joined to the editions and
@@ -29,6 +32,9 @@ versions at the end of a batch.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +53,9 @@ AWARDS_LOG = "awards_log"
 MEDAL_DELTAS = "medal_deltas"
 
 _BATCH = T.StructField("batch_id", T.LongType(), True)
+_ATTEMPT = T.StructField("attempt", T.StringType(), True)
+_COMMITS = "_commits"
+_COMMIT_SCHEMA = T.StructType([_BATCH, _ATTEMPT])
 _PAGES_SCHEMA = T.StructType(
     [
         T.StructField("url", T.StringType(), True),
@@ -86,17 +95,25 @@ def fetch_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def _log(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """The rows of the newest committed attempt of every batch of a log."""
     try:
-        return spark.read.schema(schema).parquet(f"{root}/{name}")
+        data = spark.read.schema(T.StructType([*schema.fields, _ATTEMPT])).parquet(f"{root}/{name}")
+        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{name}/{_COMMITS}")
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return data.join(chosen, ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())
 
 
 def _write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
-    """Overwrite this batch's partition of a log and return it re-read."""
-    path = f"{root}/{name}/batch_id={batch_id}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write one attempt at a batch of a log, commit it, and return it re-read."""
+    spark = df.sparkSession
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root}/{name}/batch_id={batch_id}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(path)
+    commit = spark.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(f"{root}/{name}/{_COMMITS}")
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def current_versions(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:

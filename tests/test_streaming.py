@@ -77,3 +77,17 @@ def test_stream_saw_late_and_replaced_fetches(spark, streamed):
     pages = spark.read.parquet(f"{out}/pages_log")
     assert pages.select("batch_id").distinct().count() == 6
     assert pages.filter("replaced_page_id IS NOT NULL").count() > 0
+
+
+def test_replayed_batch_changes_nothing(spark, streamed):
+    root, out = streamed
+    before_awards = rows_of(crawl_stream.current_awards(spark, out))
+    before_table = rows_of(tables.read_table(spark, out, "medal_table"))
+    pages = spark.read.parquet(f"{out}/pages_log")
+    last = pages.agg({"batch_id": "max"}).collect()[0][0]
+    # Replay the last batch from the fetches that arrived in it.
+    arrived = spark.read.parquet(f"{out}/pages_log").filter(f"batch_id = {last}").select("page_id")
+    fetches = tables.read_table(spark, root, "site_pages").join(arrived, "page_id", "left_semi")
+    crawl_stream.process_batch(fetches, last, out)
+    assert rows_of(crawl_stream.current_awards(spark, out)) == before_awards
+    assert rows_of(tables.read_table(spark, out, "medal_table")) == before_table
