@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.functions.columns import MEDALS, medal_count, weighted_score
+from podium.functions.columns import MEDALS, medal_count, safe_ratio, weighted_score
 
 _MEDAL_COLUMNS = {"Gold": "gold", "Silver": "silver", "Bronze": "bronze"}
 
@@ -158,3 +158,83 @@ def approx_country_participants(awards: DataFrame, rsd: float = APPROX_RSD) -> D
         .groupBy("country")
         .agg(F.approx_count_distinct("participant", rsd).alias("participants"))
     )
+
+
+def host_advantage(editions: DataFrame, awards: DataFrame) -> DataFrame:
+    """Each host country's share of the award rows at the editions it hosted, per season,
+    against its share at the other editions of that season where it won anything.
+
+    Columns: country, season, hosted (editions rows it hosted), host_medals,
+    host_share, away_medals, away_share and lift (host over away share, NULL
+    when either share is NULL or the away share is 0).  Awards are counted
+    per edition and country before any join; an edition listed twice counts
+    under each listing, as everywhere else.
+    """
+    counted = (
+        awards.filter(F.col("country").isNotNull() & F.col("edition_id").isNotNull())
+        .groupBy("edition_id", "country")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = counted.groupBy("edition_id").agg(F.sum("n").alias("all_n"))
+    listed = editions.filter(F.col("edition_id").isNotNull()).select("edition_id", "season", "host_country")
+    home = (
+        listed.filter(F.col("host_country").isNotNull())
+        .join(counted.withColumnRenamed("country", "host_country"), ["edition_id", "host_country"], "left")
+        .join(totals, "edition_id", "left")
+        .groupBy(F.col("host_country").alias("country"), "season")
+        .agg(
+            F.count(F.lit(1)).alias("hosted"),
+            F.sum(F.coalesce("n", F.lit(0))).alias("host_medals"),
+            F.sum(F.coalesce("all_n", F.lit(0))).alias("_host_all"),
+        )
+    )
+    away = (
+        counted.join(totals, "edition_id")
+        .join(listed, "edition_id")
+        .filter(~F.col("country").eqNullSafe(F.col("host_country")))
+        .groupBy("country", "season")
+        .agg(F.sum("n").alias("away_medals"), F.sum("all_n").alias("_away_all"))
+    )
+    joined = home.join(away, ["country", "season"], "left")
+    host_share = safe_ratio("host_medals", "_host_all")
+    away_share = safe_ratio("away_medals", "_away_all")
+    return joined.select(
+        "country",
+        "season",
+        "hosted",
+        "host_medals",
+        host_share.alias("host_share"),
+        F.coalesce("away_medals", F.lit(0).cast("bigint")).alias("away_medals"),
+        away_share.alias("away_share"),
+        F.try_divide(host_share, away_share).alias("lift"),
+    )
+
+
+HOST_ADVANTAGE_SQL = """
+WITH c AS (
+  SELECT edition_id, country, count(*) AS n FROM edition_event_medals
+  WHERE country IS NOT NULL AND edition_id IS NOT NULL GROUP BY edition_id, country
+),
+t AS (SELECT edition_id, sum(n) AS all_n FROM c GROUP BY edition_id),
+e AS (SELECT edition_id, season, host_country FROM editions WHERE edition_id IS NOT NULL),
+home AS (
+  SELECT e.host_country AS country, e.season, count(*) AS hosted,
+         sum(coalesce(c.n, 0)) AS host_medals, sum(coalesce(t.all_n, 0)) AS host_all
+  FROM e LEFT JOIN c ON c.edition_id = e.edition_id AND c.country = e.host_country
+         LEFT JOIN t ON t.edition_id = e.edition_id
+  WHERE e.host_country IS NOT NULL
+  GROUP BY e.host_country, e.season
+),
+away AS (
+  SELECT c.country, e.season, sum(c.n) AS away_medals, sum(t.all_n) AS away_all
+  FROM c JOIN t ON t.edition_id = c.edition_id JOIN e ON e.edition_id = c.edition_id
+  WHERE c.country IS DISTINCT FROM e.host_country
+  GROUP BY c.country, e.season
+)
+SELECT h.country, h.season, h.hosted, h.host_medals::BIGINT AS host_medals,
+       h.host_medals / nullif(h.host_all, 0) AS host_share,
+       coalesce(a.away_medals, 0)::BIGINT AS away_medals,
+       a.away_medals / nullif(a.away_all, 0) AS away_share,
+       (h.host_medals / nullif(h.host_all, 0)) / nullif(a.away_medals / nullif(a.away_all, 0), 0) AS lift
+FROM home h LEFT JOIN away a ON a.country = h.country AND a.season IS NOT DISTINCT FROM h.season
+"""

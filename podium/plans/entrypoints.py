@@ -170,6 +170,12 @@ def host_country_results(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def host_advantage(spark: SparkSession, root: str) -> DataFrame:
+    return awards.host_advantage(
+        read_table(spark, root, "editions"), read_table(spark, root, "edition_event_medals")
+    )
+
+
 def approx_distinct_participants(spark: SparkSession, root: str) -> DataFrame:
     return awards.approx_distinct_participants(read_table(spark, root, "edition_event_medals"))
 

@@ -35,6 +35,8 @@ ORACLES = {
     "edition_country_medals": awards.EDITION_COUNTRY_MEDALS_SQL,
     "event_podiums": awards.EVENT_PODIUMS_SQL,
     "host_country_results": awards.HOST_COUNTRY_RESULTS_SQL,
+    "host_advantage": awards.HOST_ADVANTAGE_SQL,
+    "orphan_awards": quality.ORPHAN_AWARDS_SQL,
     "duplicate_award_rows": quality.DUPLICATE_AWARD_ROWS_SQL,
     "unawarded_medals": quality.UNAWARDED_MEDALS_SQL,
     "participant_name_variants": quality.PARTICIPANT_NAME_VARIANTS_SQL,
