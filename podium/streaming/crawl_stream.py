@@ -167,11 +167,20 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, track_medals: bool
     logged = _write_batch(awards, root, AWARDS_LOG, batch_id)
     if not track_medals:
         return
-    replaced = stored.select(F.col("replaced_page_id").alias("page_id")).filter(
-        F.col("page_id").isNotNull()
+    # The replaced fetches and the batches that logged them: the awards log is
+    # joined on (batch_id, page_id), so only those batches' partitions are read.
+    replaced = (
+        stored.select(F.col("replaced_page_id").alias("page_id"))
+        .filter(F.col("page_id").isNotNull())
+        .join(
+            _log(spark, root, PAGES_LOG, _PAGES_SCHEMA)
+            .filter(F.col("batch_id") < F.lit(batch_id))
+            .select("page_id", "batch_id"),
+            "page_id",
+        )
     )
-    earlier = _log(spark, root, AWARDS_LOG, _AWARDS_SCHEMA).filter(F.col("batch_id") < F.lit(batch_id))
-    retracted = earlier.join(replaced, "page_id", "left_semi")
+    earlier = _log(spark, root, AWARDS_LOG, _AWARDS_SCHEMA)
+    retracted = earlier.join(replaced, ["batch_id", "page_id"], "left_semi")
     deltas = (
         _award_counts(logged, 1)
         .unionByName(_award_counts(retracted, -1))
