@@ -13,3 +13,7 @@ driver.  Sub-packages:
 """
 
 DEFAULT_FOCUS_COUNTRY = "USA"
+
+# Part of every job folder and resume key: output written by another version
+# is never taken for this version's.
+__version__ = "0.1.0"
