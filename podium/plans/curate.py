@@ -75,6 +75,38 @@ def medal_table(
     )
 
 
+def medal_rows(
+    medals: DataFrame, weights: tuple[int, int, int] = DEFAULT_WEIGHTS
+) -> DataFrame:
+    """The medal table before its aggregation: one row per award with its own counts.
+
+    Same columns as :func:`medal_table`, each award counting 1 in its medal's
+    column (0 in all three for any other medal value).  Every report over
+    the medal table only sums its counts or asks whether a group has a row,
+    and both answers are the same over these rows, so a report can aggregate
+    them directly and skip the medal table's own shuffle.
+    """
+    flags = {c: (F.col("medal") == F.lit(m)).cast("bigint") for c, m in
+             (("gold", "Gold"), ("silver", "Silver"), ("bronze", "Bronze"))}
+    counted = medals.select(
+        F.coalesce(F.col("year"), F.lit(0)).alias("year"),
+        "season",
+        "discipline_id",
+        "discipline",
+        "gender",
+        "country",
+        *[F.coalesce(v, F.lit(0).cast("bigint")).alias(c) for c, v in flags.items()],
+    )
+    return counted.select(
+        *MEDAL_TABLE_KEYS,
+        "gold",
+        "silver",
+        "bronze",
+        (F.col("gold") + F.col("silver") + F.col("bronze")).alias("total"),
+        weighted_score("gold", "silver", "bronze", weights).alias("weighted"),
+    )
+
+
 def sort_medal_table(table: DataFrame) -> DataFrame:
     """Display order: year, season, discipline, gender, then total and score descending."""
     return table.orderBy(

@@ -30,7 +30,8 @@ def _medals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _medal_table(spark: SparkSession, root: str) -> DataFrame:
-    return curate.medal_table(_medals(spark, root))
+    """Rows that every medal-table report aggregates (see :func:`curate.medal_rows`)."""
+    return curate.medal_rows(_medals(spark, root))
 
 
 # Curated tables -------------------------------------------------------------
@@ -41,7 +42,7 @@ def medal_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def medal_table(spark: SparkSession, root: str) -> DataFrame:
-    return _medal_table(spark, root)
+    return curate.medal_table(_medals(spark, root))
 
 
 # Standings and shares -------------------------------------------------------
