@@ -78,10 +78,6 @@ def _stage(
     return publish_table(build(), out_root, name, run_key=run_key)
 
 
-def _counts_frame(spark: SparkSession, counts: list[tuple[str, int]], schema) -> DataFrame:
-    return spark.createDataFrame(counts, schema)
-
-
 def acquire_raw_layer(
     site_pages: DataFrame, out_root: str, run_key: str | None = None
 ) -> DataFrame:
@@ -121,7 +117,7 @@ def acquire_raw_layer(
         return crawl.missing_pages(crawl.page_lookup(frontier, latest))
 
     _stage(spark, out_root, "missing_pages", run_key, missing)
-    return _counts_frame(spark, counts, REPORT_SCHEMA)
+    return spark.createDataFrame(counts, REPORT_SCHEMA)
 
 
 def validate_raw_layer(raw_root: str, out_root: str, spark: SparkSession, run_key: str | None = None) -> DataFrame:
@@ -142,7 +138,7 @@ def validate_raw_layer(raw_root: str, out_root: str, spark: SparkSession, run_ke
     for name in CHECKS:
         _, rows = _stage(spark, out_root, name, run_key, builders[name])
         counts.append((name, rows))
-    return _counts_frame(spark, counts, CHECK_SCHEMA)
+    return spark.createDataFrame(counts, CHECK_SCHEMA)
 
 
 def build_curated_tables(
@@ -151,7 +147,9 @@ def build_curated_tables(
     """Write ``medals`` and ``medal_table`` under ``out_root`` and return the stored medal table.
 
     The medal table is computed from the stored medals table, not from the
-    raw lineage again.  No other table is touched.
+    raw lineage again, and stored in display order (year, season,
+    discipline, gender, then total and score descending).  No other table is
+    touched.
     """
     medals, _ = _stage(
         spark,
@@ -164,7 +162,13 @@ def build_curated_tables(
             read_table(spark, raw_root, "disciplines"),
         ),
     )
-    table, _ = _stage(spark, out_root, "medal_table", run_key, lambda: curate.medal_table(medals))
+    table, _ = _stage(
+        spark,
+        out_root,
+        "medal_table",
+        run_key,
+        lambda: curate.sort_medal_table(curate.medal_table(medals)),
+    )
     return table
 
 

@@ -80,16 +80,11 @@ def read_table(
     return _read_parquet(spark, table_path(root, name), schema)
 
 
-def read_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in names}
-
-
 def write_table(
     df: DataFrame,
     root: str,
     name: str,
     run_key: str | None = None,
-    partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Publish ``df`` as the new version of table ``name`` and return it re-read.
 
@@ -97,7 +92,7 @@ def write_table(
     returned DataFrame reads the stored files, so later steps do not recompute
     the lineage that produced them.
     """
-    return publish_table(df, root, name, run_key, partition_by)[0]
+    return publish_table(df, root, name, run_key)[0]
 
 
 def publish_table(
@@ -105,7 +100,6 @@ def publish_table(
     root: str,
     name: str,
     run_key: str | None = None,
-    partition_by: list[str] | None = None,
 ) -> tuple[DataFrame, int]:
     """As :func:`write_table`, also returning the number of rows written."""
     spark = df.sparkSession
@@ -113,10 +107,7 @@ def publish_table(
     target = _join(root, name, f"v={token}")
     # The row count is gathered while the rows are written, not by a second job.
     written = Observation(f"rows_{token}")
-    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
     stored = _read_parquet(spark, target, df.schema)
     rows = int(written.get["rows"])
     entry = spark.createDataFrame([(token, run_key, rows)], _VERSION_SCHEMA)
