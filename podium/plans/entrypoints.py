@@ -142,6 +142,10 @@ def participant_medal_counts(spark: SparkSession, root: str) -> DataFrame:
     return history.participant_medal_counts(_medals(spark, root))
 
 
+def discipline_dominance_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    return history.discipline_dominance_by_decade(_medal_table(spark, root))
+
+
 def longest_medal_streaks(spark: SparkSession, root: str) -> DataFrame:
     return history.longest_medal_streaks(_medal_table(spark, root))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.functions.columns import medal_count, strip_outer
+from podium.functions.columns import medal_count, safe_ratio, strip_outer
 from podium.operators.runs import longest_droughts, longest_streaks
 from podium.plans.curate import MEDAL_DETAILS_SQL, MEDAL_TABLE_SQL
 
@@ -84,6 +84,39 @@ def longest_medal_droughts(medal_table: DataFrame) -> DataFrame:
     return longest_droughts(_dated(medal_table).select("country", "season", "year"))
 
 
+def discipline_dominance_by_decade(medal_table: DataFrame) -> DataFrame:
+    """Per season, discipline and decade: the country with most medals and its share.
+
+    Columns: season, discipline_id, discipline, decade (first year of the
+    decade), leader (largest total, smallest code among ties), leader_total,
+    all_total, share (NULL when all_total is 0) and countries (countries
+    with a medal row).  The ordering window runs over one row per country of
+    a group, a set bounded by the country list.
+    """
+    keys = ["season", "discipline_id", "discipline", "decade"]
+    per_country = (
+        _dated(medal_table)
+        .withColumn("decade", (F.floor(F.col("year") / 10) * 10).cast("int"))
+        .groupBy(*keys, "country")
+        .agg(F.sum("total").alias("total"))
+    )
+    w = Window.partitionBy(*keys).orderBy(F.desc("total"), F.asc("country"))
+    groups = Window.partitionBy(*keys)
+    ranked = (
+        per_country.withColumn("_pos", F.row_number().over(w))
+        .withColumn("all_total", F.sum("total").over(groups))
+        .withColumn("countries", F.count(F.lit(1)).over(groups))
+    )
+    return ranked.filter(F.col("_pos") == 1).select(
+        *keys,
+        F.col("country").alias("leader"),
+        F.col("total").alias("leader_total"),
+        "all_total",
+        safe_ratio("total", "all_total").alias("share"),
+        "countries",
+    )
+
+
 CUMULATIVE_COUNTRY_MEDALS_SQL = f"""
 WITH medal_table AS ({MEDAL_TABLE_SQL}),
 s AS (
@@ -175,3 +208,25 @@ SELECT country, season, drought, first_year, last_year FROM (
 ) WHERE k = 1
 """
 )
+
+DISCIPLINE_DOMINANCE_BY_DECADE_SQL = f"""
+WITH medal_table AS ({MEDAL_TABLE_SQL}),
+c AS (
+  SELECT season, discipline_id, discipline, (floor(year / 10) * 10)::INTEGER AS decade, country,
+         sum(total)::BIGINT AS total
+  FROM medal_table WHERE year <> 0 GROUP BY ALL
+),
+g AS (
+  SELECT season, discipline_id, discipline, decade, sum(total)::BIGINT AS all_total,
+         count(*) AS countries, max(total) AS top
+  FROM c GROUP BY ALL
+)
+SELECT g.season, g.discipline_id, g.discipline, g.decade,
+       min(c.country) AS leader, g.top AS leader_total, g.all_total,
+       g.top / nullif(g.all_total, 0) AS share, g.countries
+FROM g JOIN c ON c.season IS NOT DISTINCT FROM g.season
+  AND c.discipline_id IS NOT DISTINCT FROM g.discipline_id
+  AND c.discipline IS NOT DISTINCT FROM g.discipline
+  AND c.decade = g.decade AND c.total = g.top
+GROUP BY g.season, g.discipline_id, g.discipline, g.decade, g.top, g.all_total, g.countries
+"""

@@ -29,6 +29,7 @@ ORACLES = {
     "country_first_medal": history.COUNTRY_FIRST_MEDAL_SQL,
     "discipline_medal_history": history.DISCIPLINE_MEDAL_HISTORY_SQL,
     "participant_medal_counts": history.PARTICIPANT_MEDAL_COUNTS_SQL,
+    "discipline_dominance_by_decade": history.DISCIPLINE_DOMINANCE_BY_DECADE_SQL,
     "longest_medal_streaks": history.LONGEST_MEDAL_STREAKS_SQL,
     "longest_medal_droughts": history.LONGEST_MEDAL_DROUGHTS_SQL,
     "edition_id_standings": awards.EDITION_ID_STANDINGS_SQL,
