@@ -12,8 +12,21 @@ driver.  Sub-packages:
 * ``streaming`` - Structured Streaming versions of the acquisition and medal table
 """
 
+import hashlib
+from pathlib import Path
+
 DEFAULT_FOCUS_COUNTRY = "USA"
 
-# Part of every job folder and resume key: output written by another version
-# is never taken for this version's.
 __version__ = "0.1.0"
+
+
+def release_key() -> str:
+    """Version and a digest of this package's source.
+
+    Part of every job folder and resume key, so output written by other code
+    is never taken for this code's.
+    """
+    digest = hashlib.sha1(__version__.encode())
+    for path in sorted(Path(__file__).parent.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return f"{__version__}-{digest.hexdigest()[:10]}"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from podium import DEFAULT_FOCUS_COUNTRY, __version__
+from podium import DEFAULT_FOCUS_COUNTRY, release_key
 from podium.operators.html_tables import page_tables
 from podium.plans import curate, ingest, quality, reconcile, reports
 from podium.sources import crawl, schemas
@@ -60,7 +60,7 @@ COUNTRY_REPORTS = [
 def crawl_fingerprint(site_pages: DataFrame) -> str:
     """Fingerprint of a crawl: fetch ids, URLs, times and statuses (not the page bodies)."""
     digest = input_fingerprint(site_pages, ["page_id", "url", "fetched_at", "status"])
-    return f"crawl-{__version__}-{digest}"
+    return f"crawl-{release_key()}-{digest}"
 
 
 def _stage(

@@ -13,7 +13,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-from podium import __version__
+from podium import release_key
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,5 +37,5 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     The same job on the same input paths always gets the same folder, so a
     restarted run finds what an interrupted one already published.
     """
-    digest = hashlib.sha1("\x00".join([__version__, *inputs]).encode()).hexdigest()[:12]
+    digest = hashlib.sha1("\x00".join([release_key(), *inputs]).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/podium/{job}/{digest}"
