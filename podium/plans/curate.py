@@ -75,30 +75,44 @@ def medal_table(
     )
 
 
-def medal_rows(
-    medals: DataFrame, weights: tuple[int, int, int] = DEFAULT_WEIGHTS
+def medal_counts(
+    awards: DataFrame,
+    editions: DataFrame,
+    disciplines: DataFrame,
+    weights: tuple[int, int, int] = DEFAULT_WEIGHTS,
 ) -> DataFrame:
-    """The medal table before its aggregation: one row per award with its own counts.
-
-    Same columns as :func:`medal_table`, each award counting 1 in its medal's
-    column (0 in all three for any other medal value).  Every report over
-    the medal table only sums its counts or asks whether a group has a row,
-    and both answers are the same over these rows, so a report can aggregate
-    them directly and skip the medal table's own shuffle.
+    """Medal-table rows counted per edition before the edition and discipline joins.
+
+    Awards with a country are first counted per edition, discipline, gender,
+    country and medal (partial counts on the map side), and only those counts
+    are joined to the editions and disciplines.  A join that cannot be
+    broadcast therefore shuffles counts, not award rows, and an edition
+    holding a large share of the awards brings at most one row per
+    discipline, gender, country and medal.  Same columns as
+    :func:`medal_table`; summing them per any coarser key, or asking whether
+    a group has a row, gives the medal table's answer (an edition listed
+    twice counts twice, as the row-level join does).
     """
-    flags = {c: (F.col("medal") == F.lit(m)).cast("bigint") for c, m in
-             (("gold", "Gold"), ("silver", "Silver"), ("bronze", "Bronze"))}
-    counted = medals.select(
+    counted = (
+        awards.filter(F.col("country").isNotNull())
+        .select("edition_id", "discipline_id", event_gender("event").alias("gender"), "country", "medal")
+        .groupBy("edition_id", "discipline_id", "gender", "country")
+        .agg(
+            medal_count("medal", "Gold").alias("gold"),
+            medal_count("medal", "Silver").alias("silver"),
+            medal_count("medal", "Bronze").alias("bronze"),
+        )
+    )
+    e = editions.select("edition_id", "year", "season").filter(F.col("edition_id").isNotNull())
+    d = disciplines.select("discipline_id", "discipline").filter(F.col("discipline_id").isNotNull())
+    joined = counted.join(e, "edition_id", "left").join(d, "discipline_id", "left")
+    return joined.select(
         F.coalesce(F.col("year"), F.lit(0)).alias("year"),
         "season",
         "discipline_id",
         "discipline",
         "gender",
         "country",
-        *[F.coalesce(v, F.lit(0).cast("bigint")).alias(c) for c, v in flags.items()],
-    )
-    return counted.select(
-        *MEDAL_TABLE_KEYS,
         "gold",
         "silver",
         "bronze",

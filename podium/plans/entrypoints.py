@@ -30,8 +30,12 @@ def _medals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _medal_table(spark: SparkSession, root: str) -> DataFrame:
-    """Rows that every medal-table report aggregates (see :func:`curate.medal_rows`)."""
-    return curate.medal_rows(_medals(spark, root))
+    """Rows that every medal-table report aggregates (see :func:`curate.medal_counts`)."""
+    return curate.medal_counts(
+        read_table(spark, root, "edition_event_medals"),
+        read_table(spark, root, "editions"),
+        read_table(spark, root, "disciplines"),
+    )
 
 
 # Curated tables -------------------------------------------------------------
@@ -42,7 +46,10 @@ def medal_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def medal_table(spark: SparkSession, root: str) -> DataFrame:
-    return curate.medal_table(_medals(spark, root))
+    rows = _medal_table(spark, root)
+    return rows.groupBy(*curate.MEDAL_TABLE_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("gold", "silver", "bronze", "total", "weighted")]
+    )
 
 
 # Standings and shares -------------------------------------------------------
