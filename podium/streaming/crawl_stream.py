@@ -28,6 +28,13 @@ The current award rows are the logged rows of each URL's current fetch; the
 medal table is the net sum of the deltas joined to the editions and
 disciplines of the current index pages.  Both are published as table
 versions at the end of a batch.
+
+A stream that runs for years keeps superseded page versions and one delta
+set per batch.  ``compact_logs`` folds every batch but the newest into a
+snapshot of the current state (current versions, their award rows, summed
+deltas) written as a new generation of the logs; a generation log under the
+root names the active one, so readers switch at once and an interrupted
+compaction is never seen.
 """
 
 from __future__ import annotations
@@ -55,6 +62,10 @@ MEDAL_DELTAS = "medal_deltas"
 _BATCH = T.StructField("batch_id", T.LongType(), True)
 _ATTEMPT = T.StructField("attempt", T.StringType(), True)
 _COMMITS = "_commits"
+_GENERATIONS = "_log_generations"
+_GENERATION_SCHEMA = T.StructType(
+    [T.StructField("generation", T.StringType(), True), T.StructField("newest_batch", T.LongType(), True)]
+)
 _COMMIT_SCHEMA = T.StructType([_BATCH, _ATTEMPT])
 _PAGES_SCHEMA = T.StructType(
     [
@@ -94,31 +105,48 @@ def fetch_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _log(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+def _token() -> str:
+    """A fresh name that sorts after every earlier one."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def log_folder(spark: SparkSession, root: str) -> str:
+    """The folder holding the active generation of the logs under ``root``."""
+    try:
+        entries = spark.read.schema(_GENERATION_SCHEMA).parquet(f"{root}/{_GENERATIONS}")
+    except AnalysisException:
+        return root
+    newest = entries.agg(F.max("generation")).first()[0]
+    return f"{root}/generations/{newest}" if newest else root
+
+
+def _log(spark: SparkSession, logs: str, name: str, schema: T.StructType) -> DataFrame:
     """The rows of the newest committed attempt of every batch of a log."""
     try:
-        data = spark.read.schema(T.StructType([*schema.fields, _ATTEMPT])).parquet(f"{root}/{name}")
-        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{name}/{_COMMITS}")
+        data = spark.read.schema(T.StructType([*schema.fields, _ATTEMPT])).parquet(f"{logs}/{name}")
+        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{logs}/{name}/{_COMMITS}")
     except AnalysisException:
         return spark.createDataFrame([], schema)
     chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return data.join(chosen, ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())
 
 
-def _write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
+def _commit(spark: SparkSession, logs: str, name: str, entries: DataFrame) -> None:
+    entries.coalesce(1).write.mode("append").parquet(f"{logs}/{name}/{_COMMITS}")
+
+
+def _write_batch(df: DataFrame, logs: str, name: str, batch_id: int) -> DataFrame:
     """Write one attempt at a batch of a log, commit it, and return it re-read."""
     spark = df.sparkSession
-    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = f"{root}/{name}/batch_id={batch_id}/attempt={attempt}"
+    attempt = _token()
+    path = f"{logs}/{name}/batch_id={batch_id}/attempt={attempt}"
     df.write.mode("errorifexists").parquet(path)
-    commit = spark.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(f"{root}/{name}/{_COMMITS}")
+    _commit(spark, logs, name, spark.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA))
     return spark.read.schema(df.schema).parquet(path)
 
 
-def current_versions(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:
-    """Per URL, the current fetch (``page_id``, ``fetched_at``) after the logged batches."""
-    pages = _log(spark, root, PAGES_LOG, _PAGES_SCHEMA).select("url", "page_id", "fetched_at", "batch_id")
+def _versions(spark: SparkSession, logs: str, before_batch: int | None = None) -> DataFrame:
+    pages = _log(spark, logs, PAGES_LOG, _PAGES_SCHEMA).select("url", "page_id", "fetched_at", "batch_id")
     if before_batch is not None:
         pages = pages.filter(F.col("batch_id") < F.lit(before_batch))
     best = pages.groupBy("url").agg(
@@ -127,17 +155,27 @@ def current_versions(spark: SparkSession, root: str, before_batch: int | None =
     return best.select("url", F.col("v.page_id").alias("page_id"), F.col("v.fetched_at").alias("fetched_at"))
 
 
+def current_versions(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:
+    """Per URL, the current fetch (``page_id``, ``fetched_at``) after the logged batches."""
+    return _versions(spark, log_folder(spark, root), before_batch)
+
+
+def _current_pages(spark: SparkSession, logs: str) -> DataFrame:
+    pages = _log(spark, logs, PAGES_LOG, _PAGES_SCHEMA)
+    ids = _versions(spark, logs).select("page_id")
+    return pages.join(ids, "page_id", "left_semi").select("page_id", "url", "fetched_at", "html")
+
+
 def current_pages(spark: SparkSession, root: str) -> DataFrame:
     """The current version of every URL: page_id, url, fetched_at, html."""
-    pages = _log(spark, root, PAGES_LOG, _PAGES_SCHEMA)
-    ids = current_versions(spark, root).select("page_id")
-    return pages.join(ids, "page_id", "left_semi").select("page_id", "url", "fetched_at", "html")
+    return _current_pages(spark, log_folder(spark, root))
 
 
 def current_awards(spark: SparkSession, root: str) -> DataFrame:
     """The award rows of every URL's current fetch."""
-    awards = _log(spark, root, AWARDS_LOG, _AWARDS_SCHEMA)
-    ids = current_versions(spark, root).select("page_id")
+    logs = log_folder(spark, root)
+    awards = _log(spark, logs, AWARDS_LOG, _AWARDS_SCHEMA)
+    ids = _versions(spark, logs).select("page_id")
     return awards.join(ids, "page_id", "left_semi").select(*AWARD_COLUMNS)
 
 
@@ -152,8 +190,9 @@ def _award_counts(awards: DataFrame, sign: int) -> DataFrame:
 def process_batch(batch: DataFrame, batch_id: int, root: str, track_medals: bool = True) -> None:
     """Apply one micro-batch of fetches to the logs under ``root`` (idempotent per batch id)."""
     spark = batch.sparkSession
+    logs = log_folder(spark, root)
     newest = latest_page_fetch(batch.filter(is_success()))
-    prior = current_versions(spark, root, before_batch=batch_id).withColumnsRenamed(
+    prior = _versions(spark, logs, before_batch=batch_id).withColumnsRenamed(
         {"page_id": "replaced_page_id", "fetched_at": "_prior_at"}
     )
     newer = F.struct("fetched_at", "page_id") > F.struct("_prior_at", "replaced_page_id")
@@ -162,9 +201,9 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, track_medals: bool
         .filter(F.col("replaced_page_id").isNull() | newer)
         .select("url", "page_id", "fetched_at", "html", "replaced_page_id")
     )
-    stored = _write_batch(changed, root, PAGES_LOG, batch_id)
+    stored = _write_batch(changed, logs, PAGES_LOG, batch_id)
     awards = ingest.extract_event_medals(page_tables(stored), with_page_id=True)
-    logged = _write_batch(awards, root, AWARDS_LOG, batch_id)
+    logged = _write_batch(awards, logs, AWARDS_LOG, batch_id)
     if not track_medals:
         return
     # The replaced fetches and the batches that logged them: the awards log is
@@ -173,13 +212,13 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, track_medals: bool
         stored.select(F.col("replaced_page_id").alias("page_id"))
         .filter(F.col("page_id").isNotNull())
         .join(
-            _log(spark, root, PAGES_LOG, _PAGES_SCHEMA)
+            _log(spark, logs, PAGES_LOG, _PAGES_SCHEMA)
             .filter(F.col("batch_id") < F.lit(batch_id))
             .select("page_id", "batch_id"),
             "page_id",
         )
     )
-    earlier = _log(spark, root, AWARDS_LOG, _AWARDS_SCHEMA)
+    earlier = _log(spark, logs, AWARDS_LOG, _AWARDS_SCHEMA)
     retracted = earlier.join(replaced, ["batch_id", "page_id"], "left_semi")
     deltas = (
         _award_counts(logged, 1)
@@ -188,8 +227,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, track_medals: bool
         .agg(F.sum("n").alias("n"))
         .filter(F.col("n") != 0)
     )
-    _write_batch(deltas, root, MEDAL_DELTAS, batch_id)
-    write_table(streamed_medal_table(spark, root), root, "medal_table")
+    _write_batch(deltas, logs, MEDAL_DELTAS, batch_id)
+    write_table(_medal_table(spark, logs), root, "medal_table")
 
 
 def streamed_medal_table(spark: SparkSession, root: str) -> DataFrame:
@@ -199,13 +238,17 @@ def streamed_medal_table(spark: SparkSession, root: str) -> DataFrame:
     (``/editions?page=N``) and sports page; an award of an edition listed
     twice counts under both listings, as in the batch medal table.
     """
+    return _medal_table(spark, log_folder(spark, root))
+
+
+def _medal_table(spark: SparkSession, logs: str) -> DataFrame:
     counts = (
-        _log(spark, root, MEDAL_DELTAS, _DELTAS_SCHEMA)
+        _log(spark, logs, MEDAL_DELTAS, _DELTAS_SCHEMA)
         .groupBy(*_DELTA_KEYS)
         .agg(F.sum("n").alias("n"))
         .filter(F.col("n") != 0)
     )
-    pages = current_pages(spark, root).filter(
+    pages = _current_pages(spark, logs).filter(
         F.col("url").startswith("/editions?page=") | (F.col("url") == F.lit("/sports"))
     )
     parsed = page_tables(pages)
@@ -248,6 +291,63 @@ def streamed_medal_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _write_generation(df: DataFrame, logs: str, name: str, schema: T.StructType) -> None:
+    """Write a compacted log as one committed attempt per batch it keeps."""
+    spark = df.sparkSession
+    attempt = _token()
+    path = f"{logs}/{name}"
+    df.withColumn("attempt", F.lit(attempt)).write.partitionBy("batch_id", "attempt").mode(
+        "errorifexists"
+    ).parquet(path)
+    written = spark.read.schema(T.StructType([*schema.fields, _ATTEMPT])).parquet(path)
+    _commit(spark, logs, name, written.select("batch_id", "attempt").distinct())
+
+
+def compact_logs(spark: SparkSession, root: str) -> int | None:
+    """Fold every logged batch but the newest into a snapshot; return the newest batch id.
+
+    The new generation keeps, for batches before the newest, only each URL's
+    current version with its award rows (in the batches that logged them, so
+    retraction still reads only the replaced pages' batches) and one summed
+    delta set; the newest batch is copied whole, so a replay of it after a
+    restart computes what it did before.  Only the newest batch can be
+    replayed, since a micro-batch starts after the previous one committed.
+    Run it while no stream writes to ``root``: a batch logged meanwhile makes
+    the compaction fail without publishing.  Returns None when there is at
+    most one batch.
+    """
+    src = log_folder(spark, root)
+    pages = _log(spark, src, PAGES_LOG, _PAGES_SCHEMA)
+    newest = pages.agg(F.max("batch_id")).first()[0]
+    if not newest:
+        return None
+    current = _versions(spark, src, before_batch=newest).select("page_id")
+    kept_pages = pages.filter(F.col("batch_id") < F.lit(newest)).join(current, "page_id", "left_semi").unionByName(
+        pages.filter(F.col("batch_id") == F.lit(newest))
+    )
+    kept_awards = _log(spark, src, AWARDS_LOG, _AWARDS_SCHEMA).join(
+        kept_pages.select("batch_id", "page_id"), ["batch_id", "page_id"], "left_semi"
+    )
+    deltas = _log(spark, src, MEDAL_DELTAS, _DELTAS_SCHEMA)
+    folded = (
+        deltas.filter(F.col("batch_id") < F.lit(newest))
+        .groupBy(*_DELTA_KEYS)
+        .agg(F.sum("n").alias("n"))
+        .filter(F.col("n") != 0)
+        .withColumn("batch_id", F.lit(newest - 1).cast("long"))
+        .unionByName(deltas.filter(F.col("batch_id") == F.lit(newest)))
+    )
+    target = f"{root}/generations/{_token()}"
+    _write_generation(kept_pages, target, PAGES_LOG, _PAGES_SCHEMA)
+    _write_generation(kept_awards, target, AWARDS_LOG, _AWARDS_SCHEMA)
+    _write_generation(folded, target, MEDAL_DELTAS, _DELTAS_SCHEMA)
+    if _log(spark, src, PAGES_LOG, _PAGES_SCHEMA).agg(F.max("batch_id")).first()[0] != newest:
+        raise RuntimeError(f"a batch was logged under {root} while compacting; run it again when no stream writes")
+    entry = spark.createDataFrame([(target.rsplit("/", 1)[1], newest)], _GENERATION_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/{_GENERATIONS}")
+    return newest
+
+
 def start(
     fetches: DataFrame,
     root: str,
