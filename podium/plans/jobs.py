@@ -11,6 +11,7 @@ losing or repeating rows, and a rerun on unchanged input rewrites nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,26 @@ def _stage(
     return publish_table(build(), out_root, name, run_key=run_key)
 
 
+def _stage_all(
+    spark: SparkSession,
+    out_root: str,
+    run_key: str | None,
+    builders: dict[str, Callable[[], DataFrame]],
+) -> dict[str, tuple[DataFrame, int]]:
+    """Publish independent tables side by side: one Spark job per table, submitted together.
+
+    The jobs share the cluster, so small tables do not leave executors idle
+    while each waits for its own write and version entry.  A failure stops
+    nothing already published; a restart with the same ``run_key`` skips those.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(builders))) as pool:
+        futures = {
+            name: pool.submit(_stage, spark, out_root, name, run_key, build)
+            for name, build in builders.items()
+        }
+        return {name: future.result() for name, future in futures.items()}
+
+
 def acquire_raw_layer(
     site_pages: DataFrame, out_root: str, run_key: str | None = None
 ) -> DataFrame:
@@ -105,10 +126,8 @@ def acquire_raw_layer(
         "edition_discipline_medal_summary": lambda: ingest.extract_discipline_summary(parsed),
         "edition_event_medals": lambda: ingest.extract_event_medals(parsed),
     }
-    counts = []
-    for name in RAW_ORDER:
-        _, rows = _stage(spark, out_root, name, run_key, builders[name])
-        counts.append((name, rows))
+    staged = _stage_all(spark, out_root, run_key, builders)
+    counts = [(name, staged[name][1]) for name in RAW_ORDER]
 
     def missing() -> DataFrame:
         stored_editions = read_table(spark, out_root, "editions", schema=None)
@@ -134,11 +153,8 @@ def validate_raw_layer(raw_root: str, out_root: str, spark: SparkSession, run_ke
             raw["edition_event_medals"], raw["edition_medal_summary"]
         ),
     }
-    counts = []
-    for name in CHECKS:
-        _, rows = _stage(spark, out_root, name, run_key, builders[name])
-        counts.append((name, rows))
-    return spark.createDataFrame(counts, CHECK_SCHEMA)
+    staged = _stage_all(spark, out_root, run_key, builders)
+    return spark.createDataFrame([(name, staged[name][1]) for name in CHECKS], CHECK_SCHEMA)
 
 
 def build_curated_tables(
@@ -188,10 +204,7 @@ def country_performance_report(
         "country_discipline_share": lambda: reports.country_discipline_share(table, country),
     }
     key = None if run_key is None else f"{run_key}-{country}"
-    stored = {}
-    for name in COUNTRY_REPORTS:
-        stored[name], _ = _stage(spark, out_root, name, key, builders[name])
-    return stored["country_standings"]
+    return _stage_all(spark, out_root, key, builders)["country_standings"][0]
 
 
 def refresh_all(
@@ -209,9 +222,13 @@ def refresh_all(
     raw_root, checks_root = f"{out_root}/raw", f"{out_root}/checks"
     curated_root, reports_root = f"{out_root}/curated", f"{out_root}/reports"
     acquire_raw_layer(site_pages, raw_root, run_key)
-    validate_raw_layer(raw_root, checks_root, spark, run_key)
-    build_curated_tables(raw_root, curated_root, spark, run_key)
-    return country_performance_report(curated_root, reports_root, spark, country, run_key)
+    # The checks and the curated tables both read only the raw layer.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        checks = pool.submit(validate_raw_layer, raw_root, checks_root, spark, run_key)
+        build_curated_tables(raw_root, curated_root, spark, run_key)
+        standings = country_performance_report(curated_root, reports_root, spark, country, run_key)
+        checks.result()
+    return standings
 
 
 def orphan_awards(awards: DataFrame, editions: DataFrame, out_root: str) -> DataFrame:
@@ -278,11 +295,15 @@ def upsert_crawl_into_raw(
     parsed = write_table(page_tables(latest), out_root, "crawl_page_tables")
     editions = crawled_editions(parsed)
     fresh = crawl_tables(parsed)
-    merged = {}
-    for name, schema in MERGED_TABLES.items():
-        stored = read_table(spark, raw_root, name, schema)
-        merged[name] = write_table(replace_editions(stored, fresh[name], editions), out_root, name)
-    return merged
+
+    def merge(name: str) -> DataFrame:
+        stored = read_table(spark, raw_root, name, MERGED_TABLES[name])
+        return write_table(replace_editions(stored, fresh[name], editions), out_root, name)
+
+    # The six merges are independent jobs, submitted together.
+    with ThreadPoolExecutor(max_workers=len(MERGED_TABLES)) as pool:
+        futures = {name: pool.submit(merge, name) for name in MERGED_TABLES}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def crawl_changes_vs_raw(stored_awards: DataFrame, site_pages: DataFrame) -> DataFrame:

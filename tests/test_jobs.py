@@ -53,6 +53,26 @@ def test_acquire_writes_each_extractor_and_resumes(spark, site_pages, tmp_path):
     assert all(_versions(spark, out, n) == 1 for n in jobs.RAW_ORDER)
 
 
+def test_acquire_failure_in_one_table_keeps_the_others(spark, site_pages, tmp_path, monkeypatch):
+    out = str(tmp_path / "raw")
+    real = ingest.extract_events
+
+    def broken(parsed):
+        raise RuntimeError("extractor failed")
+
+    monkeypatch.setattr(ingest, "extract_events", broken)
+    with pytest.raises(RuntimeError, match="extractor failed"):
+        jobs.acquire_raw_layer(site_pages, out)
+    published = [n for n in jobs.RAW_ORDER if n != "edition_events"]
+    assert all(_versions(spark, out, n) == 1 for n in published)
+    monkeypatch.setattr(ingest, "extract_events", real)
+    jobs.acquire_raw_layer(site_pages, out)
+    assert all(_versions(spark, out, n) == 1 for n in jobs.RAW_ORDER)
+    parsed = page_tables(crawl.latest_page_fetch(site_pages))
+    want = ingest.extract_events(parsed)
+    assert rows_of(tables.read_table(spark, out, "edition_events", schema=want.schema)) == rows_of(want)
+
+
 def test_validate_reports_each_check(spark, root, tmp_path):
     out = str(tmp_path / "checks")
     counts = {r["check"]: r["mismatches"] for r in jobs.validate_raw_layer(root, out, spark).collect()}
