@@ -168,6 +168,84 @@ def cell_span(c: Column) -> Column:
     return F.struct(span.isNotNull().alias("present"), attribute(span, "class").alias("css_class"))
 
 
+# Largest column and row spans a cell may take, as the HTML standard clamps them.
+MAX_COLSPAN = 1000
+MAX_ROWSPAN = 65534
+
+
+def _span(c: Column, name: str, limit: int) -> Column:
+    """A cell's ``colspan`` or ``rowspan``: 1 when absent, invalid or below 1, at most ``limit``."""
+    value = F.coalesce(attribute(c["attrs"], name).try_cast("int"), F.lit(1))
+    return F.least(F.greatest(value, F.lit(1)), F.lit(limit))
+
+
+def _grid_values(rows: Column) -> Column:
+    """Each row's cell texts placed on the table's grid, for tables with row spans.
+
+    Rows are laid out in order.  A cell takes the first column, from where
+    the previous cell ended, that no cell of an earlier row still spans, and
+    fills ``colspan`` columns; with ``rowspan`` > 1 it also fills those
+    columns in the next rows.  A row's values run from column 0 to its last
+    filled column, NULL where nothing fills a column.  Where a spanning cell
+    and a later cell claim one column the earlier cell's text stays.
+    """
+    slot = "struct<col:int,text:string,left:int>"
+    empty_slots = F.array().cast(f"array<{slot}>")
+
+    def lay_out(acc: Column, row: Column) -> Column:
+        pending = acc["pending"]
+        occupied = F.transform(pending, lambda p: p["col"])
+
+        def place(state: Column, c: Column) -> Column:
+            start = F.array_min(
+                F.filter(
+                    F.sequence(state["pos"], state["pos"] + F.size(occupied)),
+                    lambda k: ~F.array_contains(occupied, k),
+                )
+            )
+            width = _span(c, "colspan", MAX_COLSPAN)
+            left = _span(c, "rowspan", MAX_ROWSPAN) - F.lit(1)
+            text = cell_text(c)
+            cols = F.transform(
+                F.sequence(F.lit(0), width - F.lit(1)),
+                lambda k: F.struct((start + k).alias("col"), text.alias("text"), left.alias("left")),
+            )
+            return F.struct(
+                (start + width).alias("pos"), F.concat(state["placed"], cols).alias("placed")
+            )
+
+        laid = F.aggregate(
+            row["cells"],
+            F.struct(F.lit(0).alias("pos"), empty_slots.alias("placed")),
+            place,
+        )
+        placed = laid["placed"]
+        slots = F.concat(pending, placed)
+        last = F.array_max(F.transform(slots, lambda x: x["col"]))
+        values = F.when(F.size(slots) == 0, F.array().cast("array<string>")).otherwise(
+            F.transform(
+                F.sequence(F.lit(0), last),
+                lambda j: F.get(F.filter(slots, lambda x: x["col"] == j), 0)["text"],
+            )
+        )
+        carried = F.filter(
+            F.concat(
+                F.transform(
+                    pending,
+                    lambda p: F.struct(p["col"].alias("col"), p["text"].alias("text"), (p["left"] - 1).alias("left")),
+                ),
+                placed,
+            ),
+            lambda x: x["left"] > 0,
+        )
+        return F.struct(
+            carried.alias("pending"), F.concat(acc["out"], F.array(values)).alias("out")
+        )
+
+    start = F.struct(empty_slots.alias("pending"), F.array().cast("array<array<string>>").alias("out"))
+    return F.aggregate(rows, start, lay_out)["out"]
+
+
 def html_table_rows(pages: DataFrame) -> DataFrame:
     """One row per table row of every page, with every cell fully read.
 
@@ -175,15 +253,26 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
     ``<h2>`` texts this table is the first following table of), row_idx
     (from 1), is_header (all cells are ``th``), cells (tag, text, text
     nodes, links, image source, span class, column span) and values (cell
-    texts with column spans repeated).
+    texts on the table's grid: column spans repeated and row spans carried
+    into the rows below).  Only tables with a row span are laid out row
+    after row; the others take each row's cells as they come.
     """
     tables = page_tables(pages).select("page_id", "url", F.explode("tables").alias("t"))
+    t = F.col("t")
+    # Only a table whose markup mentions a row span is laid out row after row;
+    # every other table's rows are exploded as they are parsed.
+    laid_out = F.when(
+        t["content"].ilike("%rowspan%"),
+        F.arrays_zip(table_rows(t).alias("r"), _grid_values(table_rows(t)).alias("v")),
+    ).otherwise(
+        F.transform(table_rows(t), lambda r: F.struct(r.alias("r"), F.lit(None).cast("array<string>").alias("v")))
+    )
     rows = tables.select(
         "page_id",
         "url",
         F.col("t.table_idx").alias("table_idx"),
         F.col("t.anchors").alias("anchors"),
-        F.explode(table_rows(F.col("t"))).alias("r"),
+        F.explode(laid_out).alias("z"),
     )
 
     def full_cell(c: Column) -> Column:
@@ -203,18 +292,16 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
         "url",
         "table_idx",
         "anchors",
-        F.col("r.row_idx").alias("row_idx"),
-        F.col("r.is_header").alias("is_header"),
-        F.transform("r.cells", full_cell).alias("cells"),
+        F.col("z.r.row_idx").alias("row_idx"),
+        F.col("z.r.is_header").alias("is_header"),
+        F.transform("z.r.cells", full_cell).alias("cells"),
+        F.col("z.v").alias("_grid"),
     )
-    return detailed.withColumn(
-        "values",
-        F.flatten(
-            F.transform(
-                "cells",
-                lambda c: F.array_repeat(
-                    c["text"], F.greatest(F.coalesce(c["colspan"], F.lit(1)), F.lit(1))
-                ),
-            )
-        ),
+
+    def width(c: Column) -> Column:
+        return F.least(F.greatest(F.coalesce(c["colspan"], F.lit(1)), F.lit(1)), F.lit(MAX_COLSPAN))
+
+    values = F.coalesce(
+        F.col("_grid"), F.flatten(F.transform("cells", lambda c: F.array_repeat(c["text"], width(c))))
     )
+    return detailed.withColumn("values", values).drop("_grid")

@@ -101,3 +101,72 @@ def test_table_rows_keep_headers_spans_and_order(spark):
         (2, 1, False, ["solo"]),
     ]
     assert rows[0]["anchors"] == ["A", "B"] and rows[2]["anchors"] == []
+
+
+def _grid_by_hand(rows):
+    """Brute-force layout of (text, colspan, rowspan) cells on a table grid."""
+    pending, out = [], []
+    for cells in rows:
+        occupied = {col for col, _, _ in pending}
+        placed, pos = [], 0
+        for text, colspan, rowspan in cells:
+            while pos in occupied:
+                pos += 1
+            width = min(max(colspan, 1), 1000)
+            placed += [(pos + k, text, min(max(rowspan, 1), 65534) - 1) for k in range(width)]
+            pos += width
+        filled = {}
+        for col, text, _ in pending + placed:
+            filled.setdefault(col, text)
+        out.append([filled.get(j) for j in range(max(filled) + 1)] if filled else [])
+        pending = [(c, t, n - 1) for c, t, n in pending if n > 1] + [s for s in placed if s[2] > 0]
+    return out
+
+
+def _cell_html(text, colspan, rowspan):
+    attrs = (f' colspan="{colspan}"' if colspan != 1 else "") + (f" rowspan={rowspan}" if rowspan != 1 else "")
+    return f"<td{attrs}>{text}</td>"
+
+
+def test_row_spans_fill_the_rows_below(spark):
+    page = (
+        "<table><tr><th rowspan=2>Year</th><th colspan=2>Medals</th></tr>"
+        "<tr><th>Gold</th><th>Silver</th></tr>"
+        '<tr><td rowspan="3">1990</td><td>1</td><td>2</td></tr>'
+        "<tr><td>3</td></tr>"
+        "<tr><td>5</td><td>6</td><td>7</td></tr>"
+        "<tr><td>8</td></tr></table>"
+    )
+    df = spark.createDataFrame([(1, "/p", page)], "page_id bigint, url string, html string")
+    rows = html_tables.html_table_rows(df).orderBy("row_idx").collect()
+    assert [r["values"] for r in rows] == [
+        ["Year", "Medals", "Medals"],
+        ["Year", "Gold", "Silver"],
+        ["1990", "1", "2"],
+        ["1990", "3"],
+        ["1990", "5", "6", "7"],
+        ["8"],
+    ]
+
+
+def test_grid_layout_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    pages, want = [], {}
+    for page_id in range(40):
+        spec = [
+            [
+                (f"c{page_id}-{i}-{j}", rng.choice([1, 1, 1, 2, 3, 0, -1]), rng.choice([1, 1, 2, 3, 0, 70000]))
+                for j in range(rng.randint(0, 4))
+            ]
+            for i in range(rng.randint(1, 6))
+        ]
+        html = "<table>" + "".join("<tr>" + "".join(_cell_html(*c) for c in r) + "</tr>" for r in spec) + "</table>"
+        pages.append((page_id, f"/p{page_id}", html))
+        want[page_id] = _grid_by_hand([[(t, c, r) for t, c, r in row] for row in spec])
+    df = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    got = {}
+    for r in html_tables.html_table_rows(df).orderBy("page_id", "row_idx").collect():
+        got.setdefault(r["page_id"], []).append(r["values"])
+    assert got == want
