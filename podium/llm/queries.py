@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import exact_dedup, language_id, quality_rules, simhash
+from podium.llm import bpe, exact_dedup, language_id, line_dedup, packing, quality_rules, sharding, simhash, token_counts
 from podium.llm.common import documents, stored
+from podium.llm.numbering import number_within
+from podium.sources.workspace import shared_dir
+
+SEQUENCE_TOKENS = 2048
+
+
+def tokenizer(name: str) -> str:
+    """A vocabulary file in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -48,3 +60,48 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     prints = stored(simhash.fingerprints(docs, "text").drop("text"), "document-fingerprints")
     linked = prints.join(simhash.link(prints, "doc_id", "fingerprint"), "fingerprint")
     return linked.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    docs = documents(spark, root).select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs, "doc_id", "text")
+
+
+def document_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
+    """All documents in shards of near equal bytes, alike in source, language, length and id."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 16
+    crc = F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0))
+    rows = documents(spark, root).select("doc_id", "source", "lang", "n_chars", size.alias("size"), crc.alias("text_crc32"))
+    placed = stored(sharding.shard(rows, ["source", "lang", "n_chars", "doc_id"], "size", shards), "sharded")
+    numbered = number_within(placed, "shard", F.xxhash64("doc_id", "text_crc32"), "slot")
+    return numbered.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+
+    def finish(ids: str, decoded: str) -> tuple:
+        digests = (hashlib.sha256(s.encode()).hexdigest() for s in (ids, decoded))
+        return (ids.count(" ") + 1 if ids else 0, *digests)
+
+    schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return bpe.encode_and_decode(documents(spark, root), "doc_id", "text", tokenizer("word_bpe_49k.json"), finish, schema)
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a sequence.
+
+    Counts are kept per input folder, so a later run encodes only new texts.
+    """
+    cache = f"{shared_dir(spark)}/podium-llm/token-counts/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    docs = documents(spark, root).select("doc_id", "text", n_bytes.alias("n_bytes"))
+    counted = token_counts.count_tokens(docs, "text", tokenizer("word_bpe_49k.json"), cache)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of equal length."""
+    packed = packing.pack_documents(documents(spark, root), "doc_id", "text", tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS)
+    return packed.select(F.col("row_id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
