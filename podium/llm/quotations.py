@@ -30,7 +30,8 @@ def _lines(text: Column) -> Column:
 
 def own_text(text: Column) -> Column:
     """A message without its quoted lines."""
-    return F.trim(F.array_join(F.transform(F.filter(_lines(text), lambda x: x["level"] == 0), lambda x: x["body"]), "\n"))
+    own = F.filter(_lines(text), lambda x: x["level"] == 0)
+    return F.trim(F.array_join(F.transform(own, lambda x: x["body"]), "\n"), F.lit(" \t\r\n"))
 
 
 def passages(messages: DataFrame, text: str) -> DataFrame:
