@@ -128,7 +128,9 @@ def encode_and_decode(docs: DataFrame, doc_id: str, text: str, tokenizer: str, f
             for row, length in zip(block["ids"], block["lengths"], strict=True):
                 mine = at[start : start + length]
                 start += length
-                rows.append((row, *finish(" ".join(map(id_texts.__getitem__, mine)), " ".join(map(piece_texts.__getitem__, mine)))))
+                # A word of unusual white space alone has no tokens.
+                joined = (" ".join(filter(None, map(texts.__getitem__, mine))) for texts in (id_texts, piece_texts))
+                rows.append((row, *finish(*joined)))
         return pa.Table.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=names)
 
     names = [doc_id, *(part.split()[0] for part in schema.split(","))]

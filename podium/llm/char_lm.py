@@ -41,7 +41,7 @@ _GRAM = [f"c{i}" for i in range(ORDER)]
 
 
 def alphabet(letters_only: bool) -> np.ndarray:
-    """What each code point is read as: itself, or lower-case letters with a space for all else."""
+    """What each code point is read as: itself with all digits alike, or lower-case letters with a space for all else."""
     table = np.arange(0x110000, dtype=np.uint32)
     if letters_only:
         for i in range(0x110000):
@@ -54,6 +54,7 @@ def alphabet(letters_only: bool) -> np.ndarray:
         table[0] = 0
     else:
         table[[9, 10, 11, 12, 13]] = 32
+        table[48:58] = 48
     return table
 
 
@@ -196,45 +197,45 @@ def fit(texts: DataFrame, group: str, text: str, *, letters_only: bool, modified
     shared = texts.sparkSession.sparkContext.broadcast(reads)
     windows = known.mapInArrow(lambda batches: _count(batches, shared.value), schema)
     counted = stored(windows.groupBy("g", *_GRAM).agg(F.sum("n").alias("n")), "character-windows")
+    names = [r["g"] for r in counted.select("g").distinct().collect()]
     code = F.crc32(F.col("g").cast("binary"))
-    parts, grams = [], counted
+    parts, contexts, grams = [], [], counted
     for size in range(ORDER, 0, -1):
         chars = _GRAM[ORDER - size :]
         if size < ORDER:  # how many different characters come before it
             grams = counted.select("g", *_GRAM[ORDER - size - 1 :]).distinct().groupBy("g", *chars).agg(F.count(F.lit(1)).alias("n"))
         hashed = grams.select(
-            "g", "n",
-            _key(code, size, [F.col(c).cast("bigint") for c in chars]).alias("key"),
-            _key(code, ORDER + size, [F.col(c).cast("bigint") for c in chars[:-1]]).alias("context"),
+            code.alias("code"), F.lit(size).cast("tinyint").alias("size"), "n",
+            _key(code, size, [F.col(c).cast("bigint") for c in chars]).cast("int").alias("key"),
+            _key(code, ORDER + size, [F.col(c).cast("bigint") for c in chars[:-1]]).cast("int").alias("context"),
         )
-        parts.append(hashed.groupBy("g", F.lit(size).alias("size"), "key", F.lit(False).alias("is_context")).agg(
-            F.sum("n").alias("n"), F.lit(0).cast("bigint").alias("n1"), F.lit(0).cast("bigint").alias("n2"), F.lit(0).cast("bigint").alias("n3")))
-        parts.append(hashed.groupBy("g", F.lit(size).alias("size"), F.col("context").alias("key"), F.lit(True).alias("is_context")).agg(
-            F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("n1"), F.count_if(F.col("n") == 2).alias("n2"), F.count_if(F.col("n") > 2).alias("n3")))
-    return _assemble(functools.reduce(DataFrame.unionByName, parts).toPandas(), reads, modified)
-
-
-def _assemble(rows: pd.DataFrame, reads: np.ndarray, modified: bool) -> Model:
-    """Discounts per group and order, then one pair of sorted arrays for all of them."""
-    groups = {g: zlib.crc32(g.encode()) for g in sorted(rows["g"].unique())}
-    grams, contexts = [], []
-    for _, part in rows.groupby(["g", "size"]):
-        of = part[~part["is_context"]]
-        off = _discounts(of["n"].to_numpy(), modified)
-        grams.append((of["key"].to_numpy(), of["n"].to_numpy() - off[np.minimum(of["n"].to_numpy(), 3)]))
-        of = part[part["is_context"]]
-        left = of["n1"] * off[1] + of["n2"] * off[2] + of["n3"] * off[3]
-        contexts.append((of["key"].to_numpy(), of["n"].to_numpy(float), (left / of["n"]).to_numpy(float)))
-
-    def merged(parts: list[tuple], width: int) -> list[np.ndarray]:
-        if not parts:
-            return [np.zeros(0, np.int64), *[np.zeros(0, np.float32)] * (width - 1)]
-        columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
-        keys, first = np.unique(columns[0], return_index=True)
-        return [keys, *[c[first].astype(np.float32) for c in columns[1:]]]
-
-    letters = rows[(rows["size"] == 1) & ~rows["is_context"]]["key"].nunique()
-    return Model(reads, groups, letters + 1, *merged(grams, 2), *merged(contexts, 3))
+        parts.append(hashed.groupBy("code", "size", "key").agg(F.sum("n").alias("n")))
+        few = [F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2)]
+        contexts.append(hashed.groupBy("code", "size", F.col("context").alias("key")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds"), *few))
+    tables = (functools.reduce(DataFrame.unionByName, p).toArrow() for p in (parts, contexts))
+    return _assemble(names, *tables, reads, modified)
+
+
+def _assemble(names: list[str], grams: pa.Table, contexts: pa.Table, reads: np.ndarray, modified: bool) -> Model:
+    """Take the discounts of every group and order off its counts, and sort all n-grams by key."""
+    count = grams["n"].to_numpy().astype(np.float32)
+    model, of = [(t["code"].to_numpy() * 16 + t["size"].to_numpy()) for t in (grams, contexts)]
+    left = np.zeros(len(of), np.float32)
+    kinds = [contexts[c].to_numpy() for c in ("kinds", "n1", "n2")]
+    order, order_of = np.argsort(model, kind="stable"), np.argsort(of, kind="stable")
+    for one in np.unique(model):
+        rows = order[slice(*np.searchsorted(model, [one, one + 1], sorter=order))]
+        off = _discounts(count[rows], modified)
+        count[rows] -= off[np.minimum(count[rows], 3).astype(np.int8)]
+        rows = order_of[slice(*np.searchsorted(of, [one, one + 1], sorter=order_of))]
+        kind, ones, twos = (k[rows] for k in kinds)
+        left[rows] = ones * off[1] + twos * off[2] + (kind - ones - twos) * off[3]
+    total = contexts["n"].to_numpy().astype(np.float32)
+    letters = int((grams["size"].to_numpy() == 1).sum())
+    gram_keys, first = np.unique(grams["key"].to_numpy(), return_index=True)
+    context_keys, first_of = np.unique(contexts["key"].to_numpy(), return_index=True)
+    codes = {g: zlib.crc32(g.encode()) for g in sorted(names)}
+    return Model(reads, codes, letters + 1, gram_keys, count[first], context_keys, total[first_of], (left / np.maximum(total, 1))[first_of])
 
 
 def totals(model: Model, texts: list[str], groups: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from podium.llm.char_lm import Model, totals
 UNDETERMINED = "und"
 ALLOWED_SPREADS = 6.0
 """Interquartile ranges above the median at which a text counts as written in no known language."""
-SHORT_TEXT_BITS = 20.0
+SHORT_TEXT_BITS = 60.0
 """Further bits allowed to a whole text, so that short ones may vary more."""
 
 RESULT = T.StructType(
@@ -89,8 +89,9 @@ def reject(identified: DataFrame, calibration: F.Column, column: str = "identifi
 
     The limit of a language is taken from the bits per letter of the rows where
     ``calibration`` holds and that were given this language.  ``identified`` is
-    read twice, so it should be a stored table.  A language without calibration
-    rows rejects nothing.
+    read twice, so it should be a stored table.  There is one limit for each
+    language of the model, few enough to broadcast.  A language without
+    calibration rows rejects nothing.
     """
     language = F.col(f"{column}.language")
     limits = (
@@ -103,7 +104,7 @@ def reject(identified: DataFrame, calibration: F.Column, column: str = "identifi
     over = F.coalesce(F.col(f"{column}.bits") > allowed, F.lit(False))
     return (
         identified.drop(into)
-        .join(limits, language == F.col("_limit_language"), "left")
+        .join(F.broadcast(limits), language == F.col("_limit_language"), "left")
         .withColumn(into, (language == UNDETERMINED) | over)
         .drop("_limit_language", "_limit_bits")
     )

@@ -27,7 +27,7 @@ SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\r\x0b\x0c"
 BAND_SPREADS = 8.0
 """Interquartile ranges of log-perplexity from the median to either edge of a language's band."""
-SHORT_TEXT_NATS = 20.0
+SHORT_TEXT_NATS = 60.0
 """Further log-probability allowed to a whole text, so that short ones may vary more."""
 
 RESULT = T.StructType(
@@ -114,7 +114,8 @@ def judge(measured: DataFrame, language: str, column: str = "measured", into: st
     """Append boolean ``into``: the rules passed and the perplexity lies in the language's band.
 
     Bands come from all rows that pass the rules.  ``measured`` is read twice, so
-    it should be a stored table.
+    it should be a stored table.  There is one band for each language of the
+    model, few enough to broadcast.
     """
     log_perplexity, group = F.col(f"{column}.log_perplexity"), F.coalesce(F.col(language), F.lit(""))
     bands = (
@@ -127,7 +128,7 @@ def judge(measured: DataFrame, language: str, column: str = "measured", into: st
     outside = F.coalesce(F.abs(log_perplexity - middle) > half, F.lit(False))
     return (
         measured.drop(into)
-        .join(bands, group == F.col("_band_language"), "left")
+        .join(F.broadcast(bands), group == F.col("_band_language"), "left")
         .withColumn(into, ~F.col(f"{column}.base_failed") & ~outside)
         .drop("_band_language", "_band")
     )

@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from podium.llm.common import free_name, stored
 from podium.llm.components import components
@@ -55,8 +56,6 @@ def fingerprints(docs: DataFrame, text: str, shingle: int = 3, into: str = "fing
     of fewer words than a shingle is one shingle, and one without words has
     fingerprint 0, like a null.
     """
-    from pyspark.sql import types as T
-
     docs = docs.drop(into)
     at = [c.lower() for c in docs.columns].index(text.lower())
 
@@ -162,7 +161,7 @@ def close_pairs(distinct: DataFrame, column: str, max_distance: int) -> DataFram
         ]
         away = distinct.select(F.col(column).alias("b"), F.col(column).bitwiseAND(F.lit(mask)).alias("own"))
         if threshold:
-            away = away.withColumn("flip", F.explode(F.array(*map(F.lit, flips)))).withColumn("own", F.col("own").bitwiseXOR("flip"))
+            away = away.withColumn("flip", F.explode(F.array(*map(F.lit, flips)))).withColumn("own", F.col("own").bitwiseXOR(F.col("flip")))
         near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
         found.append(home.join(away, (F.col("key") == F.col("own")) & (F.col("a") < F.col("b")) & near).select("a", "b"))
     pairs = found[0]
