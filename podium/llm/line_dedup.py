@@ -25,10 +25,12 @@ MIN_WORDS = 5
 """Lines with fewer different words are never removed."""
 TABLE_BITS = 24
 """Word frequencies are kept for this many bits of a word's hash: at most 16 MB, whatever the corpus."""
+WORD_BITS = 38
 PIECE_BYTES = 4_000_000
 """Text hashed at a time; a longer text is read whole."""
 
 _BASE = 0x9E3779B97F4A7C15
+_MAGNITUDE = np.array([i.bit_length() for i in range(256)], np.uint64)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -54,25 +56,28 @@ def _pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, bytes]]:
         yield np.array(rows), b"".join(parts)
 
 
-def _hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, line and text of every word; lines are numbered on through the texts."""
+_POWERS: dict[int, np.ndarray] = {}
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n - 1, modulo 2 ** 64; kept for the next piece."""
+    if len(_POWERS.get(base, ())) < n:
+        powers = np.full(n, base, np.uint64)
+        powers[:1] = 1
+        _POWERS[base] = np.cumprod(powers)
+    return _POWERS[base][:n]
+
+
+def _hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start of every word."""
     chars = np.frombuffer(data, np.uint8)
-    space = _SPACE[chars]
-    edge = np.diff(np.concatenate([[True], space, [True]]).astype(np.int8))
+    edge = np.diff(np.concatenate([[True], _SPACE[chars], [True]]).view(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
-    power = np.full(len(chars), _BASE, np.uint64)
-    power[:1] = 1
-    power = np.cumprod(power)
-    # A word's letters weighted by powers, counted from its end so that its place does not matter.
-    total = np.concatenate([[np.uint64(0)], np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * power[::-1])])
-    inverse = np.uint64(pow(_BASE, -1, 2**64))
-    back = np.full(len(chars) + 1, inverse, np.uint64)
-    back[:1] = 1
-    back = np.cumprod(back)
-    hashes = _mix((total[ends] - total[starts]) * back[len(chars) - ends])
-    breaks = np.cumsum((chars == 10) | (chars == 12))
-    texts = np.cumsum(chars == 12)
-    return hashes, breaks[starts], texts[starts]
+    size = max(PIECE_BYTES + 1, 1 << len(data).bit_length())
+    # Letters weighted by powers of a base; dividing by the first one's power makes the sum free of its place.
+    total = np.zeros(len(chars) + 1, np.uint64)
+    np.cumsum((chars + np.uint64(1)) * _powers(_BASE, size)[: len(chars)], out=total[1:])
+    return _mix((total[ends] - total[starts]) * _powers(pow(_BASE, -1, 2**64), size)[starts]), starts
 
 
 def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
@@ -94,25 +99,36 @@ def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
 
 
 class _Lines:
-    """The word sets of some lines, as one array of words sorted by line and rarity."""
+    """The word sets of some lines, as one array of words sorted by line and rarity.
+
+    A word is known by ``WORD_BITS`` bits of its hash and sorted by the magnitude
+    of its frequency, then by these bits.
+    """
 
     def __init__(self, data: bytes, frequency: np.ndarray):
-        hashes, line, text = _hash_words(data)
-        order = np.lexsort((hashes, frequency[hashes >> np.uint64(64 - TABLE_BITS)], line))
-        hashes, line, text = hashes[order], line[order], text[order]
-        first = np.ones(len(hashes), bool)
-        first[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
-        self.words, line, text = hashes[first], line[first], text[first]
-        self.starts = np.flatnonzero(np.diff(line, prepend=-1))
-        self.sizes = np.diff(np.append(self.starts, len(line)))
-        self.text = text[self.starts]
+        hashes, starts = _hash_words(data)
         chars = np.frombuffer(data, np.uint8)
-        opening = np.concatenate([[0], np.cumsum((chars == 10) | (chars == 12))[chars == 12]])
-        self.number = line[self.starts] - opening[self.text]
-        if len(self.starts):
-            self.signature = _mix(np.add.reduceat(_mix(self.words + np.uint64(1)), self.starts)).view(np.int64)
+        breaks = np.flatnonzero((chars == 10) | (chars == 12))
+        line = np.searchsorted(breaks, starts).astype(np.uint64)
+        rank = _MAGNITUDE[frequency[hashes >> np.uint64(64 - TABLE_BITS)]]
+        word = (rank << np.uint64(WORD_BITS)) | (hashes >> np.uint64(64 - WORD_BITS))
+        if len(breaks) < 2 ** (60 - WORD_BITS):
+            line_word = np.unique((line << np.uint64(WORD_BITS + 4)) | word)
+            line, word = line_word >> np.uint64(WORD_BITS + 4), line_word & np.uint64(2 ** (WORD_BITS + 4) - 1)
         else:
-            self.signature = np.zeros(0, np.int64)
+            order = np.lexsort((word, line))
+            line, word = line[order], word[order]
+            first = np.append(True, (line[1:] != line[:-1]) | (word[1:] != word[:-1]))
+            line, word = line[first], word[first]
+        line = line.astype(np.int64)
+        self.words, self.repeats = word & np.uint64(2**WORD_BITS - 1), (word >> np.uint64(WORD_BITS)) > 1
+        self.starts = np.flatnonzero(np.diff(line, prepend=-1))
+        self.sizes = np.diff(np.append(self.starts, len(line)))
+        ends = np.flatnonzero(chars[breaks] == 12)  # the last line of each text
+        self.text = np.searchsorted(ends, line[self.starts])
+        self.number = line[self.starts] - np.append(0, ends + 1)[self.text]
+        sums = np.add.reduceat(_mix(self.words + np.uint64(1)), self.starts) if len(self.starts) else np.zeros(0, np.uint64)
+        self.signature = _mix(sums).view(np.int64)
 
 
 def _read_lines(docs: DataFrame, doc_id: str, text: str, frequency) -> DataFrame:
@@ -133,31 +149,36 @@ def _read_lines(docs: DataFrame, doc_id: str, text: str, frequency) -> DataFrame
 
 
 def _index(docs: DataFrame, text: str, frequency) -> DataFrame:
-    """(word, signature, size, place, map1, map2) of every prefix word that occurs elsewhere."""
-    over, under = SIMILARITY[1], SIMILARITY[0]
+    """(word, signature, size, place, map1, map2) of every prefix word that occurs elsewhere, dealt by word."""
+    under, over = SIMILARITY
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = set()  # a line repeated in this task is sent once
         for batch in batches:
             for _, data in _pieces(batch.column(0)):
                 lines = _Lines(data, frequency.value)
                 if not len(lines.starts):
                     continue
+                signatures = lines.signature.tolist()
+                new = np.zeros(len(signatures), bool)
+                for i in np.flatnonzero(lines.sizes >= MIN_WORDS).tolist():
+                    if signatures[i] not in known:
+                        known.add(signatures[i])
+                        new[i] = True
                 line = np.repeat(np.arange(len(lines.starts)), lines.sizes)
                 place = np.arange(len(line)) - lines.starts[line]
-                size = lines.sizes[line]
-                prefix = size + (-size * under // over) + 1  # size - ceil(similarity * size) + 1
-                seen = frequency.value[lines.words >> np.uint64(64 - TABLE_BITS)] > 1
-                maps = []
-                for shift in (0, 6):  # each word flips one bit of either map
-                    bit = np.uint64(1) << ((lines.words >> np.uint64(shift)) & np.uint64(63))
-                    maps.append(np.bitwise_xor.reduceat(bit, lines.starts).view(np.int64))
-                at = np.flatnonzero((place < prefix) & seen & (size >= MIN_WORDS))
+                prefix = lines.sizes + (-lines.sizes * under // over) + 1  # size - ceil(similarity * size) + 1
+                # Each word flips one of the 128 bits in its line's two maps.
+                bit, half = np.uint64(1) << (lines.words & np.uint64(63)), (lines.words >> np.uint64(6)) & np.uint64(1)
+                maps = [np.bitwise_xor.reduceat(bit * (half == i), lines.starts).view(np.int64) for i in (0, 1)]
+                at = np.flatnonzero((place < prefix[line]) & lines.repeats & new[line])
                 of = line[at]
-                columns = [lines.words[at].view(np.int64), lines.signature[of], size[at].astype(np.int32), place[at].astype(np.int32), maps[0][of], maps[1][of]]
+                words = (lines.words[at] >> np.uint64(WORD_BITS - 31)).astype(np.int32)
+                columns = [words, lines.signature[of], lines.sizes[of].astype(np.int32), place[at].astype(np.int32), maps[0][of], maps[1][of]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "signature", "size", "place", "map1", "map2"])
 
-    schema = "word bigint, signature bigint, size int, place int, map1 bigint, map2 bigint"
-    return docs.select(text).mapInArrow(run, schema).distinct()
+    schema = "word int, signature bigint, size int, place int, map1 bigint, map2 bigint"
+    return docs.select(text).mapInArrow(run, schema).repartition("word").distinct()
 
 
 def _candidates(index: DataFrame) -> DataFrame:
@@ -169,7 +190,8 @@ def _candidates(index: DataFrame) -> DataFrame:
     overlap = F.ceil(both * under / F.lit(float(under + over)) - 1e-9)
     reachable = F.least("a.place", "b.place") + F.least(size_a - F.col("a.place"), size_b - F.col("b.place"))
     apart = both - 2 * overlap
-    close = (F.bit_count(F.col("a.map1").bitwiseXOR(F.col("b.map1"))) <= apart) & (F.bit_count(F.col("a.map2").bitwiseXOR(F.col("b.map2"))) <= apart)
+    differing = [F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in ("map1", "map2")]
+    close = differing[0] + differing[1] <= apart
     ordered = F.col("a.signature") < F.col("b.signature")
     sized = (size_a * over >= size_b * under) & (size_b * over >= size_a * under)
     return (
