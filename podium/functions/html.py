@@ -9,12 +9,16 @@ so Spark compiles it once per task; ``regexp_extract_all`` returns all
 matches of one group in a single scan, and two calls with the same pattern
 yield aligned arrays.  Character references (``&amp;``, ``&#8212;``) are
 decoded by the HTML4 unescaper that ships with Spark (Apache Commons Text),
-called through ``reflect`` only for strings that contain an ``&``.  No Python
+called through ``reflect`` only for strings that contain an ``&``, after the
+names that only HTML5 has.  No Python
 runs per row.
 """
 
 from __future__ import annotations
 
+import json
+from html import entities
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,9 +33,29 @@ _NON_TEXT = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
 _NODE = r"(?s)<[^>]*>|([^<]+)"
 
 
+# The named references of HTML5 that the unescaper does not know, with their
+# characters; what looks like markup again is left to it.
+_NEWER_NAMES = json.dumps(
+    {
+        name.removesuffix(";"): {"&": "&amp;", "<": "&lt;", ">": "&gt;"}.get(chars, chars)
+        for name, chars in entities.html5.items()
+        if name.endswith(";") and name.removesuffix(";") not in entities.name2codepoint
+    }
+)
+
+
 def decode_entities(text: Column) -> Column:
     """Decode HTML character references; strings without ``&`` pass through unchanged."""
-    decoded = F.reflect(F.lit(_UNESCAPER), F.lit("unescapeHtml4"), text)
+    names = F.array_distinct(extract_all(text, r"&([A-Za-z][A-Za-z0-9]*);", 1))
+    rare = F.filter(names, lambda n: ~n.isin("amp", "lt", "gt", "quot", "nbsp"))
+    known = F.from_json(F.lit(_NEWER_NAMES), "map<string,string>")
+
+    def replaced(done: Column, name: Column) -> Column:
+        reference = F.concat(F.lit("&"), name, F.lit(";"))
+        return F.replace(done, reference, F.coalesce(F.try_element_at(known, name), reference))
+
+    newer = F.when(F.size(rare) > 0, F.aggregate(rare, text, replaced)).otherwise(text)
+    decoded = F.reflect(F.lit(_UNESCAPER), F.lit("unescapeHtml4"), newer)
     return F.when(text.contains("&"), decoded).otherwise(text)
 
 

@@ -168,81 +168,55 @@ def cell_span(c: Column) -> Column:
     return F.struct(span.isNotNull().alias("present"), attribute(span, "class").alias("css_class"))
 
 
-# Largest column and row spans a cell may take, as the HTML standard clamps them.
-MAX_COLSPAN = 1000
-MAX_ROWSPAN = 65534
-
-
-def _span(c: Column, name: str, limit: int) -> Column:
-    """A cell's ``colspan`` or ``rowspan``: 1 when absent, invalid or below 1, at most ``limit``."""
-    value = F.coalesce(attribute(c["attrs"], name).try_cast("int"), F.lit(1))
-    return F.least(F.greatest(value, F.lit(1)), F.lit(limit))
+def _span(c: Column, name: str) -> Column:
+    """A cell's ``colspan`` or ``rowspan``: 1 when absent, invalid or below 1."""
+    return F.greatest(F.coalesce(attribute(c["attrs"], name).try_cast("bigint"), F.lit(1)), F.lit(1))
+
+
+def _columns_in_order(cells: Column) -> Column:
+    """First grid column of each cell of a row that no cell from above reaches into."""
+    start = F.struct(F.lit(0).cast("bigint").alias("next"), F.array().cast("array<bigint>").alias("columns"))
+    return F.aggregate(
+        cells,
+        start,
+        lambda acc, c: F.struct(
+            (acc["next"] + c["colspan"]).alias("next"), F.concat(acc["columns"], F.array(acc["next"])).alias("columns")
+        ),
+    )["columns"]
 
 
-def _grid_values(rows: Column) -> Column:
-    """Each row's cell texts placed on the table's grid, for tables with row spans.
+def _grid_columns(rows: Column) -> Column:
+    """First grid column of each cell, row by row, for tables with row spans.
 
-    Rows are laid out in order.  A cell takes the first column, from where
-    the previous cell ended, that no cell of an earlier row still spans, and
-    fills ``colspan`` columns; with ``rowspan`` > 1 it also fills those
-    columns in the next rows.  A row's values run from column 0 to its last
-    filled column, NULL where nothing fills a column.  Where a spanning cell
-    and a later cell claim one column the earlier cell's text stays.
+    A cell takes the first column, from where the previous cell ended, that no
+    cell of an earlier row still spans.  Spans are kept as ranges, so their
+    length costs nothing.
     """
-    slot = "struct<col:int,text:string,left:int>"
-    empty_slots = F.array().cast(f"array<{slot}>")
+    ranges = F.array().cast("array<struct<first:bigint,end:bigint,left:bigint>>")
 
     def lay_out(acc: Column, row: Column) -> Column:
-        pending = acc["pending"]
-        occupied = F.transform(pending, lambda p: p["col"])
+        above = acc["above"]
 
         def place(state: Column, c: Column) -> Column:
-            start = F.array_min(
-                F.filter(
-                    F.sequence(state["pos"], state["pos"] + F.size(occupied)),
-                    lambda k: ~F.array_contains(occupied, k),
-                )
-            )
-            width = _span(c, "colspan", MAX_COLSPAN)
-            left = _span(c, "rowspan", MAX_ROWSPAN) - F.lit(1)
-            text = cell_text(c)
-            cols = F.transform(
-                F.sequence(F.lit(0), width - F.lit(1)),
-                lambda k: F.struct((start + k).alias("col"), text.alias("text"), left.alias("left")),
+            after = F.filter(F.transform(above, lambda r: r["end"]), lambda end: end > state["next"])
+            free = F.filter(
+                F.concat(F.array(state["next"]), after),
+                lambda k: ~F.exists(above, lambda r: (r["first"] <= k) & (k < r["end"])),
             )
-            return F.struct(
-                (start + width).alias("pos"), F.concat(state["placed"], cols).alias("placed")
-            )
-
-        laid = F.aggregate(
-            row["cells"],
-            F.struct(F.lit(0).alias("pos"), empty_slots.alias("placed")),
-            place,
-        )
-        placed = laid["placed"]
-        slots = F.concat(pending, placed)
-        last = F.array_max(F.transform(slots, lambda x: x["col"]))
-        values = F.when(F.size(slots) == 0, F.array().cast("array<string>")).otherwise(
-            F.transform(
-                F.sequence(F.lit(0), last),
-                lambda j: F.get(F.filter(slots, lambda x: x["col"] == j), 0)["text"],
-            )
-        )
-        carried = F.filter(
-            F.concat(
-                F.transform(
-                    pending,
-                    lambda p: F.struct(p["col"].alias("col"), p["text"].alias("text"), (p["left"] - 1).alias("left")),
-                ),
-                placed,
-            ),
-            lambda x: x["left"] > 0,
-        )
+            first = F.array_min(free)
+            end = first + _span(c, "colspan")
+            taken = F.struct(first.alias("first"), end.alias("end"), (_span(c, "rowspan") - 1).alias("left"))
+            return F.struct(end.alias("next"), F.concat(state["taken"], F.array(taken)).alias("taken"))
+
+        empty = F.struct(F.lit(0).cast("bigint").alias("next"), ranges.alias("taken"))
+        taken = F.aggregate(row["cells"], empty, place)["taken"]
+        lower = F.transform(above, lambda r: F.struct(r["first"].alias("first"), r["end"].alias("end"), (r["left"] - 1).alias("left")))
         return F.struct(
-            carried.alias("pending"), F.concat(acc["out"], F.array(values)).alias("out")
+            F.filter(F.concat(lower, taken), lambda r: r["left"] > 0).alias("above"),
+            F.concat(acc["out"], F.array(F.transform(taken, lambda r: r["first"]))).alias("out"),
         )
 
-    start = F.struct(empty_slots.alias("pending"), F.array().cast("array<array<string>>").alias("out"))
+    start = F.struct(ranges.alias("above"), F.array().cast("array<array<bigint>>").alias("out"))
     return F.aggregate(rows, start, lay_out)["out"]
 
 
@@ -251,11 +225,10 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
 
     Columns: page_id, url, table_idx (document order, from 1), anchors (the
     ``<h2>`` texts this table is the first following table of), row_idx
-    (from 1), is_header (all cells are ``th``), cells (tag, text, text
-    nodes, links, image source, span class, column span) and values (cell
-    texts on the table's grid: column spans repeated and row spans carried
-    into the rows below).  Only tables with a row span are laid out row
-    after row; the others take each row's cells as they come.
+    (from 1), is_header (all cells are ``th``) and cells: tag, text, text nodes,
+    links, image source, span class, the cell's first column on the table's
+    grid (from 0) and how many columns and rows it spans.  Only tables with a
+    row span are laid out row after row.
     """
     tables = page_tables(pages).select("page_id", "url", F.explode("tables").alias("t"))
     t = F.col("t")
@@ -263,9 +236,9 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
     # every other table's rows are exploded as they are parsed.
     laid_out = F.when(
         t["content"].ilike("%rowspan%"),
-        F.arrays_zip(table_rows(t).alias("r"), _grid_values(table_rows(t)).alias("v")),
+        F.arrays_zip(table_rows(t).alias("r"), _grid_columns(table_rows(t)).alias("v")),
     ).otherwise(
-        F.transform(table_rows(t), lambda r: F.struct(r.alias("r"), F.lit(None).cast("array<string>").alias("v")))
+        F.transform(table_rows(t), lambda r: F.struct(r.alias("r"), F.lit(None).cast("array<bigint>").alias("v")))
     )
     rows = tables.select(
         "page_id",
@@ -284,7 +257,8 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
             cell_links(c).alias("links"),
             cell_img_src(c).alias("img_src"),
             span["css_class"].alias("span_class"),
-            attribute(c["attrs"], "colspan").try_cast("int").alias("colspan"),
+            _span(c, "colspan").alias("colspan"),
+            _span(c, "rowspan").alias("rowspan"),
         )
 
     detailed = rows.select(
@@ -298,10 +272,6 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
         F.col("z.v").alias("_grid"),
     )
 
-    def width(c: Column) -> Column:
-        return F.least(F.greatest(F.coalesce(c["colspan"], F.lit(1)), F.lit(1)), F.lit(MAX_COLSPAN))
-
-    values = F.coalesce(
-        F.col("_grid"), F.flatten(F.transform("cells", lambda c: F.array_repeat(c["text"], width(c))))
-    )
-    return detailed.withColumn("values", values).drop("_grid")
+    columns = F.coalesce("_grid", _columns_in_order(F.col("cells")))
+    placed = F.zip_with("cells", columns, lambda c, k: c.withField("column", k))
+    return detailed.withColumn("cells", placed).drop("_grid")

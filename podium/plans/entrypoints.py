@@ -17,7 +17,7 @@ from podium.operators import html_tables
 from podium.plans import awards, curate, history, ingest, jobs, quality, reconcile, reports
 from podium.sources import crawl
 from podium.sources.tables import read_table
-from podium.sources.workspace import job_dir
+from podium.sources.workspace import job_dir, stream_dir
 from podium.streaming import crawl_stream
 
 
@@ -408,6 +408,9 @@ def crawl_changes_vs_raw(spark: SparkSession, root: str) -> DataFrame:
 # Streaming ----------------------------------------------------------------------
 
 
+STREAM_FILES_PER_BATCH = 200
+
+
 def _stream_source(root: str) -> str:
     # A glob naming the table: the streaming file source wants a folder or a
     # pattern, and the stored crawl may be a single Parquet file.
@@ -415,9 +418,9 @@ def _stream_source(root: str) -> str:
 
 
 def _run_stream(spark: SparkSession, root: str, job: str, track_medals: bool) -> str:
-    out = job_dir(spark, job, root)
+    out = stream_dir(spark, job, root)
     query = crawl_stream.start(
-        crawl_stream.fetch_stream(spark, _stream_source(root)),
+        crawl_stream.fetch_stream(spark, _stream_source(root), STREAM_FILES_PER_BATCH),
         out,
         f"{out}/_checkpoint",
         track_medals=track_medals,
@@ -438,4 +441,4 @@ def streaming_medal_table(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_pages(spark: SparkSession, root: str) -> DataFrame:
     """Edition and edition-discipline pages the crawl must visit but never fetched successfully."""
-    return crawl.missing_pages(page_lookup(spark, root))
+    return crawl.missing_pages(page_frontier(spark, root), crawl.fetched_urls(_site_pages(spark, root)))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,8 +60,19 @@ COUNTRY_REPORTS = [
 
 
 def crawl_fingerprint(site_pages: DataFrame) -> str:
-    """Fingerprint of a crawl: fetch ids, URLs, times and statuses (not the page bodies)."""
-    digest = input_fingerprint(site_pages, ["page_id", "url", "fetched_at", "status"])
+    """Fingerprint of a crawl: its fetches, and the files that hold them.
+
+    A changed page changes its file's size or modification time, so page
+    bodies are hashed only for a crawl that was not read from files.
+    """
+    keys = ["page_id", "url", "fetched_at", "status"]
+    try:
+        stamped = site_pages.select(*keys, "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        digest = input_fingerprint(stamped, stamped.columns)
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        digest = input_fingerprint(site_pages, [*keys, "html"])
     return f"crawl-{release_key()}-{digest}"
 
 
@@ -133,7 +145,7 @@ def acquire_raw_layer(
         stored_editions = read_table(spark, out_root, "editions", schema=None)
         stored_pairs = read_table(spark, out_root, "edition_disciplines", schema=None)
         frontier = crawl.page_frontier(stored_editions, stored_pairs)
-        return crawl.missing_pages(crawl.page_lookup(frontier, latest))
+        return crawl.missing_pages(frontier, parsed)
 
     _stage(spark, out_root, "missing_pages", run_key, missing)
     return spark.createDataFrame(counts, REPORT_SCHEMA)

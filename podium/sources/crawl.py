@@ -138,9 +138,14 @@ def page_lookup(frontier: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def missing_pages(lookup: DataFrame) -> DataFrame:
-    """Frontier URLs the crawl never fetched successfully."""
-    return lookup.filter(F.col("html").isNull()).select("url", "edition_id", "discipline_id")
+def fetched_urls(site_pages: DataFrame) -> DataFrame:
+    """Every URL that was fetched successfully at least once, without its page."""
+    return site_pages.filter((F.col("status") == 200) & F.col("html").isNotNull()).select("url").distinct()
+
+
+def missing_pages(frontier: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Frontier URLs that are not among the ``fetched`` ones."""
+    return frontier.join(fetched.select("url"), "url", "left_anti").select("url", "edition_id", "discipline_id")
 
 
 LATEST_PAGE_FETCH_SQL = """

@@ -55,11 +55,18 @@ def _read_parquet(spark: SparkSession, path: str, schema: T.StructType | None) -
     return reader.parquet(path)
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> dict | None:
     """The newest published version of ``name`` under ``root``, or None."""
     try:
         log = spark.read.schema(_VERSION_SCHEMA).parquet(_join(root, name, _VERSIONS))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     row = log.orderBy(F.col("token").desc()).limit(1).collect()
     return row[0].asDict() if row else None

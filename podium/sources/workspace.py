@@ -31,6 +31,16 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+STREAM_STATE = "1"
+"""Format of what streams keep between runs; change it only when older state can't be read."""
+
+
+def stream_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """As :func:`job_dir`, but the same for every release, so that a stream goes on where it stopped."""
+    digest = hashlib.sha1("\x00".join([STREAM_STATE, *inputs]).encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/podium/{job}/{digest}"
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable output folder for ``job`` run on ``inputs``.
 

@@ -53,7 +53,7 @@ from podium.operators.html_tables import page_tables
 from podium.plans import ingest
 from podium.sources import schemas
 from podium.sources.crawl import is_success, latest_page_fetch
-from podium.sources.tables import write_table
+from podium.sources.tables import is_missing, write_table
 
 PAGES_LOG = "pages_log"
 AWARDS_LOG = "awards_log"
@@ -114,7 +114,9 @@ def log_folder(spark: SparkSession, root: str) -> str:
     """The folder holding the active generation of the logs under ``root``."""
     try:
         entries = spark.read.schema(_GENERATION_SCHEMA).parquet(f"{root}/{_GENERATIONS}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return root
     newest = entries.agg(F.max("generation")).first()[0]
     return f"{root}/generations/{newest}" if newest else root
@@ -125,7 +127,9 @@ def _log(spark: SparkSession, logs: str, name: str, schema: T.StructType) -> Dat
     try:
         data = spark.read.schema(T.StructType([*schema.fields, _ATTEMPT])).parquet(f"{logs}/{name}")
         commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{logs}/{name}/{_COMMITS}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
     chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return data.join(chosen, ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())

@@ -6,6 +6,8 @@ import pytest
 
 import page_model
 from compare import rows_of
+from pyspark.sql import functions as F
+from podium.functions import html
 from podium.operators import html_tables
 from podium.plans import ingest
 
@@ -88,6 +90,20 @@ def test_events_and_winners_on_literal_page(spark, pages):
     assert medals == Counter(tuple(r) for r in _model(pages)["event_medals"])
 
 
+def _values(rows):
+    """Cell texts of a table's rows, put on the grid where their positions and spans say."""
+    above, out = [], []
+    for r in rows:
+        own = [(c["column"], c["colspan"], c["text"], c["rowspan"] - 1) for c in r["cells"]]
+        filled = {}
+        for first, width, text, _ in above + own:
+            for k in range(width):
+                filled.setdefault(first + k, text)
+        out.append([filled.get(j) for j in range(max(filled) + 1)] if filled else [])
+        above = [(f, w, t, n - 1) for f, w, t, n in above if n > 1] + [c for c in own if c[3] > 0]
+    return out
+
+
 def test_table_rows_keep_headers_spans_and_order(spark):
     page = (
         "<body><h2>A</h2><h2>B</h2><table><tr><th>h1</th><th colspan=2>h2</th></tr>"
@@ -95,7 +111,7 @@ def test_table_rows_keep_headers_spans_and_order(spark):
     )
     df = spark.createDataFrame([(1, "/p", page)], "page_id bigint, url string, html string")
     rows = html_tables.html_table_rows(df).orderBy("table_idx", "row_idx").collect()
-    assert [(r["table_idx"], r["row_idx"], r["is_header"], r["values"]) for r in rows] == [
+    assert [(r["table_idx"], r["row_idx"], r["is_header"], *_values([r])) for r in rows] == [
         (1, 1, True, ["h1", "h2", "h2"]),
         (1, 2, False, ["x", "y", "z"]),
         (2, 1, False, ["solo"]),
@@ -139,7 +155,7 @@ def test_row_spans_fill_the_rows_below(spark):
     )
     df = spark.createDataFrame([(1, "/p", page)], "page_id bigint, url string, html string")
     rows = html_tables.html_table_rows(df).orderBy("row_idx").collect()
-    assert [r["values"] for r in rows] == [
+    assert _values(rows) == [
         ["Year", "Medals", "Medals"],
         ["Year", "Gold", "Silver"],
         ["1990", "1", "2"],
@@ -168,5 +184,21 @@ def test_grid_layout_matches_brute_force(spark):
     df = spark.createDataFrame(pages, "page_id bigint, url string, html string")
     got = {}
     for r in html_tables.html_table_rows(df).orderBy("page_id", "row_idx").collect():
-        got.setdefault(r["page_id"], []).append(r["values"])
-    assert got == want
+        got.setdefault(r["page_id"], []).append(r)
+    assert {page_id: _values(rows) for page_id, rows in got.items()} == want
+
+
+def test_huge_spans_are_kept_as_written(spark):
+    page = '<table><tr><td colspan=2000000000 rowspan=99999>a</td><td>b</td></tr><tr><td>c</td></tr></table>'
+    df = spark.createDataFrame([(1, "/p", page)], "page_id bigint, url string, html string")
+    rows = html_tables.html_table_rows(df).orderBy("row_idx").collect()
+    assert [[(c["column"], c["colspan"], c["rowspan"]) for c in r["cells"]] for r in rows] == [
+        [(0, 2000000000, 99999), (2000000000, 1, 1)],
+        [(2000000000, 1, 1)],
+    ]
+
+
+def test_entities_are_decoded(spark):
+    text = "O&apos;Neil &ccaron; &eacute; &#269; &#x10D; &amp;apos; &AMP;lt; &nosuch; &NotEqualTilde; R&D"
+    got = spark.createDataFrame([(text,)], "t string").select(html.decode_entities(F.col("t"))).first()[0]
+    assert got == "O'Neil č é č č &apos; &lt; &nosuch; ≂̸ R&D"
