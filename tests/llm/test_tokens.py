@@ -27,7 +27,9 @@ def test_byte_level_ids_match_the_library(tokenizers_dir):
         assert encoding.encode(state, text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text[:40])
 
 
-def test_words_encode_and_decode(odd_docs, tokenizers_dir):
+@pytest.mark.parametrize("bucket_bytes", [bpe.BUCKET_BYTES, 200])
+def test_words_encode_and_decode(odd_docs, tokenizers_dir, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(bpe, "BUCKET_BYTES", bucket_bytes)
     path = _file(tokenizers_dir, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     docs = odd_docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).coalesce(1)
