@@ -8,6 +8,8 @@ functions are used.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,18 +81,20 @@ def conversations(messages: DataFrame, message_id: str, sent: str, text: str) ->
     conversation, as do those with a null id, time or text.
     """
     parents = stored(replies(messages, message_id, sent, text), "replies")
-    # Each pass doubles the distance looked ahead, until all point at a first message.
-    ahead = parents.select("id", F.col("parent").alias("ancestor"), F.lit(1).cast("bigint").alias("depth"))
+    # Each pass doubles the distance looked ahead, for the messages that do not yet point at a first one.
+    moving, settled = parents.select("id", F.col("parent").alias("ancestor"), F.lit(1).cast("bigint").alias("depth")), []
     while True:
-        step = ahead.select(F.col("id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more"))
-        joined = ahead.join(step, "ancestor", "left")
-        ahead = stored(
-            joined.select("id", F.coalesce("next", "ancestor").alias("ancestor"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")),
-            "ancestors",
+        known = functools.reduce(DataFrame.union, settled, moving)
+        step = known.select(F.col("id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more"))
+        ahead = moving.join(step, "ancestor", "left").select(
+            "id", F.coalesce("next", "ancestor").alias("ancestor"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNull().alias("first")
         )
-        if ahead.where("moved").isEmpty():
+        ahead = stored(ahead, "ancestors")
+        settled.append(ahead.where("first").drop("first"))
+        moving = ahead.where("NOT first").drop("first")
+        if moving.isEmpty():
             break
-        ahead = ahead.drop("moved")
+    ahead = functools.reduce(DataFrame.union, settled)
     found = parents.join(ahead, "id").select("id", "parent", "ancestor", "depth")
     rows = messages.select(F.col(message_id).alias("message_id"), F.col(sent).alias("sent"), own_text(F.col(text)).alias("text"))
     return rows.join(found, rows["message_id"] == found["id"], "left").select(

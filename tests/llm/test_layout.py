@@ -50,6 +50,14 @@ def test_threads(spark):
     assert quotations.conversations(docs.limit(0), "id", "id", "body").count() == 0
 
 
+def test_long_and_short_threads(spark):
+    # Made-up messages: one thread of 21, and replies to its sixth message.
+    rows = [(i, f"> text {i - 1}\ntext {i}" if i else "text 0") for i in range(21)] + [(i, "> text 5\nme too") for i in range(30, 33)]
+    docs = spark.createDataFrame(rows, "id bigint, body string")
+    found = {r.message_id: (r.conversation_id, r.depth) for r in quotations.conversations(docs, "id", "id", "body").collect()}
+    assert found == {i: (0, i if i < 21 else 6) for i, _ in rows}
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     import corpus_pipeline
 
