@@ -13,24 +13,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from podium.llm.common import free_name, stored
+from podium.llm.common import stored
 
 SIMILARITY = (4, 5)
 """Least Jaccard similarity, as a fraction."""
 MIN_WORDS = 5
 """Lines with fewer different words are never removed."""
 TABLE_BITS = 24
-"""Word frequencies are kept for this many bits of a word's hash: at most 16 MB, whatever the corpus."""
+"""Word frequencies are kept for this many bits of a word's hash: a table of 16 MB, whatever the corpus."""
 WORD_BITS = 38
+"""Bits of a word's hash by which it is known."""
+RANK_BITS = 6
+"""Bits for the magnitude of a word's frequency."""
+LONG_LINE = 64
+"""Different words beyond which a line has a second bit map, as one of 64 bits no longer tells lines apart."""
 PIECE_BYTES = 4_000_000
 """Text hashed at a time; a longer text is read whole."""
 
 _BASE = 0x9E3779B97F4A7C15
-_MAGNITUDE = np.array([i.bit_length() for i in range(256)], np.uint64)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -81,18 +84,18 @@ def _hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
-    """How often words with each hash occur, up to 255."""
+    """The magnitude of how often words with each hash occur: 1 for once, 2 for two or three times, and so on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2**TABLE_BITS, np.uint8)
+        counts = np.zeros(2**TABLE_BITS, np.uint32)
         for batch in batches:
             for _, data in _pieces(batch.column(0)):
                 slots, n = np.unique(_hash_words(data)[0] >> np.uint64(64 - TABLE_BITS), return_counts=True)
-                counts[slots] = np.minimum(counts[slots] + n, 255)
+                counts[slots] += n.astype(np.uint32)
         slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots].astype(np.int16))], ["slot", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots].astype(np.int64))], ["slot", "n"])
 
-    sums = docs.select(text).mapInArrow(run, "slot int, n smallint").groupBy("slot").agg(F.least(F.sum("n"), F.lit(255)).cast("smallint").alias("n"))
+    sums = docs.select(text).mapInArrow(run, "slot int, n bigint").groupBy("slot").agg(F.length(F.bin(F.sum("n"))).cast("tinyint").alias("n"))
     found, table = sums.toArrow(), np.zeros(2**TABLE_BITS, np.uint8)
     table[found.column("slot").to_numpy()] = found.column("n").to_numpy()
     return table
@@ -110,11 +113,11 @@ class _Lines:
         chars = np.frombuffer(data, np.uint8)
         breaks = np.flatnonzero((chars == 10) | (chars == 12))
         line = np.searchsorted(breaks, starts).astype(np.uint64)
-        rank = _MAGNITUDE[frequency[hashes >> np.uint64(64 - TABLE_BITS)]]
+        rank = frequency[hashes >> np.uint64(64 - TABLE_BITS)].astype(np.uint64)
         word = (rank << np.uint64(WORD_BITS)) | (hashes >> np.uint64(64 - WORD_BITS))
-        if len(breaks) < 2 ** (60 - WORD_BITS):
-            line_word = np.unique((line << np.uint64(WORD_BITS + 4)) | word)
-            line, word = line_word >> np.uint64(WORD_BITS + 4), line_word & np.uint64(2 ** (WORD_BITS + 4) - 1)
+        if len(breaks) < 2 ** (64 - WORD_BITS - RANK_BITS):
+            line_word = np.unique((line << np.uint64(WORD_BITS + RANK_BITS)) | word)
+            line, word = line_word >> np.uint64(WORD_BITS + RANK_BITS), line_word & np.uint64(2 ** (WORD_BITS + RANK_BITS) - 1)
         else:
             order = np.lexsort((word, line))
             line, word = line[order], word[order]
@@ -131,21 +134,32 @@ class _Lines:
         self.signature = _mix(sums).view(np.int64)
 
 
-def _read_lines(docs: DataFrame, doc_id: str, text: str, frequency) -> DataFrame:
-    """(doc_id, text_hash, line, signature) of every line with enough words."""
+def _read_lines(docs: DataFrame, doc_id: str, text: str, frequency, wanted=None) -> DataFrame:
+    """(doc_id, text_hash, line, signature) of every line with enough words.
+
+    With ``wanted``, a bit map of signatures, only the lines that may be in it,
+    and their ``words``.
+    """
     kind = docs.schema[doc_id].dataType.simpleString()
+    names = ["doc_id", "text_hash", "line", "signature"] + ["words"] * bool(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data in _pieces(batch.column(2)):
                 lines = _Lines(data, frequency.value)
                 keep = lines.sizes >= MIN_WORDS
+                if wanted:
+                    slot = lines.signature.view(np.uint64) >> np.uint64(64 - TABLE_BITS)
+                    keep &= (wanted.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 at = pa.array(rows[lines.text[keep]])
                 columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(lines.number[keep].astype(np.int32)), pa.array(lines.signature[keep])]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "line", "signature"])
+                if wanted:
+                    words = [lines.words[lines.starts[i] : lines.starts[i] + lines.sizes[i]].view(np.int64) for i in np.flatnonzero(keep)]
+                    columns.append(pa.array(words, pa.list_(pa.int64())))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text)
-    return keyed.mapInArrow(run, f"doc_id {kind}, text_hash bigint, line int, signature bigint")
+    return keyed.mapInArrow(run, f"doc_id {kind}, text_hash bigint, line int, signature bigint" + ", words array<bigint>" * bool(wanted))
 
 
 def _index(docs: DataFrame, text: str, frequency) -> DataFrame:
@@ -168,9 +182,10 @@ def _index(docs: DataFrame, text: str, frequency) -> DataFrame:
                 line = np.repeat(np.arange(len(lines.starts)), lines.sizes)
                 place = np.arange(len(line)) - lines.starts[line]
                 prefix = lines.sizes + (-lines.sizes * under // over) + 1  # size - ceil(similarity * size) + 1
-                # Each word flips one of the 128 bits in its line's two maps.
+                # Each word flips a bit of its line's map; in long lines, half of the words flip one of a second map too.
                 bit, half = np.uint64(1) << (lines.words & np.uint64(63)), (lines.words >> np.uint64(6)) & np.uint64(1)
-                maps = [np.bitwise_xor.reduceat(bit * (half == i), lines.starts).view(np.int64) for i in (0, 1)]
+                half &= lines.sizes[line] > LONG_LINE
+                maps = [np.bitwise_xor.reduceat(x, lines.starts).view(np.int64) for x in (bit, bit * half)]
                 at = np.flatnonzero((place < prefix[line]) & lines.repeats & new[line])
                 of = line[at]
                 words = (lines.words[at] >> np.uint64(WORD_BITS - 31)).astype(np.int32)
@@ -190,8 +205,10 @@ def _candidates(index: DataFrame) -> DataFrame:
     overlap = F.ceil(both * under / F.lit(float(under + over)) - 1e-9)
     reachable = F.least("a.place", "b.place") + F.least(size_a - F.col("a.place"), size_b - F.col("b.place"))
     apart = both - 2 * overlap
-    differing = [F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in ("map1", "map2")]
-    close = differing[0] + differing[1] <= apart
+    differing, second = (F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}")) for m in ("map1", "map2"))
+    # Two long lines are compared by the words in the second map and by those that are not.
+    second = F.when(F.least(size_a, size_b) > LONG_LINE, second).otherwise(F.lit(0).cast("bigint"))
+    close = F.bit_count(differing.bitwiseXOR(second)) + F.bit_count(second) <= apart
     ordered = F.col("a.signature") < F.col("b.signature")
     sized = (size_a * over >= size_b * under) & (size_b * over >= size_a * under)
     return (
@@ -201,23 +218,13 @@ def _candidates(index: DataFrame) -> DataFrame:
     )
 
 
-def _word_sets(docs: DataFrame, text: str, frequency, wanted) -> DataFrame:
-    """(signature, words) of lines whose signature may be among the wanted ones, once each."""
+def _place() -> Column:
+    """What orders lines."""
+    return F.struct("doc_id", "text_hash", "line")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data in _pieces(batch.column(0)):
-                lines = _Lines(data, frequency.value)
-                slot = lines.signature.view(np.uint64) >> np.uint64(64 - TABLE_BITS)
-                hit = np.flatnonzero((wanted.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1)
-                words = [lines.words[lines.starts[i] : lines.starts[i] + lines.sizes[i]].view(np.int64) for i in hit]
-                yield pa.RecordBatch.from_arrays([pa.array(lines.signature[hit]), pa.array(words, pa.list_(pa.int64()))], ["signature", "words"])
-
-    return docs.select(text).mapInArrow(run, "signature bigint, words array<bigint>").distinct()
 
-
-def similar_lines(docs: DataFrame, text: str, frequency) -> DataFrame:
-    """(a, b): signatures of all different word sets with at least the least similarity, a stored table."""
+def _later_lines(docs: DataFrame, doc_id: str, text: str, frequency) -> DataFrame:
+    """Signatures of the lines that first occur after a different line similar to them."""
     pairs = stored(_candidates(_index(docs, text, frequency)), "line-candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("signature"))
     slot = F.shiftrightunsigned("signature", 64 - TABLE_BITS)
@@ -225,12 +232,40 @@ def similar_lines(docs: DataFrame, text: str, frequency) -> DataFrame:
     hits = ends.select((slot / 8).cast("int").alias("byte"), F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (slot % 8).cast("int") + 1).alias("bit"))
     found, bits = hits.groupBy("byte").agg(F.bit_or("bit").cast("int").alias("bits")).toArrow(), np.zeros(2 ** (TABLE_BITS - 3), np.uint8)
     bits[found.column("byte").to_numpy()] = found.column("bits").to_numpy()
-    sets = _word_sets(docs, text, frequency, docs.sparkSession.sparkContext.broadcast(bits))
-    first, second = (sets.select(F.col("signature").alias(c), F.col("words").alias(f"words_{c}")) for c in "ab")
+    read = _read_lines(docs, doc_id, text, frequency, docs.sparkSession.sparkContext.broadcast(bits))
+    lines = read.groupBy("signature").agg(F.min(_place()).alias("first"), F.any_value("words").alias("words"))
+    first, second = (lines.select(F.col("signature").alias(c), F.col("first").alias(f"first_{c}"), F.col("words").alias(f"words_{c}")) for c in "ab")
     common = F.size(F.array_intersect("words_a", "words_b"))
     union = F.size("words_a") + F.size("words_b") - common
-    joined = pairs.join(first, "a").join(second, "b")
-    return stored(joined.where(common * SIMILARITY[1] >= union * SIMILARITY[0]).select("a", "b"), "similar-lines")
+    similar = pairs.join(first, "a").join(second, "b").where(common * SIMILARITY[1] >= union * SIMILARITY[0])
+    return similar.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("signature")).distinct()
+
+
+def _may_match(rows: DataFrame, key: str, others: DataFrame, into: str) -> DataFrame:
+    """Append boolean ``into``, which is false only where no row of ``others`` has the same 64-bit ``key``.
+
+    Compares with a bit map of fixed size, so that rows without a match need not be
+    shuffled to find that out.
+    """
+    part, bit = (F.expr(x) for x in (f"shiftrightunsigned({key}, {70 - TABLE_BITS})", f"shiftleft(1L, cast(shiftrightunsigned({key}, {64 - TABLE_BITS}) & 63 as int))"))
+    bits = others.select(part.alias("_part"), bit.alias("_bit")).groupBy("_part").agg(F.bit_or("_bit").alias("_bits"))
+    keyed = rows.withColumns({"_at": part, "_bit": bit})
+    met = keyed.join(F.broadcast(bits), F.col("_at") == F.col("_part"), "left")
+    return met.withColumn(into, F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")) != 0, F.lit(False))).drop("_part", "_bits", "_at", "_bit")
+
+
+def _removed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(of_id, of_text, removed, key) of every document that loses lines, a stored table."""
+    frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, text))
+    lines = stored(_read_lines(docs, doc_id, text, frequency), "lines")
+    repeated = lines.groupBy("signature").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("signature", "first")
+    later = _later_lines(docs, doc_id, text, frequency).select("signature", F.lit(None).cast(repeated.schema["first"].dataType).alias("first"))
+    # A signature without a first line to keep loses all of its lines.
+    marked = stored(repeated.union(later).groupBy("signature").agg(F.min("first").alias("first"), F.bool_or(F.col("first").isNull()).alias("later")), "repeated-lines")
+    judged = _may_match(lines, "signature", marked, "hit").where("hit").join(marked, "signature")
+    gone = judged.where(F.col("later") | (_place() != F.col("first")))
+    per_text = gone.groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text")).agg(F.array_sort(F.collect_set("line")).alias("removed"))
+    return stored(per_text.withColumn("key", F.xxhash64("of_id", "of_text")), "removed-lines")
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str, text: str, into: str = "removed_lines") -> DataFrame:
@@ -244,32 +279,25 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str, text: str, into: str = "
     column already named ``into`` is replaced.
     """
     docs = docs.drop(into)
-    frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, text))
-    lines = stored(_read_lines(docs, doc_id, text, frequency), "lines")
-    place = F.struct("doc_id", "text_hash", "line")
-    firsts = stored(lines.groupBy("signature").agg(F.min(place).alias("first")), "first-lines")
-    pairs = similar_lines(docs, text, frequency)
-    either = pairs.select(F.col("a").alias("signature"), F.col("b").alias("other")).union(pairs.select("b", "a"))
-    before = firsts.select(F.col("signature").alias("other"), F.col("first").alias("before"))
-    later = either.join(firsts, "signature").join(before, "other").where("before < first").select("signature").distinct()
-    judged = lines.join(firsts, "signature").join(later.withColumn("later", F.lit(True)), "signature", "left")
-    gone = judged.where(F.col("later") | (place != F.col("first")))
-    hash_name, id_name = free_name(docs.columns, "text_hash"), free_name(docs.columns, "id")
-    per_text = gone.groupBy(F.col("doc_id").alias(id_name), F.col("text_hash").alias(hash_name)).agg(F.array_sort(F.collect_set("line")).alias(into))
-    keyed = docs.withColumn(f"{hash_name}_", F.xxhash64(text))
-    match = keyed[doc_id].eqNullSafe(per_text[id_name]) & (keyed[f"{hash_name}_"] == per_text[hash_name])
-    joined = keyed.join(per_text, match, "left").select(*[keyed[c] for c in docs.columns], F.coalesce(into, F.array().cast("array<int>")).alias(into))
-    at = [c.lower() for c in docs.columns].index(text.lower())
+    removed = _removed(docs, doc_id, text)
+    lower, names = [c.lower() for c in docs.columns], [f"c{i}" for i in range(len(docs.columns))]
+    at = lower.index(text.lower())
+    own_id, own_text = F.col(names[lower.index(doc_id.lower())]), F.xxhash64(names[at])
+    keyed = _may_match(docs.toDF(*names).withColumn("key", F.xxhash64(own_id, own_text)), "key", removed, "hit").drop("key")
+    nothing = F.array().cast("array<int>")
+    match = own_id.eqNullSafe(F.col("of_id")) & (own_text == F.col("of_text"))
+    joined = keyed.where("hit").join(removed, match, "left").select(*names, F.coalesce("removed", nothing).alias("removed"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(at).to_pylist()
-            for i, removed in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
-                if removed:
-                    out = set(removed)
+            for i, numbers in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+                if numbers:
+                    out = set(numbers)
                     texts[i] = "\n".join(line for n, line in enumerate(texts[i].split("\n")) if n not in out)
             columns = list(batch.columns)
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
-    return joined.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(into, T.ArrayType(T.IntegerType()))]))
+    shortened = joined.mapInArrow(run, joined.schema)
+    return shortened.union(keyed.where("NOT hit").select(*names, nothing)).toDF(*docs.columns, into)

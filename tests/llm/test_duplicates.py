@@ -87,16 +87,17 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-def test_repeated_lines(spark):
+@pytest.mark.parametrize(("vocabulary", "shortest", "longest"), [(40, 3, 20), (400, 50, 160)])
+def test_repeated_lines(spark, vocabulary, shortest, longest):
     rng = random.Random(3)
-    words = [f"w{i}" for i in range(40)]
-    base = [rng.sample(words, rng.randint(3, 20)) for _ in range(25)]
+    words = [f"w{i}" for i in range(vocabulary)]
+    base = [rng.sample(words, rng.randint(shortest, longest)) for _ in range(25)]
     docs = []
     for doc_id in range(40):
         lines = []
         for _ in range(rng.randint(0, 6)):
             line = list(rng.choice(base))
-            for _ in range(rng.randint(0, 3)):
+            for _ in range(rng.randint(0, 3 + len(line) // 10)):
                 line[rng.randrange(len(line))] = rng.choice(words)
             lines.append(rng.choice([" ", "\t"]).join(line).replace("w1", "W1"))
         docs.append((doc_id, "\n".join(lines)))
