@@ -25,9 +25,9 @@ MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\r\x0b\x0c"
-BAND_SPREADS = 8.0
+BAND_SPREADS = 1.5
 """Interquartile ranges of log-perplexity from the median to either edge of a language's band."""
-SHORT_TEXT_NATS = 60.0
+SHORT_TEXT_NATS = 40.0
 """Further log-probability allowed to a whole text, so that short ones may vary more."""
 
 RESULT = T.StructType(

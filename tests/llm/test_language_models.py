@@ -66,12 +66,17 @@ def test_quality_counts(spark, odd_docs, extra):
         assert not (r.kept and r.found.base_failed)
 
 
-def test_gibberish_is_rejected(spark, sf001):
-    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
+def test_junk_is_rejected_and_good_text_kept(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text", "lang")
     # Made-up text: characters that no document of the language strings together.
     odd = spark.createDataFrame([(-1, " ".join(f"qxzj{i}vkwq" for i in range(60)), "en")], docs.schema)
     docs = docs.union(odd)
     measured = stored(quality_rules.measure(docs, quality_rules.fit(docs, "text", "lang"), "text", "lang"), "t")
     judged = quality_rules.judge(measured, "lang")
     assert not judged.where("doc_id = -1").first().kept
-    assert judged.where("NOT measured.base_failed AND NOT kept").count() < 0.01 * docs.count()
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "quality")
+    passed = judged.where("NOT measured.base_failed").join(labels, "doc_id")
+    share = {r.quality: r.share for r in passed.groupBy("quality").agg(F.avg(F.expr("int(NOT kept)")).alias("share")).collect()}
+    assert share[0] > 0.4
+    assert share[1] < 0.01
