@@ -20,8 +20,8 @@ from podium.llm.common import stored
 
 SIMILARITY = (4, 5)
 """Least Jaccard similarity, as a fraction."""
-MIN_WORDS = 5
-"""Lines with fewer different words are never removed."""
+LEAST_NEAR_WORDS = -(-SIMILARITY[0] // (SIMILARITY[1] - SIMILARITY[0]))
+"""Different words from which a line can be similar to one with other words; a shorter one is similar only to its equals."""
 TABLE_BITS = 24
 """Word frequencies are kept for this many bits of a word's hash: a table of 16 MB, whatever the corpus."""
 WORD_BITS = 38
@@ -135,7 +135,7 @@ class _Lines:
 
 
 def _read_lines(docs: DataFrame, doc_id: str, text: str, frequency, wanted=None) -> DataFrame:
-    """(doc_id, text_hash, line, signature) of every line with enough words.
+    """(doc_id, text_hash, line, signature) of every line with a word.
 
     With ``wanted``, a bit map of signatures, only the lines that may be in it,
     and their ``words``.
@@ -147,7 +147,7 @@ def _read_lines(docs: DataFrame, doc_id: str, text: str, frequency, wanted=None)
         for batch in batches:
             for rows, data in _pieces(batch.column(2)):
                 lines = _Lines(data, frequency.value)
-                keep = lines.sizes >= MIN_WORDS
+                keep = np.ones(len(lines.sizes), bool)
                 if wanted:
                     slot = lines.signature.view(np.uint64) >> np.uint64(64 - TABLE_BITS)
                     keep &= (wanted.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -175,7 +175,7 @@ def _index(docs: DataFrame, text: str, frequency) -> DataFrame:
                     continue
                 signatures = lines.signature.tolist()
                 new = np.zeros(len(signatures), bool)
-                for i in np.flatnonzero(lines.sizes >= MIN_WORDS).tolist():
+                for i in np.flatnonzero(lines.sizes >= LEAST_NEAR_WORDS).tolist():
                     if signatures[i] not in known:
                         known.add(signatures[i])
                         new[i] = True
@@ -273,10 +273,10 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str, text: str, into: str = "
 
     A line goes when a line before it, by document id and line number, has a word
     set of at least the least similarity; it goes even if that line itself goes.
-    Words are parted by ASCII white space, letters A-Z lower-cased.  Lines with
-    fewer than ``MIN_WORDS`` different words stay.  Null texts stay null, null
-    ids come first, and rows that share id and text count as one document.  A
-    column already named ``into`` is replaced.
+    Words are parted by ASCII white space, letters A-Z lower-cased.  Lines
+    without a word stay.  Null texts stay null, null ids come first, and rows that
+    share id and text count as one document.  A column already named ``into`` is
+    replaced.
     """
     docs = docs.drop(into)
     removed = _removed(docs, doc_id, text)

@@ -87,7 +87,7 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-@pytest.mark.parametrize(("vocabulary", "shortest", "longest"), [(40, 3, 20), (400, 50, 160)])
+@pytest.mark.parametrize(("vocabulary", "shortest", "longest"), [(40, 3, 20), (400, 50, 160), (6, 1, 6)])
 def test_repeated_lines(spark, vocabulary, shortest, longest):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(vocabulary)]
@@ -106,15 +106,21 @@ def test_repeated_lines(spark, vocabulary, shortest, longest):
         kept = []
         for line in text.split("\n"):
             own = set(line.lower().split())
-            gone = len(own) >= 5 and any(5 * len(own & other) >= 4 * len(own | other) for other in seen)
+            gone = any(5 * len(own & other) >= 4 * len(own | other) for other in seen)
             kept += [] if gone else [line]
-            seen += [own] if len(own) >= 5 else []
+            seen += [own] if own else []
         expected[doc_id] = "\n".join(kept)
     table = spark.createDataFrame([*docs, (None, None)], "doc_id bigint, text string")
     found = line_dedup.remove_repeated_lines(table, "doc_id", "text").collect()
     assert {r.doc_id: r.text for r in found} == expected
 
 
+def test_short_lines_repeat_too(spark):
+    docs = [(1, "All rights reserved.\n\none two three four\nyes"), (2, "all rights  reserved.\n\none two three four five\nno\nYES")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id bigint, text string"), "doc_id", "text").collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == {1: (docs[0][1], []), 2: ("\nno", [0, 2, 4])}
+
+
 def test_repeated_lines_of_odd_rows(odd_docs, no_docs):
     found = line_dedup.remove_repeated_lines(odd_docs, "doc_id", "text")
     assert found.columns == [*odd_docs.columns, "removed_lines"]
