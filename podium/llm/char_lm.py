@@ -2,10 +2,10 @@
 
 Counting, smoothing statistics and scoring all run as Spark jobs over whole
 texts.  :func:`fit` counts every character window of every text per group (a
-language), derives the continuation counts of the lower orders, and folds each
-n-gram to a ``HASH_BITS``-bit key.  The model is therefore a few sorted arrays
-whose size is bounded by ``2 ** HASH_BITS`` entries however large the corpus is,
-and may be broadcast.  n-grams whose keys collide share their counts.
+language), derives the continuation counts of the lower orders, and gives each
+n-gram of each group a 62-bit key of its own.  The model is a few sorted arrays
+with an entry for every different n-gram.  They are broadcast, so they must fit
+in the memory of the driver and of every worker.
 
 Probabilities are interpolated: an n-gram's discounted relative frequency plus
 its context's left-over weight times the probability of the shorter n-gram.
@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import functools
 import unicodedata
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,12 +28,11 @@ from pyspark.sql import functions as F
 from podium.llm.common import stored
 
 ORDER = 5
-HASH_BITS = 24
 PIECE_CHARS = 2_000_000
 """Characters held in arrays at a time; longer texts are read in pieces that overlap by a context."""
 
 _PRIME = 2**31 - 1
-_STEP = 1_103_515_245
+_STEPS = 1_103_515_245, 1_299_709_873
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _CONTEXT = ORDER - 1
 _GRAM = [f"c{i}" for i in range(ORDER)]
@@ -110,14 +108,15 @@ def _count(batches: Iterator[pa.RecordBatch], reads: np.ndarray) -> Iterator[pa.
 
 
 def _key(group, kind: int, chars):
-    """The folded key of an n-gram; works alike on Spark columns and on arrays.
+    """The key of an n-gram, two 31-bit hashes in one number; works alike on Spark columns and on arrays.
 
-    ``kind`` is the n-gram's length, or that plus ``ORDER`` for its context.
+    ``group`` is the group's number, and ``kind`` the n-gram's length, or that plus
+    ``ORDER`` for its context.
     """
-    key = (group * 31 + kind) % _PRIME
+    high = low = group * 31 + kind
     for c in chars:
-        key = (key * _STEP + c + 1) % _PRIME
-    return key % 2**HASH_BITS
+        high, low = ((key * step + c + 1) % _PRIME for key, step in zip((high, low), _STEPS))
+    return high * 2**31 + low
 
 
 @dataclass
@@ -197,8 +196,9 @@ def fit(texts: DataFrame, group: str, text: str, *, letters_only: bool, modified
     shared = texts.sparkSession.sparkContext.broadcast(reads)
     windows = known.mapInArrow(lambda batches: _count(batches, shared.value), schema)
     counted = stored(windows.groupBy("g", *_GRAM).agg(F.sum("n").alias("n")), "character-windows")
-    names = [r["g"] for r in counted.select("g").distinct().collect()]
-    code = F.crc32(F.col("g").cast("binary"))
+    codes = {g: i for i, g in enumerate(sorted(r["g"] for r in counted.select("g").distinct().collect()))}
+    numbers = F.create_map(*[F.lit(x) for pair in codes.items() for x in pair]) if codes else F.create_map(F.lit(""), F.lit(0))
+    code = numbers[F.col("g")].cast("bigint")
     parts, contexts, grams = [], [], counted
     for size in range(ORDER, 0, -1):
         chars = _GRAM[ORDER - size :]
@@ -206,17 +206,17 @@ def fit(texts: DataFrame, group: str, text: str, *, letters_only: bool, modified
             grams = counted.select("g", *_GRAM[ORDER - size - 1 :]).distinct().groupBy("g", *chars).agg(F.count(F.lit(1)).alias("n"))
         hashed = grams.select(
             code.alias("code"), F.lit(size).cast("tinyint").alias("size"), "n",
-            _key(code, size, [F.col(c).cast("bigint") for c in chars]).cast("int").alias("key"),
-            _key(code, ORDER + size, [F.col(c).cast("bigint") for c in chars[:-1]]).cast("int").alias("context"),
+            _key(code, size, [F.col(c).cast("bigint") for c in chars]).alias("key"),
+            _key(code, ORDER + size, [F.col(c).cast("bigint") for c in chars[:-1]]).alias("context"),
         )
         parts.append(hashed.groupBy("code", "size", "key").agg(F.sum("n").alias("n")))
         few = [F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2)]
         contexts.append(hashed.groupBy("code", "size", F.col("context").alias("key")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds"), *few))
     tables = (functools.reduce(DataFrame.unionByName, p).toArrow() for p in (parts, contexts))
-    return _assemble(names, *tables, reads, modified)
+    return _assemble(codes, *tables, reads, modified)
 
 
-def _assemble(names: list[str], grams: pa.Table, contexts: pa.Table, reads: np.ndarray, modified: bool) -> Model:
+def _assemble(codes: dict[str, int], grams: pa.Table, contexts: pa.Table, reads: np.ndarray, modified: bool) -> Model:
     """Take the discounts of every group and order off its counts, and sort all n-grams by key."""
     count = grams["n"].to_numpy().astype(np.float32)
     model, of = [(t["code"].to_numpy() * 16 + t["size"].to_numpy()) for t in (grams, contexts)]
@@ -234,7 +234,6 @@ def _assemble(names: list[str], grams: pa.Table, contexts: pa.Table, reads: np.n
     letters = int((grams["size"].to_numpy() == 1).sum())
     gram_keys, first = np.unique(grams["key"].to_numpy(), return_index=True)
     context_keys, first_of = np.unique(contexts["key"].to_numpy(), return_index=True)
-    codes = {g: zlib.crc32(g.encode()) for g in sorted(names)}
     return Model(reads, codes, letters + 1, gram_keys, count[first], context_keys, total[first_of], (left / np.maximum(total, 1))[first_of])
 
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -30,6 +31,18 @@ def test_probabilities_add_up(spark):
         assert 0.5 < total <= 1.0 + 1e-5
 
 
+def test_every_n_gram_has_its_own_count(spark):
+    rng = random.Random(5)
+    # Made-up text: random characters, so that nearly every n-gram is a different one.
+    docs = [(g, "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(10_000))) for g in ("x", "y")]
+    model = char_lm.fit(spark.createDataFrame(docs, "g string, t string"), "g", "t", letters_only=True, modified=False)
+    padded = [(g, "\0" * 4 + t) for g, t in docs]
+    grams = {(g, t[i - size : i]) for g, t in padded for size in range(1, 6) for i in range(5, len(t) + 1)}
+    contexts = {(g, t[i - size : i - 1]) for g, t in padded for size in range(1, 6) for i in range(5, len(t) + 1)}
+    assert len(model.gram_keys) == len(grams)
+    assert len(model.context_keys) == len(contexts)
+
+
 def test_language_of_odd_rows(odd_docs, no_docs):
     model = language_id.fit(odd_docs, "text", "lang")
     found = stored(language_id.identify(odd_docs, model, "text", "measured"), "t")
