@@ -33,9 +33,20 @@ def digest(path: str) -> str:
     return hashlib.sha256(Path(path).read_bytes()).hexdigest()
 
 
+def read(path: str) -> dict:
+    """The tokenizer file's contents, for the functions below."""
+    return {"name": os.path.basename(path), "file": Path(path).read_bytes()}
+
+
 def share(spark: SparkSession, path: str) -> Broadcast[dict]:
     """The tokenizer file's contents, for the functions below to use in tasks."""
-    return spark.sparkContext.broadcast({"name": os.path.basename(path), "file": Path(path).read_bytes()})
+    return spark.sparkContext.broadcast(read(path))
+
+
+def largest_id(path: str) -> int:
+    """The largest id that a file of the tokenizers library can give."""
+    spec = json.loads(Path(path).read_text())
+    return max([*spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"])])
 
 
 def _tokenizer(state: dict) -> Tokenizer:

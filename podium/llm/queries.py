@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import bpe, exact_dedup, language_id, line_dedup, packing, quality_rules, sharding, simhash, token_counts
+from podium.llm import bpe, clustering, collocations, exact_dedup, language_id, line_dedup, packing, quality_rules, sharding, simhash, token_counts, token_files
 from podium.llm.common import documents, stored
 from podium.llm.numbering import number_within
 from podium.sources.workspace import shared_dir
@@ -105,3 +106,35 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in sequences of equal length."""
     packed = packing.pack_documents(documents(spark, root), "doc_id", "text", tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS)
     return packed.select(F.col("row_id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def characteristic_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Every language's phrases whose words belong together most."""
+    found = collocations.collocations(documents(spark, root), "lang", "text", least=100, longest=5, top=2000)
+    return found.select(
+        F.col("group").alias("lang"), "rank", "phrase", F.col("count").alias("a"), F.col("left_count").alias("l"),
+        F.col("right_count").alias("r"), F.col("words").alias("n"), "score",
+    )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every sound vector, with how tight the cluster and the whole clustering are."""
+    rows = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    points = clustering.whole_vectors(rows, "vec_id", "embedding", dimensions=64, scale=1024)
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found, centroids = clustering.cluster(points, order, clusters=8, rounds=10)
+    found = stored(found, "vector-clusters")
+    inertia = {r["cluster"]: r["inertia"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    facts = [(i, total, sum(inertia.values()), digests[i]) for i, total in inertia.items()]
+    about = spark.createDataFrame(facts, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place and checksum among all token ids, as read back from the files they were written to."""
+    folder = f"{shared_dir(spark)}/podium-llm/token-files-{uuid.uuid4().hex}"
+    token_files.write(documents(spark, root), "doc_id", "text", tokenizer("byte_bpe_50k.json"), folder)
+    found = token_files.read(token_files.index(spark, folder), folder)
+    n_tokens = (F.octet_length("ids") / 4).cast("bigint")
+    return found.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
