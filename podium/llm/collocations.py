@@ -155,11 +155,9 @@ def collocations(docs: DataFrame, group: str, text: str, least: int = 100, longe
         F.expr("substring_index(phrase, ' ', cut - words)").alias("right"),
     )
     # Both sides of each join are streams sorted by the same words, merged in step.
-    left, right, total = (
-        counts.select("group", F.col("phrase").alias(part), F.col("n").alias(f"{part}_count")).hint("merge") for part in ("left", "right", "total")
-    )
+    left, right = (counts.select("group", F.col("phrase").alias(part), F.col("n").alias(f"{part}_count")).hint("merge") for part in ("left", "right"))
     parts = cuts.join(left, ["group", "left"]).join(right, ["group", "right"])
-    every = total.where("total = ''").select("group", F.col("total_count").alias("all_words"))
+    every = counts.where("phrase = ''").select("group", F.col("n").alias("all_words"))
     exact = {c: F.col(c).cast("decimal(19,0)") for c in ("count", "left_count", "right_count", "all_words")}
     score = F.expr("div(1000 * observed, expected)")
     scored = (
