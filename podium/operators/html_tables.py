@@ -1,8 +1,8 @@
 """Tables of crawled HTML pages, their rows and their cells.
 
 ``page_tables`` turns each page into an array of its tables in document
-order.  Each table carries the texts of the ``<h2>`` headings between the
-previous table and itself (the headings whose first following table it is)
+order.  Each table carries its position among the tables of its parent element,
+the texts of the ``<h2>`` headings whose first following sibling table it is,
 and its raw content.  A table's rows are parsed only when a job asks for
 them (:func:`table_rows`): each row becomes an array of cell fragments (tag
 name, start-tag attributes, content), and a cell's text, text nodes, links,
@@ -13,9 +13,11 @@ whole-stage code generation.  Everything is Spark's own regular expressions
 and higher-order functions, page by page, so the work spreads over as many
 tasks as there are page partitions and never leaves the JVM.
 
-The model is the one the site's pages follow: headings and tables are
-siblings in the page body, tables are not nested, and cells are ``td`` or
-``th`` children of ``tr`` rows.
+To know an element's parent, a page is read as a series of parts while the path
+of open elements is kept.  A table without tables inside is one part, as is a
+heading, a row or any element that holds only text, so a page of plain tables has
+few.  A table inside another is a table of its own; in the outer one its tags get
+another name, so that its text and links stay in their cell but its rows don't count.
 """
 
 from __future__ import annotations
@@ -30,39 +32,105 @@ from podium.functions.html import (
     first_tag,
     node_text,
     text_nodes,
+    with_plain_references,
     without_non_text,
 )
 
-# A table with the text before it (since the previous table): group 1 the
-# text before, group 2 the start tag's attributes, group 3 the content.  \G
-# anchors each match where the previous one ended, so the text after the
-# last table is scanned once, not once per position.
-_TABLE = r"(?is)\G(.*?)<table\b([^>]*)>(.*?)(?:</table\s*>|$)"
+def _whole(tag: str, without: str) -> str:
+    """Pattern of an element with no tag inside that ``without`` names."""
+    return rf"<{tag}\b[^>]*>[^<]*+(?:<(?!/?(?:{without})\b)[^<]*+)*+</{tag}\s*>"
+
+
+# The parts of a page: whole elements without structure of their own, single tags, texts.
+_PART = "(?is)" + "|".join(
+    [_whole("table", "table"), _whole("tr", "table|tr"), _whole("h2", "table|h2"), r"<([a-z][a-z0-9]*)\b[^>]*>[^<]*+</\1\s*>", "<[^>]*>", "[^<]+", "<"]
+)
+_TABLE_CONTENT = r"(?is)^<table\b[^>]*>(.*?)(?:</table\s*>)?$"
+_TABLE_TAG = r"(?i)<(/?)(?=(?:table|caption|colgroup|col|thead|tbody|tfoot|tr|td|th)\b)"
+_VOID = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
+# Elements before which an open paragraph ends.
+_BLOCK = r"^(?:table|h[1-6]|div|p|ul|ol|dl|pre|form|section|article|aside|header|footer|main|nav|hr|blockquote|center|fieldset|figure|details)$"
 # A row's content ends at its end tag, the next row, or the end of its section.
 _ROW = element_pattern("tr", r"<tr\b|</t(?:head|body|foot)\s*>")
 # A cell: group 1 its tag name, group 2 its attributes, group 3 its content.
 _CELL = r"(?is)<(t[dh])\b([^>]*)>(.*?)(?:</t[dh]\s*>|(?=<t[dh]\b)|$)"
 _LINK = element_pattern("a", r"<a\b")
-_HEADING = r"(?is)<h2\b[^>]*>(.*?)</h2\s*>"
+_HEADING = r"(?is)^<h2\b[^>]*>(.*)</h2\s*>$"
+
+
+def _after(path: Column, opening: Column) -> Column:
+    """What follows the last ``opening`` in a path; the whole path without one."""
+    return F.call_function("substring_index", path, opening, F.lit(-1))
+
+
+def _parents(parts: Column) -> Column:
+    """For each part of a page, the path of the elements around it, such as ``/body#3;/div#9;``.
+
+    The number is the place of the element's start tag, so a path names one element.
+    An end tag closes its element and all inside it, but none around the table or cell it is in.
+    """
+
+    def step(acc: Column, part: Column) -> Column:
+        name = F.lower(F.regexp_extract(part, r"^</?([A-Za-z][^\s/>]*)", 1))
+        path = F.when(
+            name.rlike(_BLOCK) & ~part.startswith("</"), F.regexp_replace(acc["path"], r"/p#[0-9]+;$", "")
+        ).otherwise(acc["path"])
+        opening = F.concat(F.lit("/"), name, F.lit("#"))
+        inside = _after(path, opening)
+        bounds = F.when(name == "table", "^$").when(name.isin("td", "th", "tr", "tbody", "thead", "tfoot", "caption"), "/table#").otherwise("/(?:table|td|th)#")
+        closes = path.contains(opening) & ~F.call_function("rlike", inside, bounds)
+        closed = F.when(closes, F.left(path, F.length(path) - F.length(inside) - F.length(opening))).otherwise(path)
+        opens = (name != "") & ~name.isin(*_VOID) & ~F.substr(part, F.lit(2)).contains("<")
+        opened = F.concat(path, opening, F.size(acc["paths"]).cast("string"), F.lit(";"))
+        return F.struct(
+            F.when(part.startswith("</"), closed).when(opens, opened).otherwise(path).alias("path"),
+            F.concat(acc["paths"], F.array(path)).alias("paths"),
+        )
+
+    start = F.struct(F.lit("").alias("path"), F.array().cast("array<string>").alias("paths"))
+    return F.aggregate(parts, start, step)["paths"]
+
+
+def _content(parts: Column, table: Column) -> Column:
+    """The markup inside a table, with the tags of tables in it renamed."""
+    path = F.concat(table["parent"], F.lit("/table#"), table["place"].cast("string"), F.lit(";"))
+
+    def inner(x: Column) -> Column:
+        below = F.substr(x["parent"], F.length(path) + 1)
+        nested = below.contains("/table#") | x["part"].rlike(r"(?i)^<table\b")
+        return F.when(nested, F.regexp_replace(x["part"], _TABLE_TAG, "<$1x-")).otherwise(x["part"])
+
+    whole = F.substr(table["part"], F.lit(2)).contains("<")
+    inside = F.filter(parts, lambda x: x["parent"].startswith(path))
+    return F.when(whole, F.regexp_extract(table["part"], _TABLE_CONTENT, 1)).otherwise(F.array_join(F.transform(inside, inner), ""))
 
 
 def tables_of(html: Column) -> Column:
-    """``array<struct<table_idx, anchors, content>>`` of a page, in document order."""
-    clean = without_non_text(html)
-    parts = F.arrays_zip(
-        extract_all(clean, _TABLE, 1).alias("before"),
-        extract_all(clean, _TABLE, 3).alias("content"),
-    )
-    return F.transform(
-        parts,
-        lambda t, i: F.struct(
-            (i + 1).alias("table_idx"),
-            F.transform(extract_all(t["before"], _HEADING, 1), lambda h: node_text(text_nodes(h))).alias(
-                "anchors"
-            ),
-            t["content"].alias("content"),
-        ),
-    )
+    """``array<struct<table_idx, sibling_idx, anchors, content>>`` of a page, in document order."""
+    # A one-element array names the parts, so that the page is taken apart once.
+    found = F.transform(F.array(extract_all(with_plain_references(without_non_text(html)), _PART, 0)), lambda parts: F.zip_with(
+        parts, _parents(parts), lambda part, parent: F.struct(part.alias("part"), parent.alias("parent"))
+    ))
+    placed = F.transform(found, lambda parts: F.transform(parts, lambda x, i: x.withField("place", i)))
+
+    def described(parts: Column) -> Column:
+        tables = F.filter(parts, lambda x: x["part"].rlike(r"(?i)^<table\b"))
+        headings = F.filter(parts, lambda x: x["part"].rlike(r"(?i)^<h2\b"))
+
+        def table(t: Column, i: Column) -> Column:
+            before = F.filter(tables, lambda x: (x["parent"] == t["parent"]) & (x["place"] < t["place"]))
+            last = F.coalesce(F.get(before, F.size(before) - 1)["place"], F.lit(-1))
+            own = F.filter(headings, lambda h: (h["parent"] == t["parent"]) & (h["place"] > last) & (h["place"] < t["place"]))
+            return F.struct(
+                (i + 1).alias("table_idx"),
+                (F.size(before) + 1).alias("sibling_idx"),
+                F.transform(own, lambda h: node_text(text_nodes(F.regexp_extract(h["part"], _HEADING, 1)))).alias("anchors"),
+                _content(parts, t).alias("content"),
+            )
+
+        return F.transform(tables, table)
+
+    return F.get(F.transform(placed, described), 0)
 
 
 def page_tables(pages: DataFrame) -> DataFrame:
@@ -75,13 +143,13 @@ def page_tables(pages: DataFrame) -> DataFrame:
 
 
 def table_after(tables: Column, heading: str) -> Column:
-    """The first table following an ``<h2>`` whose text is exactly ``heading``; NULL if none."""
+    """The first sibling table following an ``<h2>`` whose text is exactly ``heading``; NULL if none."""
     return F.get(F.filter(tables, lambda t: F.array_contains(t["anchors"], F.lit(heading))), 0)
 
 
 def table_at(tables: Column, position: int) -> Column:
-    """The ``position``-th table (from 1) in document order; NULL if the page has fewer."""
-    return F.get(tables, position - 1)
+    """The first table that is the ``position``-th (from 1) among its siblings; NULL if there is none."""
+    return F.get(F.filter(tables, lambda t: t["sibling_idx"] == position), 0)
 
 
 def _cells_of(row_content: Column) -> Column:
@@ -275,3 +343,94 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
     columns = F.coalesce("_grid", _columns_in_order(F.col("cells")))
     placed = F.zip_with("cells", columns, lambda c, k: c.withField("column", k))
     return detailed.withColumn("cells", placed).drop("_grid")
+
+
+# Where cells reach on a table's grid: first column, end, rows left to cover, and their text.
+_RANGES = "array<struct<first:int,end:int,left:int,text:string>>"
+_SECTION_OR_ROW = r"(?i)<(/?t(?:head|body|foot)|tr)\b"
+# No table has as many rows; the rest of a section counts as this many.
+_TO_THE_END = 2**30
+
+
+def _declared_span(c: Column, name: str, most: int) -> Column:
+    """A cell's span as HTML reads it: leading digits, up to ``most``; 1 without any."""
+    digits = F.regexp_extract(attribute(c["attrs"], name), r"^[ \t\n\f\r]*\+?([0-9]+)", 1)
+    return F.least(F.coalesce(F.right(digits, F.lit(18)).try_cast("bigint"), F.lit(1)), F.lit(most)).cast("int")
+
+
+def _covered(rows: Column) -> Column:
+    """For each row ``struct<section, cells>``, the ranges of grid columns that cells cover there.
+
+    A cell starts at the first column, from where the cell before it ended, that no
+    cell from above covers.  It ends with its section at the latest.
+    """
+    ranges = F.array().cast(_RANGES)
+
+    def lay_out(acc: Column, row: Column) -> Column:
+        above = F.when(acc["section"] == row["section"], acc["above"]).otherwise(ranges)
+
+        def place(state: Column, c: Column) -> Column:
+            ends = F.filter(F.transform(above, lambda r: r["end"]), lambda end: end > state["next"])
+            free = F.filter(
+                F.concat(F.array(state["next"]), ends), lambda k: ~F.exists(above, lambda r: (r["first"] <= k) & (k < r["end"]))
+            )
+            first = F.array_min(free)
+            end = (first + c["colspan"]).cast("int")
+            own = F.struct(first.alias("first"), end.alias("end"), c["rowspan"].alias("left"), c["text"].alias("text"))
+            return F.struct(end.alias("next"), F.concat(state["own"], F.array(own)).alias("own"))
+
+        own = F.aggregate(row["cells"], F.struct(F.lit(0).alias("next"), ranges.alias("own")), place)["own"]
+        here = F.concat(above, own)
+        lower = F.transform(here, lambda r: r.withField("left", r["left"] - 1))
+        return F.struct(
+            row["section"].alias("section"),
+            F.filter(lower, lambda r: r["left"] > 0).alias("above"),
+            F.concat(acc["out"], F.array(here)).alias("out"),
+        )
+
+    start = F.struct(F.lit(-1).alias("section"), ranges.alias("above"), F.array().cast(f"array<{_RANGES}>").alias("out"))
+    return F.aggregate(rows, start, lay_out)["out"]
+
+
+def html_table_records(pages: DataFrame) -> DataFrame:
+    """Every table row of every page as a record: column names beside values.
+
+    Columns: url, table_idx (the table's place on the page), sibling_idx (its place
+    among the tables of its parent element), row_idx (among the table's records),
+    names and values.  Names are the texts of the first row if all its cells are
+    ``th``, else X1, X2, ...; both arrays have an entry for every column of the
+    table's grid, NULL where no cell lies.  A cell's text stands wherever the cell
+    spans.  A table inside another has records of its own; its text also belongs
+    to the cell it lies in.
+    """
+    tables = page_tables(pages).select("url", F.explode("tables").alias("t"))
+    marks = extract_all(F.col("t.content"), _SECTION_OR_ROW, 1)
+
+    def row(r: Column, section: Column) -> Column:
+        def placed(c: Column) -> Column:
+            colspan, rowspan = _declared_span(c, "colspan", 1000), _declared_span(c, "rowspan", 65534)
+            return F.struct(
+                cell_text(c).alias("text"),
+                F.greatest(colspan, F.lit(1)).alias("colspan"),
+                F.when(rowspan == 0, F.lit(_TO_THE_END)).otherwise(rowspan).alias("rowspan"),
+            )
+
+        return F.struct(section.alias("section"), r["is_header"].alias("is_header"), F.transform(r["cells"], placed).alias("cells"))
+
+    # A row's section is told by how many section tags come before it.
+    before = F.transform(marks, lambda m, i: F.when(F.lower(m) == "tr", i))
+    sections = F.transform(F.filter(before, lambda i: i.isNotNull()), lambda i, n: i - n)
+    read = tables.select("url", "t.table_idx", "t.sibling_idx", F.zip_with(table_rows(F.col("t")), sections, row).alias("rows"))
+    grid = read.select("*", _covered(F.col("rows")).alias("grid"))
+    ends = F.transform(F.flatten("grid"), lambda r: r["end"])
+    sized = grid.select("*", F.coalesce(F.array_max(ends), F.lit(0)).alias("width"), F.coalesce(F.get("rows", 0)["is_header"], F.lit(False)).alias("named"))
+
+    def on_grid(ranges: Column) -> Column:
+        columns = F.when(F.col("width") > 0, F.sequence(F.lit(0), F.col("width") - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(columns, lambda k: F.get(F.filter(ranges, lambda r: (r["first"] <= k) & (k < r["end"])), 0)["text"])
+
+    numbered = F.transform(on_grid(F.array().cast(_RANGES)), lambda _, k: F.concat(F.lit("X"), (k + 1).cast("string")))
+    names = F.when(F.col("named"), on_grid(F.get("grid", 0))).otherwise(numbered)
+    body = F.when(F.col("named"), F.slice("grid", 2, F.greatest(F.size("grid") - 1, F.lit(0)))).otherwise(F.col("grid"))
+    records = sized.select("url", "table_idx", "sibling_idx", "width", names.alias("names"), F.posexplode(body).alias("at", "ranges"))
+    return records.select("url", "table_idx", "sibling_idx", (F.col("at") + 1).alias("row_idx"), "names", on_grid(F.col("ranges")).alias("values"))

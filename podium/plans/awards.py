@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium import DEFAULT_FOCUS_COUNTRY
 from podium.functions.columns import MEDALS, medal_count, safe_ratio, weighted_score
 
 _MEDAL_COLUMNS = {"Gold": "gold", "Silver": "silver", "Bronze": "bronze"}
@@ -87,6 +88,31 @@ def host_country_results(editions: DataFrame, awards: DataFrame) -> DataFrame:
     )
 
 
+def head_to_head(awards: DataFrame, country: str = DEFAULT_FOCUS_COUNTRY) -> DataFrame:
+    """Per rival of ``country``: the events where both won a medal, and who did better in how many.
+
+    A country's result in an event is its best medal there, so team members and
+    repeated rows add nothing.  Each event is reduced to one row per country
+    before the focus country's row is set beside the others, which pairs
+    nobody else.
+    """
+    rank = F.array_position(F.array(*[F.lit(m) for m in MEDALS]), F.col("medal"))
+    best = (
+        awards.filter(F.col("country").isNotNull() & F.col("result_id").isNotNull() & F.col("medal").isin(*MEDALS))
+        .groupBy("edition_id", "result_id", "country")
+        .agg(F.min(rank).alias("place"))
+    )
+    event = Window.partitionBy("edition_id", "result_id")
+    focus = F.min(F.when(F.col("country") == country, F.col("place"))).over(event)
+    met = best.withColumn("focus_place", focus).filter(F.col("focus_place").isNotNull() & (F.col("country") != country))
+    return met.groupBy(F.col("country").alias("rival")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("focus_place") < F.col("place")).alias("ahead"),
+        F.count_if(F.col("focus_place") > F.col("place")).alias("behind"),
+        F.count_if(F.col("focus_place") == F.col("place")).alias("level"),
+    )
+
+
 EDITION_ID_STANDINGS_SQL = """
 WITH s AS (
   SELECT edition_id, country,
@@ -238,3 +264,20 @@ SELECT h.country, h.season, h.hosted, h.host_medals::BIGINT AS host_medals,
        (h.host_medals / nullif(h.host_all, 0)) / nullif(a.away_medals / nullif(a.away_all, 0), 0) AS lift
 FROM home h LEFT JOIN away a ON a.country = h.country AND a.season IS NOT DISTINCT FROM h.season
 """
+
+HEAD_TO_HEAD_SQL = f"""
+WITH best AS (
+  SELECT edition_id, result_id, country,
+         min(CASE medal WHEN 'Gold' THEN 1 WHEN 'Silver' THEN 2 ELSE 3 END) AS place
+  FROM edition_event_medals
+  WHERE country IS NOT NULL AND result_id IS NOT NULL AND medal IN ('Gold', 'Silver', 'Bronze')
+  GROUP BY ALL
+)
+SELECT r.country AS rival, count(*) AS events,
+       count(*) FILTER (WHERE f.place < r.place) AS ahead,
+       count(*) FILTER (WHERE f.place > r.place) AS behind,
+       count(*) FILTER (WHERE f.place = r.place) AS level
+FROM best f JOIN best r ON f.edition_id IS NOT DISTINCT FROM r.edition_id AND f.result_id = r.result_id
+WHERE f.country = '{DEFAULT_FOCUS_COUNTRY}' AND r.country <> f.country
+GROUP BY r.country
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from podium import DEFAULT_FOCUS_COUNTRY
 from podium.operators import html_tables
-from podium.plans import awards, curate, history, ingest, jobs, quality, reconcile, reports
+from podium.plans import awards, curate, forecast, history, ingest, jobs, quality, reconcile, reports
 from podium.sources import crawl
 from podium.sources.tables import read_table
 from podium.sources.workspace import job_dir, stream_dir
@@ -305,6 +305,10 @@ def html_table_rows(spark: SparkSession, root: str) -> DataFrame:
     return html_tables.html_table_rows(crawl.latest_page_fetch(_site_pages(spark, root)))
 
 
+def html_table_records(spark: SparkSession, root: str) -> DataFrame:
+    return html_tables.html_table_records(crawl.latest_page_fetch(_site_pages(spark, root)))
+
+
 def extract_disciplines(spark: SparkSession, root: str) -> DataFrame:
     return ingest.extract_disciplines(_current_tables(spark, root, lambda u: u == "/sports"))
 
@@ -393,6 +397,31 @@ def orphan_awards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.incremental_refresh(root, _site_pages(spark, root), job_dir(spark, "incremental_refresh", root))
+
+
+def clean_raw_layer(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.clean_raw_layer(root, job_dir(spark, "clean_raw_layer", root), spark)
+
+
+def diagnose_raw_layer(spark: SparkSession, root: str) -> DataFrame:
+    tables = ("edition_disciplines", "edition_events", "edition_event_medals", "edition_discipline_medal_summary")
+    return quality.diagnose_pages(*[read_table(spark, root, name) for name in tables])
+
+
+def head_to_head(spark: SparkSession, root: str, country: str = DEFAULT_FOCUS_COUNTRY) -> DataFrame:
+    return awards.head_to_head(read_table(spark, root, "edition_event_medals"), country)
+
+
+def event_program_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.event_program_history(read_table(spark, root, "edition_events"), read_table(spark, root, "editions"))
+
+
+def medal_share_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.medal_share_forecast(_medal_table(spark, root))
+
+
 def upsert_crawl_into_raw(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "upsert_crawl_into_raw", root)
     merged = jobs.upsert_crawl_into_raw(root, _site_pages(spark, root), out)

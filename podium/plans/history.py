@@ -117,6 +117,29 @@ def discipline_dominance_by_decade(medal_table: DataFrame) -> DataFrame:
     )
 
 
+def event_program_history(events: DataFrame, editions: DataFrame) -> DataFrame:
+    """First and last year of every event, and whether it was dropped while its discipline went on.
+
+    An event counts as dropped when its season held the discipline in a later
+    year; if the whole discipline ended with it, it does not.  Events are
+    reduced to one row per edition before the editions are joined.
+    """
+    listed = events.filter(F.col("edition_id").isNotNull()).select("edition_id", "discipline_id", "event").distinct()
+    dated = editions.filter(F.col("year").isNotNull()).select("edition_id", "season", "year").distinct()
+    held = listed.join(dated, "edition_id").select("season", "discipline_id", "event", "year").distinct()
+    spans = held.groupBy("season", "discipline_id", "event").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count(F.lit(1)).alias("years")
+    )
+    latest = spans.groupBy(F.col("season").alias("of_season"), F.col("discipline_id").alias("of_discipline")).agg(
+        F.max("last_year").alias("discipline_year")
+    )
+    same = F.col("season").eqNullSafe(F.col("of_season")) & F.col("discipline_id").eqNullSafe(F.col("of_discipline"))
+    return spans.join(latest, same).select(
+        "season", "discipline_id", "event", "first_year", "last_year", "years",
+        (F.col("discipline_year") > F.col("last_year")).alias("dropped"),
+    )
+
+
 CUMULATIVE_COUNTRY_MEDALS_SQL = f"""
 WITH medal_table AS ({MEDAL_TABLE_SQL}),
 s AS (
@@ -230,3 +253,19 @@ FROM g JOIN c ON c.season IS NOT DISTINCT FROM g.season
   AND c.decade = g.decade AND c.total = g.top
 GROUP BY g.season, g.discipline_id, g.discipline, g.decade, g.top, g.all_total, g.countries
 """
+
+EVENT_PROGRAM_HISTORY_SQL = """
+WITH pairs AS (
+  SELECT e.season, v.discipline_id, v.event, e.year
+  FROM edition_events v JOIN editions e ON v.edition_id = e.edition_id WHERE e.year IS NOT NULL
+),
+s AS (
+  SELECT season, discipline_id, event, min(year) AS first_year, max(year) AS last_year,
+         count(DISTINCT year) AS years
+  FROM pairs GROUP BY ALL
+)
+SELECT s.*, EXISTS (
+  SELECT 1 FROM pairs p WHERE p.season IS NOT DISTINCT FROM s.season
+    AND p.discipline_id IS NOT DISTINCT FROM s.discipline_id AND p.year > s.last_year) AS dropped
+FROM s
+"""

@@ -248,6 +248,25 @@ def orphan_awards(awards: DataFrame, editions: DataFrame, out_root: str) -> Data
     return write_table(quality.orphan_awards(awards, editions), out_root, "orphan_awards")
 
 
+def clean_raw_layer(raw_root: str, out_root: str, spark: SparkSession, run_key: str | None = None) -> DataFrame:
+    """Write cleaned awards, events and disciplines under ``out_root``; returns the awards.
+
+    ``rejected_awards`` keeps every award row left out, as stored, with the reason,
+    and ``repeated_awards`` says how often each repeated row was stored: together
+    with the cleaned table they account for all rows.  The raw tables stay as they are.
+    """
+    raw = {n: read_table(spark, raw_root, n) for n in ("edition_event_medals", "edition_events", "edition_disciplines", "editions")}
+    awards, editions = raw["edition_event_medals"], raw["editions"]
+    builders = {
+        "edition_event_medals": lambda: quality.clean_awards(awards, editions),
+        "rejected_awards": lambda: quality.rejected_awards(awards, editions),
+        "repeated_awards": lambda: quality.repeated_awards(awards, editions),
+        "edition_events": lambda: quality.clean_listing(raw["edition_events"], editions),
+        "edition_disciplines": lambda: quality.clean_listing(raw["edition_disciplines"], editions),
+    }
+    return _stage_all(spark, out_root, run_key, builders)["edition_event_medals"][0]
+
+
 # Merging a new crawl into the stored raw layer ------------------------------------
 
 # Raw tables replaced edition by edition, with the columns they are stored with.
@@ -318,6 +337,22 @@ def upsert_crawl_into_raw(
         return {name: future.result() for name, future in futures.items()}
 
 
+def incremental_refresh(raw_root: str, site_pages: DataFrame, out_root: str) -> DataFrame:
+    """Merge the crawl into the raw layer and rebuild the curated tables from the result.
+
+    Writes the merged layer under ``out_root/raw`` and ``medals`` and
+    ``medal_table`` under ``out_root/curated``; returns the medal table.  An edition
+    counts wholly from the crawl or wholly from the stored tables.  Running again,
+    also on the merged layer itself, gives the same tables.
+    """
+    spark, merged_root = site_pages.sparkSession, f"{out_root}/raw"
+    upsert_crawl_into_raw(raw_root, site_pages, merged_root)
+    # The crawl doesn't replace these, but the merged layer is complete with them.
+    for name in ("disciplines", "countries"):
+        write_table(read_table(spark, raw_root, name), merged_root, name)
+    return build_curated_tables(merged_root, f"{out_root}/curated", spark)
+
+
 def crawl_changes_vs_raw(stored_awards: DataFrame, site_pages: DataFrame) -> DataFrame:
     """Per re-published edition and country: stored award rows against the crawl's rows.
 

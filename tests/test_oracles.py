@@ -37,6 +37,10 @@ ORACLES = {
     "event_podiums": awards.EVENT_PODIUMS_SQL,
     "host_country_results": awards.HOST_COUNTRY_RESULTS_SQL,
     "host_advantage": awards.HOST_ADVANTAGE_SQL,
+    "head_to_head": awards.HEAD_TO_HEAD_SQL,
+    "event_program_history": history.EVENT_PROGRAM_HISTORY_SQL,
+    "clean_raw_layer": quality.CLEAN_AWARDS_SQL,
+    "diagnose_raw_layer": quality.DIAGNOSE_PAGES_SQL,
     "orphan_awards": quality.ORPHAN_AWARDS_SQL,
     "duplicate_award_rows": quality.DUPLICATE_AWARD_ROWS_SQL,
     "unawarded_medals": quality.UNAWARDED_MEDALS_SQL,

@@ -23,9 +23,10 @@ READ_ONLY = [
     "unknown_country_codes", "edition_note_counts", "off_season_disciplines",
     "check_discipline_counts", "check_event_counts", "check_counts_null_safe", "check_medal_totals",
     "check_discipline_medal_totals", "approx_distinct_participants", "approx_country_participants",
-    "latest_page_fetch", "crawl_fetch_report", "html_table_rows", "extract_disciplines",
+    "latest_page_fetch", "crawl_fetch_report", "html_table_rows", "html_table_records", "extract_disciplines",
     "extract_countries", "extract_editions", "enrich_editions", "extract_edition_disciplines",
     "extract_medal_summary", "extract_events", "extract_discipline_summary", "extract_event_medals",
+    "head_to_head", "event_program_history", "diagnose_raw_layer", "medal_share_forecast",
     "page_frontier", "page_lookup", "missing_pages", "crawl_changes_vs_raw",
 ]
 
