@@ -98,7 +98,7 @@ def _drops_space(state: dict) -> bool:
         spec = json.loads(state["file"])
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         split = steps[0] if steps else {}
-        state["drops_space"] = split.get("type") == "Split" and split["behavior"] == "Removed" and split["invert"] and "[^\\s" in str(split["pattern"])
+        state["drops_space"] = split.get("type") == "Split" and split["behavior"] == "Removed" and split["invert"] and r"[^\s" in split["pattern"].get("Regex", "")
     return state["drops_space"]
 
 
@@ -125,6 +125,6 @@ def count(state: dict, texts: Iterable[str]) -> list[int]:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
                 new = list(set(words))
-            known.update(zip(new, map(len, encode_words(state, [w.decode() for w in new])), strict=True))
+            known.update(zip(new, map(len, _tokenizer(state).encode_batch_fast([w.decode() for w in new], add_special_tokens=False)), strict=True))
         found.append(sum(map(known.__getitem__, words)))
     return found

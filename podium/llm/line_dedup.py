@@ -4,12 +4,15 @@ An exact set-similarity join over the lines' word sets.  Words are ordered from
 rare to frequent; two sets that are similar enough must share a word within a
 short prefix of this order.  Lines meet by their prefix words, and the words'
 positions, the sets' sizes and a bit map of each set rule out most pairs before
-the sets themselves are compared.
+the sets themselves are compared.  Up to there words are known by a hash, which
+only decides what is compared: similar lines are told by the words themselves,
+equal ones by a cryptographic digest of all their words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -127,6 +130,7 @@ class _Lines:
         self.words, self.repeats = word & np.uint64(2**WORD_BITS - 1), (word >> np.uint64(WORD_BITS)) > 1
         self.starts = np.flatnonzero(np.diff(line, prepend=-1))
         self.sizes = np.diff(np.append(self.starts, len(line)))
+        self.start, self.end = np.append(0, breaks + 1)[line[self.starts]], breaks[line[self.starts]]
         ends = np.flatnonzero(chars[breaks] == 12)  # the last line of each text
         self.text = np.searchsorted(ends, line[self.starts])
         self.number = line[self.starts] - np.append(0, ends + 1)[self.text]
@@ -135,13 +139,13 @@ class _Lines:
 
 
 def _read_lines(docs: DataFrame, doc_id: str, text: str, frequency, wanted=None) -> DataFrame:
-    """(doc_id, text_hash, line, signature) of every line with a word.
+    """(doc_id, text_hash, line, signature, digest) of every line with a word.
 
     With ``wanted``, a bit map of signatures, only the lines that may be in it,
     and their ``words``.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
-    names = ["doc_id", "text_hash", "line", "signature"] + ["words"] * bool(wanted)
+    names = ["doc_id", "text_hash", "line", "signature", "digest"] + ["words"] * bool(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,13 +157,14 @@ def _read_lines(docs: DataFrame, doc_id: str, text: str, frequency, wanted=None)
                     keep &= (wanted.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 at = pa.array(rows[lines.text[keep]])
                 columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(lines.number[keep].astype(np.int32)), pa.array(lines.signature[keep])]
+                words = [sorted(set(data[a:b].split())) for a, b in zip(lines.start[keep].tolist(), lines.end[keep].tolist(), strict=True)]
+                columns.append(pa.array([blake2b(b" ".join(w), digest_size=16).digest() for w in words], pa.binary()))
                 if wanted:
-                    words = [lines.words[lines.starts[i] : lines.starts[i] + lines.sizes[i]].view(np.int64) for i in np.flatnonzero(keep)]
-                    columns.append(pa.array(words, pa.list_(pa.int64())))
+                    columns.append(pa.array(words, pa.list_(pa.binary())).cast(pa.list_(pa.string())))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text)
-    return keyed.mapInArrow(run, f"doc_id {kind}, text_hash bigint, line int, signature bigint" + ", words array<bigint>" * bool(wanted))
+    return keyed.mapInArrow(run, f"doc_id {kind}, text_hash bigint, line int, signature bigint, digest binary" + ", words array<string>" * bool(wanted))
 
 
 def _index(docs: DataFrame, text: str, frequency) -> DataFrame:
@@ -224,7 +229,7 @@ def _place() -> Column:
 
 
 def _later_lines(docs: DataFrame, doc_id: str, text: str, frequency) -> DataFrame:
-    """Signatures of the lines that first occur after a different line similar to them."""
+    """(signature, digest) of the lines that first occur after a different line similar to them."""
     pairs = stored(_candidates(_index(docs, text, frequency)), "line-candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("signature"))
     slot = F.shiftrightunsigned("signature", 64 - TABLE_BITS)
@@ -233,12 +238,12 @@ def _later_lines(docs: DataFrame, doc_id: str, text: str, frequency) -> DataFram
     found, bits = hits.groupBy("byte").agg(F.bit_or("bit").cast("int").alias("bits")).toArrow(), np.zeros(2 ** (TABLE_BITS - 3), np.uint8)
     bits[found.column("byte").to_numpy()] = found.column("bits").to_numpy()
     read = _read_lines(docs, doc_id, text, frequency, docs.sparkSession.sparkContext.broadcast(bits))
-    lines = read.groupBy("signature").agg(F.min(_place()).alias("first"), F.any_value("words").alias("words"))
-    first, second = (lines.select(F.col("signature").alias(c), F.col("first").alias(f"first_{c}"), F.col("words").alias(f"words_{c}")) for c in "ab")
+    lines = read.groupBy("signature", "digest").agg(F.min(_place()).alias("first"), F.any_value("words").alias("words"))
+    first, second = (lines.select(F.col("signature").alias(c), F.col("first").alias(f"first_{c}"), F.col("words").alias(f"words_{c}"), F.struct("signature", "digest").alias(f"line_{c}")) for c in "ab")
     common = F.size(F.array_intersect("words_a", "words_b"))
     union = F.size("words_a") + F.size("words_b") - common
     similar = pairs.join(first, "a").join(second, "b").where(common * SIMILARITY[1] >= union * SIMILARITY[0])
-    return similar.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("signature")).distinct()
+    return similar.select(F.when(F.col("first_a") < F.col("first_b"), F.col("line_b")).otherwise(F.col("line_a")).alias("line")).select("line.*").distinct()
 
 
 def _may_match(rows: DataFrame, key: str, others: DataFrame, into: str) -> DataFrame:
@@ -258,11 +263,11 @@ def _removed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(of_id, of_text, removed, key) of every document that loses lines, a stored table."""
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, text))
     lines = stored(_read_lines(docs, doc_id, text, frequency), "lines")
-    repeated = lines.groupBy("signature").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("signature", "first")
-    later = _later_lines(docs, doc_id, text, frequency).select("signature", F.lit(None).cast(repeated.schema["first"].dataType).alias("first"))
-    # A signature without a first line to keep loses all of its lines.
-    marked = stored(repeated.union(later).groupBy("signature").agg(F.min("first").alias("first"), F.bool_or(F.col("first").isNull()).alias("later")), "repeated-lines")
-    judged = _may_match(lines, "signature", marked, "hit").where("hit").join(marked, "signature")
+    repeated = lines.groupBy("signature", "digest").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    later = _later_lines(docs, doc_id, text, frequency).select("signature", "digest", F.lit(None).cast(repeated.schema["first"].dataType).alias("first"))
+    # Equal lines without a first one to keep all go.
+    marked = stored(repeated.union(later).groupBy("signature", "digest").agg(F.min("first").alias("first"), F.bool_or(F.col("first").isNull()).alias("later")), "repeated-lines")
+    judged = _may_match(lines, "signature", marked, "hit").where("hit").join(marked, ["signature", "digest"])
     gone = judged.where(F.col("later") | (_place() != F.col("first")))
     per_text = gone.groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text")).agg(F.array_sort(F.collect_set("line")).alias("removed"))
     return stored(per_text.withColumn("key", F.xxhash64("of_id", "of_text")), "removed-lines")

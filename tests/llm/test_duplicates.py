@@ -126,3 +126,13 @@ def test_repeated_lines_of_odd_rows(odd_docs, no_docs):
     assert found.columns == [*odd_docs.columns, "removed_lines"]
     assert found.count() == odd_docs.count()
     assert line_dedup.remove_repeated_lines(no_docs, "doc_id", "text").count() == 0
+
+
+def test_words_with_equal_hashes_differ(spark):
+    # Made-up words whose hashes agree in all the bits that a word is known by.
+    one, other = "x1539818", "x2692465"
+    rest = "five more words follow here"
+    texts = [one, other, f"{one} {rest}", f"{other} {rest}", f"{other} {rest}", f"{other} {rest} again", f"{one} {rest} indeed"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.removed_lines for r in line_dedup.remove_repeated_lines(table, "doc_id", "text").collect()}
+    assert found == {0: [], 1: [], 2: [], 3: [], 4: [0], 5: [0], 6: [0]}
