@@ -289,6 +289,10 @@ def _edition_pages(url):
     return crawl.edition_page_id(url).isNotNull()
 
 
+def _listing_pages(url):
+    return _index_pages(url) | _edition_pages(url)
+
+
 def _discipline_pages(url):
     return crawl.discipline_page_ids(url)[0].isNotNull()
 
@@ -322,8 +326,7 @@ def extract_editions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_editions(spark: SparkSession, root: str) -> DataFrame:
-    editions = ingest.extract_editions(_current_tables(spark, root, _index_pages))
-    return ingest.enrich_editions(editions, _current_tables(spark, root, _edition_pages))
+    return ingest.enriched_editions(_current_tables(spark, root, _listing_pages))
 
 
 def extract_edition_disciplines(spark: SparkSession, root: str) -> DataFrame:
@@ -347,9 +350,7 @@ def extract_event_medals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_frontier(spark: SparkSession, root: str) -> DataFrame:
-    editions = ingest.extract_editions(_current_tables(spark, root, _index_pages))
-    pairs = ingest.extract_edition_disciplines(_current_tables(spark, root, _edition_pages))
-    return crawl.page_frontier(editions, pairs)
+    return crawl.page_frontier(ingest.linked_pages(_current_tables(spark, root, _listing_pages)))
 
 
 def page_lookup(spark: SparkSession, root: str) -> DataFrame:

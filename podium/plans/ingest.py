@@ -10,7 +10,7 @@ only.  Cell text is the cell's decoded text nodes joined and trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import (
@@ -98,61 +98,101 @@ def extract_countries(tables: DataFrame) -> DataFrame:
     )
 
 
-def extract_editions(tables: DataFrame) -> DataFrame:
-    """Editions of the index pages ``/editions?page=N``: Summer table, then Winter table.
+def _is_index(url: Column) -> Column:
+    return url.startswith("/editions?page=")
 
-    Editions whose competition is an em dash were not held and are dropped.
-    """
-    index = tables.filter(F.col("url").startswith("/editions?page="))
-    seasons = F.array(
-        F.struct(F.lit("Summer").alias("season"), table_at(F.col("tables"), 1).alias("t")),
-        F.struct(F.lit("Winter").alias("season"), table_at(F.col("tables"), 2).alias("t")),
-    )
-    listed = index.select(F.inline(seasons)).filter(F.col("t").isNotNull())
-    rows = listed.select("season", F.explode(body_rows(F.col("t"))).alias("r"))
-    r = F.col("r")
+
+def _index_rows(tables: Column) -> Column:
+    """``array<struct<season, r>>``: the rows of an index page's Summer table, then of its Winter table."""
+
+    def tagged(season: str, position: int) -> Column:
+        rows = F.coalesce(body_rows(table_at(tables, position)), F.array())
+        return F.transform(rows, lambda r: F.struct(F.lit(season).alias("season"), r.alias("r")))
+
+    return F.concat(tagged("Summer", 1), tagged("Winter", 2))
+
+
+def _edition_id(r: Column) -> Column:
     href = _first_href(r, 1)
+    return F.when(href.rlike(r"^/editions/[0-9]+$"), F.regexp_extract(href, r"([0-9]+)$", 1).try_cast("bigint"))
+
+
+def _was_held(r: Column) -> Column:
+    return F.coalesce(_text(r, 5) != F.lit(EM_DASH), F.lit(False))
+
+
+def _edition_columns(r: Column) -> list[Column]:
     flag = cell_img_src(cell(r, 4))
-    kept = rows.filter(F.coalesce(_text(r, 5) != F.lit(EM_DASH), F.lit(False)))
-    return kept.select(
-        F.when(href.rlike(r"^/editions/[0-9]+$"), F.regexp_extract(href, r"([0-9]+)$", 1).try_cast("bigint")).alias(
-            "edition_id"
-        ),
+    return [
+        _edition_id(r).alias("edition_id"),
         _int_text(r, 2).alias("year"),
-        "season",
+        F.col("season"),
         _text(r, 3).alias("city"),
         anchored_capture(flag, r"^/images/flags/([A-Z]+)\.png$").alias("host_country"),
         _text(r, 5).alias("competition"),
         _text(r, 6).alias("note"),
-    )
+    ]
 
 
-def edition_facts(tables: DataFrame) -> DataFrame:
-    """``url``, participant and medal-events notes from each edition page's Facts table."""
-    pages = tables.filter(edition_page_id(F.col("url")).isNotNull())
-    facts = table_after(F.col("tables"), "Facts")
+def extract_editions(tables: DataFrame) -> DataFrame:
+    """Editions of the index pages ``/editions?page=N``: Summer table, then Winter table.
 
-    def value(label: str) -> Column:
-        labelled = F.filter(body_rows(facts), lambda r: _text(r, 1) == F.lit(label))
-        nodes = cell_nodes(cell(F.get(labelled, 0), 2))
-        return strip_outer(flatten_newlines(F.array_join(nodes, "")))
+    Editions whose competition is an em dash were not held and are dropped.
+    """
+    rows = tables.filter(_is_index(F.col("url"))).select(F.inline(_index_rows(F.col("tables"))))
+    return rows.filter(_was_held(F.col("r"))).select(*_edition_columns(F.col("r")))
 
-    return pages.select(
-        "url",
-        value("Participants").alias("participant_note"),
-        value("Medal events").alias("medal_events_note"),
-    )
 
+def linked_pages(tables: DataFrame) -> DataFrame:
+    """(edition_id, discipline_id) of every page that index and edition pages link to, with repeats.
 
-def enrich_editions(editions: DataFrame, tables: DataFrame) -> DataFrame:
+    An edition page has a NULL discipline.  Each page is read once, whichever kind it is.
+    """
+    url = F.col("url")
+
+    def link(edition_id: Column, discipline_id: Column) -> Column:
+        return F.struct(edition_id.alias("edition_id"), discipline_id.alias("discipline_id"))
+
+    held = F.filter(_index_rows(F.col("tables")), lambda x: _was_held(x["r"]))
+    editions = F.transform(held, lambda x: link(_edition_id(x["r"]), F.lit(None).cast("string")))
+    cells = F.flatten(F.transform(table_rows(table_after(F.col("tables"), "Medal Disciplines")), lambda r: r["cells"]))
+    links = F.flatten(F.transform(F.filter(cells, lambda c: cell_tag(c) == "td"), cell_links))
+    # A link that ends in a slash names no discipline; it must not pass for the edition's page.
+    named = F.filter(links, lambda x: last_path_segment(x["href"]).isNotNull())
+    disciplines = F.transform(named, lambda x: link(edition_page_id(url), last_path_segment(x["href"])))
+    pages = tables.filter(_is_index(url) | edition_page_id(url).isNotNull())
+    return pages.select(F.inline(F.when(_is_index(url), editions).otherwise(disciplines)))
+
+
+def _fact(facts: Column, label: str) -> Column:
+    """The value that a Facts table gives for ``label``, on one line."""
+    labelled = F.filter(body_rows(facts), lambda r: _text(r, 1) == F.lit(label))
+    nodes = cell_nodes(cell(F.get(labelled, 0), 2))
+    return strip_outer(flatten_newlines(F.array_join(nodes, "")))
+
+
+def enriched_editions(tables: DataFrame) -> DataFrame:
     """Editions with the two notes of their edition page and the four counts they declare.
 
     The page is ``/editions/<edition_id>``; an edition without a current page
-    keeps NULL notes and counts.
+    keeps NULL notes and counts.  Index and edition pages are read in one pass;
+    listed editions then meet their page's notes by URL.
     """
-    facts = edition_facts(tables)
-    joined = editions.withColumn("url", edition_url(F.col("edition_id"))).join(facts, "url", "left")
-    return joined.select(
+    url, facts = F.col("url"), table_after(F.col("tables"), "Facts")
+    on_page = edition_page_id(url).isNotNull()
+    # An edition page passes one row on, so that its notes reach the editions listed elsewhere.
+    pages = tables.filter(_is_index(url) | on_page).select(
+        F.when(on_page, url).alias("page_url"),
+        F.when(on_page, F.struct(_fact(facts, "Participants").alias("participant_note"), _fact(facts, "Medal events").alias("medal_events_note"))).alias("notes"),
+        F.when(on_page, F.array(F.struct(F.lit(None).cast("string").alias("season"), F.get(body_rows(facts), 0).alias("r")))).otherwise(_index_rows(F.col("tables"))).alias("rows"),
+    )
+    rows = pages.select("page_url", "notes", F.inline("rows")).filter(F.col("page_url").isNotNull() | _was_held(F.col("r")))
+    listed = rows.select("page_url", "notes", *_edition_columns(F.col("r")))
+    # Editions without an id have no page; their own values deal them out.
+    own = F.concat(F.lit("?"), F.xxhash64("year", "city", "competition", "note").cast("string"))
+    keyed = listed.withColumn("url", F.coalesce("page_url", edition_url(F.col("edition_id")), own))
+    noted = keyed.withColumn("notes", F.max("notes").over(Window.partitionBy("url"))).filter(F.col("page_url").isNull())
+    return noted.select(
         "edition_id",
         "year",
         "season",
@@ -160,12 +200,12 @@ def enrich_editions(editions: DataFrame, tables: DataFrame) -> DataFrame:
         "host_country",
         "competition",
         "note",
-        "participant_note",
-        "medal_events_note",
-        leading_int("participant_note").alias("participant_count"),
-        spaced_int("participant_note").alias("country_count"),
-        leading_int("medal_events_note").alias("medal_event_count"),
-        spaced_int("medal_events_note").alias("discipline_count"),
+        "notes.participant_note",
+        "notes.medal_events_note",
+        leading_int("notes.participant_note").alias("participant_count"),
+        spaced_int("notes.participant_note").alias("country_count"),
+        leading_int("notes.medal_events_note").alias("medal_event_count"),
+        spaced_int("notes.medal_events_note").alias("discipline_count"),
     )
 
 

@@ -125,13 +125,10 @@ def acquire_raw_layer(
     latest = crawl.latest_page_fetch(site_pages)
     parsed, _ = _stage(spark, out_root, "page_tables", run_key, lambda: page_tables(latest))
 
-    def editions() -> DataFrame:
-        return ingest.enrich_editions(ingest.extract_editions(parsed), parsed)
-
     builders: dict[str, Callable[[], DataFrame]] = {
         "disciplines": lambda: ingest.extract_disciplines(parsed),
         "countries": lambda: ingest.extract_countries(parsed),
-        "editions": editions,
+        "editions": lambda: ingest.enriched_editions(parsed),
         "edition_disciplines": lambda: ingest.extract_edition_disciplines(parsed),
         "edition_medal_summary": lambda: ingest.extract_medal_summary(parsed),
         "edition_events": lambda: ingest.extract_events(parsed),
@@ -144,7 +141,8 @@ def acquire_raw_layer(
     def missing() -> DataFrame:
         stored_editions = read_table(spark, out_root, "editions", schema=None)
         stored_pairs = read_table(spark, out_root, "edition_disciplines", schema=None)
-        frontier = crawl.page_frontier(stored_editions, stored_pairs)
+        edition_pages = stored_editions.select("edition_id", F.lit(None).cast("string").alias("discipline_id"))
+        frontier = crawl.page_frontier(edition_pages.union(stored_pairs.filter(F.col("discipline_id").isNotNull())))
         return crawl.missing_pages(frontier, parsed)
 
     _stage(spark, out_root, "missing_pages", run_key, missing)
@@ -289,7 +287,7 @@ def crawled_editions(latest: DataFrame) -> DataFrame:
 def crawl_tables(parsed: DataFrame) -> dict[str, DataFrame]:
     """The crawl's version of each edition-keyed raw table."""
     return {
-        "editions": ingest.enrich_editions(ingest.extract_editions(parsed), parsed),
+        "editions": ingest.enriched_editions(parsed),
         "edition_disciplines": ingest.extract_edition_disciplines(parsed),
         "edition_events": ingest.extract_events(parsed),
         "edition_event_medals": ingest.extract_event_medals(parsed),
@@ -361,7 +359,7 @@ def crawl_changes_vs_raw(stored_awards: DataFrame, site_pages: DataFrame) -> Dat
     the join, which therefore sees one row per edition and country.
     """
     latest = crawl.latest_page_fetch(site_pages)
-    editions = crawled_editions(latest)
+    editions = crawled_editions(crawl.fetched_urls(site_pages))
     stored = stored_awards.join(editions, "edition_id", "left_semi")
     held = stored.select("edition_id").distinct()
     fresh = ingest.extract_event_medals(page_tables(latest)).join(held, "edition_id", "left_semi")

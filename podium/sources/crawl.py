@@ -113,21 +113,11 @@ def discipline_url(edition_id: Column, discipline_id: Column) -> Column:
     return F.concat(edition_url(edition_id), F.lit("/sports/"), discipline_id)
 
 
-def page_frontier(editions: DataFrame, edition_disciplines: DataFrame) -> DataFrame:
-    """Every edition page and edition-discipline page the acquisition must visit."""
-    edition_pages = editions.filter(F.col("edition_id").isNotNull()).select(
-        edition_url(F.col("edition_id")).alias("url"),
-        "edition_id",
-        F.lit(None).cast("string").alias("discipline_id"),
-    )
-    discipline_pages = edition_disciplines.filter(
-        F.col("edition_id").isNotNull() & F.col("discipline_id").isNotNull()
-    ).select(
-        discipline_url(F.col("edition_id"), F.col("discipline_id")).alias("url"),
-        "edition_id",
-        "discipline_id",
-    )
-    return edition_pages.unionByName(discipline_pages).distinct()
+def page_frontier(linked: DataFrame) -> DataFrame:
+    """Every page the acquisition must visit, from (edition_id, discipline_id) rows; a NULL discipline is the edition's page."""
+    edition, discipline = F.col("edition_id"), F.col("discipline_id")
+    url = F.when(discipline.isNull(), edition_url(edition)).otherwise(discipline_url(edition, discipline))
+    return linked.filter(edition.isNotNull()).distinct().select(url.alias("url"), "edition_id", "discipline_id")
 
 
 def page_lookup(frontier: DataFrame, latest: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def test_acquire_writes_each_extractor_and_resumes(spark, site_pages, tmp_path):
     assert _versions(spark, out, "countries") == 1
     expected = {
         "disciplines": ingest.extract_disciplines(parsed),
-        "editions": ingest.enrich_editions(ingest.extract_editions(parsed), parsed),
+        "editions": ingest.enriched_editions(parsed),
         "edition_event_medals": ingest.extract_event_medals(parsed),
         "edition_events": ingest.extract_events(parsed),
     }

@@ -66,3 +66,9 @@ def test_focus_country_reports_have_no_self_join(spark, root):
 def test_current_pages_filter_reaches_the_scan(spark, root):
     plan = plan_of(ep.latest_page_fetch(spark, root))
     assert "EqualTo(status,200)" in plan and "IsNotNull(html)" in plan
+
+
+@pytest.mark.parametrize("query, scans", [("page_frontier", 1), ("enrich_editions", 1), ("page_lookup", 2), ("missing_pages", 2)])
+def test_page_bodies_are_parsed_once(spark, root, query, scans):
+    plan = plan_of(getattr(ep, query)(spark, root))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == scans

@@ -65,7 +65,7 @@ def test_stream_medal_table_equals_batch_medal_table(spark, streamed):
     want = curate.medal_table(
         curate.medal_details(
             ingest.extract_event_medals(parsed).drop("gender"),
-            ingest.enrich_editions(ingest.extract_editions(parsed), parsed),
+            ingest.enriched_editions(parsed),
             ingest.extract_disciplines(parsed),
         )
     )
@@ -129,7 +129,7 @@ def test_compacted_stream_equals_batch_results(spark, compacted):
     want = curate.medal_table(
         curate.medal_details(
             ingest.extract_event_medals(parsed).drop("gender"),
-            ingest.enrich_editions(ingest.extract_editions(parsed), parsed),
+            ingest.enriched_editions(parsed),
             ingest.extract_disciplines(parsed),
         )
     )
