@@ -53,10 +53,13 @@ def _width(tokenizer: str, end_id: int) -> int:
     return 2 if max(encoding.largest_id(tokenizer), end_id) < 2**16 else 4
 
 
-def learn_dictionary(docs: DataFrame, text: str, tokenizer: str, width: int) -> bytes:
+def learn_dictionary(docs: DataFrame, doc_id: str, text: str, tokenizer: str, width: int) -> bytes:
     """A compression dictionary from the serialized ids of ``SAMPLE_TEXTS`` texts, chosen by hash."""
-    short = docs.select(F.col(text).alias("t")).where(F.octet_length("t").between(1, SAMPLE_BYTES))
-    sample = short.orderBy(F.xxhash64("t"), "t").limit(SAMPLE_TEXTS).collect()
+    hashed = docs.select(F.xxhash64(doc_id, text).alias("hash"), F.col(text).alias("t"))
+    short = hashed.where(F.octet_length("t").between(1, SAMPLE_BYTES))
+    # The hashes are found first, so that no task sends texts that aren't used.
+    last = short.select("hash").orderBy("hash").limit(SAMPLE_TEXTS).agg(F.max("hash")).first()[0]
+    sample = short.where(F.col("hash") <= last).limit(SAMPLE_TEXTS).collect() if last is not None else []
     state = encoding.read(tokenizer)
     ids = [encoding.encode(state, r.t).astype(f"<u{width}").tobytes() for r in sample]
     try:
@@ -74,7 +77,7 @@ def write(docs: DataFrame, doc_id: str, text: str, tokenizer: str, folder: str,
     """
     spark, width = docs.sparkSession, _width(tokenizer, end_id)
     kind = docs.select(doc_id).schema[0].dataType.simpleString()
-    learned = learn_dictionary(docs, text, tokenizer, width)
+    learned = learn_dictionary(docs, doc_id, text, tokenizer, width)
     name = hashlib.sha256(learned).hexdigest()
     files, path = _open(folder)
     files.create_dir(path)
