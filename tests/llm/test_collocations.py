@@ -1,11 +1,12 @@
 """Collocations against a brute-force count in plain Python."""
 
+import os
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from podium.llm import collocations
+from podium.llm import collocations, queries
 
 # Made-up sentences with fixed phrases, overlapping repeats and odd white space.
 TEXTS = [
@@ -65,3 +66,10 @@ def test_large_counts_stay_exact(spark, monkeypatch):
     monkeypatch.setattr(collocations, "frequent_phrases", lambda *_: table)
     [row] = collocations.collocations(table, "group", "phrase").collect()
     assert row.score == 1000 * (10**10 - 3) * big // ((10**11 + 7) * (10**10 + 1))
+
+
+def test_stored_documents(spark, odd_dir):
+    rows = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).select("doc_id", "text", "lang").collect()
+    found = queries.characteristic_phrases(spark, odd_dir)
+    assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
+    assert sorted(map(tuple, found.collect())) == expected(rows, 100, 5, 2000)
