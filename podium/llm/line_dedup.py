@@ -7,10 +7,16 @@ positions, the sets' sizes and a bit map of each set rule out most pairs before
 the sets themselves are compared.  Up to there words are known by a hash, which
 only decides what is compared: similar lines are told by the words themselves,
 equal ones by a cryptographic digest of all their words.
+
+A line needs only one similar line before it.  So each line is first compared
+with the earliest lines that share a prefix word and the size; only lines that
+this leaves unsettled meet every line before them.  Many variants of one line
+are thus settled by its first form, without comparing them among themselves.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -18,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from podium.llm.common import stored
 
@@ -36,6 +43,9 @@ LONG_LINE = 64
 PIECE_BYTES = 4_000_000
 """Text hashed at a time; a longer text is read whole."""
 
+ENTRY = ["word", "signature", "size", "place", "map1", "map2"]
+"""What is known of a line under each of its prefix words."""
+
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -167,22 +177,39 @@ def _read_lines(docs: DataFrame, doc_id: str, text: str, frequency, wanted=None)
     return keyed.mapInArrow(run, f"doc_id {kind}, text_hash bigint, line int, signature bigint, digest binary" + ", words array<string>" * bool(wanted))
 
 
-def _index(docs: DataFrame, text: str, frequency) -> DataFrame:
-    """(word, signature, size, place, map1, map2) of every prefix word that occurs elsewhere, dealt by word."""
+def _moment(docs: DataFrame, doc_id: str) -> Column:
+    """A number that never falls as ids rise; different ids may share one."""
+    kind, column = docs.schema[doc_id].dataType, F.col(doc_id)
+    if isinstance(kind, T.IntegralType):
+        moment = column.cast("bigint")
+    elif isinstance(kind, T.StringType):
+        moment = F.conv(F.rpad(F.hex(F.substring(column.cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("bigint")
+    else:
+        moment = F.lit(0).cast("bigint")
+    return F.coalesce(moment, F.lit(-(2**63)))
+
+
+def _index(docs: DataFrame, doc_id: str, text: str, frequency) -> DataFrame:
+    """(word, signature, size, place, map1, map2, moment) of every prefix word that occurs elsewhere, a stored table.
+
+    ``moment`` is that of the first document with the line.
+    """
     under, over = SIMILARITY
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = set()  # a line repeated in this task is sent once
+        known = {}  # a line repeated in this task is sent again only from an earlier document
         for batch in batches:
-            for _, data in _pieces(batch.column(0)):
+            moments = batch.column(1).to_numpy()
+            for rows, data in _pieces(batch.column(0)):
                 lines = _Lines(data, frequency.value)
                 if not len(lines.starts):
                     continue
-                signatures = lines.signature.tolist()
+                signatures, moment = lines.signature.tolist(), moments[rows[lines.text]]
                 new = np.zeros(len(signatures), bool)
-                for i in np.flatnonzero(lines.sizes >= LEAST_NEAR_WORDS).tolist():
-                    if signatures[i] not in known:
-                        known.add(signatures[i])
+                for i, at in zip(np.flatnonzero(lines.sizes >= LEAST_NEAR_WORDS).tolist(), moment[lines.sizes >= LEAST_NEAR_WORDS].tolist(), strict=True):
+                    before = known.get(signatures[i])
+                    if before is None or at < before:
+                        known[signatures[i]] = at
                         new[i] = True
                 line = np.repeat(np.arange(len(lines.starts)), lines.sizes)
                 place = np.arange(len(line)) - lines.starts[line]
@@ -194,16 +221,17 @@ def _index(docs: DataFrame, text: str, frequency) -> DataFrame:
                 at = np.flatnonzero((place < prefix[line]) & lines.repeats & new[line])
                 of = line[at]
                 words = (lines.words[at] >> np.uint64(WORD_BITS - 31)).astype(np.int32)
-                columns = [words, lines.signature[of], lines.sizes[of].astype(np.int32), place[at].astype(np.int32), maps[0][of], maps[1][of]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "signature", "size", "place", "map1", "map2"])
+                columns = [words, lines.signature[of], lines.sizes[of].astype(np.int32), place[at].astype(np.int32), maps[0][of], maps[1][of], moment[of]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*ENTRY, "moment"])
 
-    schema = "word int, signature bigint, size int, place int, map1 bigint, map2 bigint"
-    return docs.select(text).mapInArrow(run, schema).repartition("word").distinct()
+    schema = "word int, signature bigint, size int, place int, map1 bigint, map2 bigint, moment bigint"
+    entries = docs.select(text, _moment(docs, doc_id).alias("moment")).mapInArrow(run, schema)
+    return stored(entries.groupBy(*ENTRY).agg(F.min("moment").alias("moment")), "line-words")
 
 
-def _candidates(index: DataFrame) -> DataFrame:
-    """Pairs of signatures that pass all filters, once each."""
-    a, b = index.alias("a"), index.alias("b")
+def _candidates(lines: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """Pairs of signatures that meet by ``keys``, pass all filters and have the second no later, once each."""
+    a, b = lines.alias("a"), others.alias("b")
     under, over = SIMILARITY
     size_a, size_b = F.col("a.size"), F.col("b.size")
     both = size_a + size_b
@@ -214,11 +242,12 @@ def _candidates(index: DataFrame) -> DataFrame:
     # Two long lines are compared by the words in the second map and by those that are not.
     second = F.when(F.least(size_a, size_b) > LONG_LINE, second).otherwise(F.lit(0).cast("bigint"))
     close = F.bit_count(differing.bitwiseXOR(second)) + F.bit_count(second) <= apart
-    ordered = F.col("a.signature") < F.col("b.signature")
+    ordered = (F.col("a.signature") != F.col("b.signature")) & (F.col("b.moment") <= F.col("a.moment"))
+    met = functools.reduce(Column.__and__, (F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys))
     sized = (size_a * over >= size_b * under) & (size_b * over >= size_a * under)
     return (
-        a.join(b, (F.col("a.word") == F.col("b.word")) & ordered & sized & (reachable >= overlap) & close)
-        .select(F.col("a.signature").alias("a"), F.col("b.signature").alias("b"))
+        a.join(b, met & ordered & sized & (reachable >= overlap) & close)
+        .select(F.least("a.signature", "b.signature").alias("a"), F.greatest("a.signature", "b.signature").alias("b"))
         .distinct()
     )
 
@@ -228,9 +257,22 @@ def _place() -> Column:
     return F.struct("doc_id", "text_hash", "line")
 
 
-def _later_lines(docs: DataFrame, doc_id: str, text: str, frequency) -> DataFrame:
+def _later_lines(docs: DataFrame, doc_id: str, text: str, frequency, lines: DataFrame) -> DataFrame:
     """(signature, digest) of the lines that first occur after a different line similar to them."""
-    pairs = stored(_candidates(_index(docs, text, frequency)), "line-candidates")
+    index = _index(docs, doc_id, text, frequency)
+    earliest = index.groupBy("word", "size").agg(F.min(F.struct("moment", "signature", "place", "map1", "map2")).alias("line")).select("word", "size", "line.*")
+    settled = stored(_compare(docs, doc_id, text, frequency, _candidates(index, earliest, ["word", "size"])), "settled-lines")
+    # Different lines may share a signature; these are left unsettled.
+    digest = F.xxhash64("digest")
+    shared = lines.groupBy("signature").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low != high")
+    done = settled.join(shared, "signature", "left_anti").select("signature")
+    unsettled = index.join(done, "signature", "left_anti")
+    return settled.union(_compare(docs, doc_id, text, frequency, _candidates(unsettled, index, ["word"])))
+
+
+def _compare(docs: DataFrame, doc_id: str, text: str, frequency, candidates: DataFrame) -> DataFrame:
+    """(signature, digest) of the later line of every candidate pair whose words are similar."""
+    pairs = stored(candidates, "line-candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("signature"))
     slot = F.shiftrightunsigned("signature", 64 - TABLE_BITS)
     # A bit map of fixed size says which lines may be candidates; the join below decides.
@@ -264,7 +306,7 @@ def _removed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, text))
     lines = stored(_read_lines(docs, doc_id, text, frequency), "lines")
     repeated = lines.groupBy("signature", "digest").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later = _later_lines(docs, doc_id, text, frequency).select("signature", "digest", F.lit(None).cast(repeated.schema["first"].dataType).alias("first"))
+    later = _later_lines(docs, doc_id, text, frequency, lines).select("signature", "digest", F.lit(None).cast(repeated.schema["first"].dataType).alias("first"))
     # Equal lines without a first one to keep all go.
     marked = stored(repeated.union(later).groupBy("signature", "digest").agg(F.min("first").alias("first"), F.bool_or(F.col("first").isNull()).alias("later")), "repeated-lines")
     judged = _may_match(lines, "signature", marked, "hit").where("hit").join(marked, ["signature", "digest"])
