@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from podium import DEFAULT_FOCUS_COUNTRY
 from podium.operators import html_tables
-from podium.plans import awards, curate, forecast, history, ingest, jobs, quality, reconcile, reports
+from podium.plans import awards, corrections, curate, dominance, forecast, history, ingest, jobs, quality, reconcile, reports
 from podium.sources import crawl
 from podium.sources.tables import read_table
 from podium.sources.workspace import job_dir, stream_dir
@@ -423,6 +423,24 @@ def medal_share_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.medal_share_forecast(_medal_table(spark, root))
 
 
+def weight_proof_standings(spark: SparkSession, root: str) -> DataFrame:
+    return dominance.weight_proof_standings(_medal_table(spark, root))
+
+
+def share_change_drivers(spark: SparkSession, root: str, country: str = DEFAULT_FOCUS_COUNTRY) -> DataFrame:
+    return dominance.share_change_drivers(_medal_table(spark, root), country)
+
+
+def explain_medal_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.explain_medal_mismatches(
+        read_table(spark, root, "edition_event_medals"), read_table(spark, root, "edition_medal_summary")
+    )
+
+
+def repair_award_countries(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.repair_award_countries(root, job_dir(spark, "repair_award_countries", root), spark)
+
+
 def upsert_crawl_into_raw(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "upsert_crawl_into_raw", root)
     merged = jobs.upsert_crawl_into_raw(root, _site_pages(spark, root), out)

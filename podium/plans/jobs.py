@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from podium import DEFAULT_FOCUS_COUNTRY, release_key
 from podium.operators.html_tables import page_tables
-from podium.plans import curate, ingest, quality, reconcile, reports
+from podium.plans import corrections, curate, ingest, quality, reconcile, reports
 from podium.sources import crawl, schemas
 from podium.sources.tables import (
     input_fingerprint,
@@ -265,6 +265,21 @@ def clean_raw_layer(raw_root: str, out_root: str, spark: SparkSession, run_key:
     return _stage_all(spark, out_root, run_key, builders)["edition_event_medals"][0]
 
 
+def repair_award_countries(raw_root: str, out_root: str, spark: SparkSession, run_key: str | None = None) -> DataFrame:
+    """Write the award rows with repaired country codes under ``out_root`` and return them.
+
+    ``doubtful_awards`` lists the rows whose code is neither confirmed nor repaired.
+    The raw tables stay as they are.
+    """
+    names = ("edition_event_medals", "edition_discipline_medal_summary")
+    checked = corrections.repair_award_countries(*[read_table(spark, raw_root, n) for n in names])
+    builders = {
+        "repaired_awards": lambda: checked.drop("status"),
+        "doubtful_awards": lambda: checked.where("status = 'doubtful'").drop("status", "stored_country"),
+    }
+    return _stage_all(spark, out_root, run_key, builders)["repaired_awards"][0]
+
+
 # Merging a new crawl into the stored raw layer ------------------------------------
 
 # Raw tables replaced edition by edition, with the columns they are stored with.

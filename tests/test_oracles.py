@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from podium.plans import awards, curate, entrypoints as ep, history, quality, reconcile, reports
+from podium.plans import awards, corrections, curate, dominance, entrypoints as ep, history, quality, reconcile, reports
 from podium.sources import crawl
 
 ORACLES = {
@@ -41,6 +41,10 @@ ORACLES = {
     "event_program_history": history.EVENT_PROGRAM_HISTORY_SQL,
     "clean_raw_layer": quality.CLEAN_AWARDS_SQL,
     "diagnose_raw_layer": quality.DIAGNOSE_PAGES_SQL,
+    "weight_proof_standings": dominance.WEIGHT_PROOF_STANDINGS_SQL,
+    "share_change_drivers": dominance.SHARE_CHANGE_DRIVERS_SQL,
+    "explain_medal_mismatches": corrections.EXPLAIN_MEDAL_MISMATCHES_SQL,
+    "repair_award_countries": corrections.REPAIR_AWARD_COUNTRIES_SQL,
     "orphan_awards": quality.ORPHAN_AWARDS_SQL,
     "duplicate_award_rows": quality.DUPLICATE_AWARD_ROWS_SQL,
     "unawarded_medals": quality.UNAWARDED_MEDALS_SQL,
