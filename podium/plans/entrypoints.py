@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from podium import DEFAULT_FOCUS_COUNTRY
 from podium.operators import html_tables
-from podium.plans import awards, corrections, curate, dominance, forecast, history, ingest, jobs, quality, reconcile, reports
+from podium.plans import awards, corrections, curate, dominance, forecast, history, ingest, jobs, quality, reconcile, release, reports
 from podium.sources import crawl
 from podium.sources.tables import read_table
 from podium.sources.workspace import job_dir, stream_dir
@@ -441,6 +441,10 @@ def repair_award_countries(spark: SparkSession, root: str) -> DataFrame:
     return jobs.repair_award_countries(root, job_dir(spark, "repair_award_countries", root), spark)
 
 
+def crawl_release_gate(spark: SparkSession, root: str) -> DataFrame:
+    return release.crawl_release_gate(root, _site_pages(spark, root), job_dir(spark, "crawl_release_gate", root))
+
+
 def upsert_crawl_into_raw(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "upsert_crawl_into_raw", root)
     merged = jobs.upsert_crawl_into_raw(root, _site_pages(spark, root), out)
