@@ -56,7 +56,19 @@ def alphabet(letters_only: bool) -> np.ndarray:
     return table
 
 
-def _pieces(texts: list[str]) -> Iterator[list[tuple[int, str, str]]]:
+def _context_before(text: str, at: int, reads: np.ndarray) -> str:
+    """The characters that come before ``at`` once each run of white space is a single space."""
+    size = 16 * _CONTEXT
+    while True:
+        tail = text[max(at - size, 0) : at]
+        spaces = reads[np.frombuffer(tail.encode("utf-32-le", "replace"), np.uint32)] == 32
+        kept = np.flatnonzero(~spaces | ~np.append(False, spaces)[: len(spaces)])[-_CONTEXT:]
+        if len(kept) == _CONTEXT or size >= at:
+            return "".join(tail[i] for i in kept).rjust(_CONTEXT, "\0")
+        size *= 4
+
+
+def _pieces(texts: list[str], reads: np.ndarray) -> Iterator[list[tuple[int, str, str]]]:
     """Groups of (row, context, characters) with about ``PIECE_CHARS`` characters each."""
     group, size = [], 0
     for row, text in enumerate(texts):
@@ -65,7 +77,7 @@ def _pieces(texts: list[str]) -> Iterator[list[tuple[int, str, str]]]:
             if group and size + len(body) > PIECE_CHARS:
                 yield group
                 group, size = [], 0
-            group.append((row, text[at - _CONTEXT : at] if at else "\0" * _CONTEXT, body))
+            group.append((row, _context_before(text, at, reads), body))
             size += len(body)
     if group:
         yield group
@@ -99,7 +111,7 @@ def _count(batches: Iterator[pa.RecordBatch], reads: np.ndarray) -> Iterator[pa.
     for batch in batches:
         frame = pd.DataFrame({"g": batch.column(0).to_pylist(), "t": batch.column(1).to_pylist()})
         for name, texts in frame.groupby("g")["t"]:
-            for group in _pieces(texts.tolist()):
+            for group in _pieces(texts.tolist(), reads):
                 grams, which, _ = _windows(group, reads)
                 columns = [pa.array([name] * len(grams), pa.string())]
                 columns += [pa.array(grams[:, i].astype(np.int32)) for i in range(ORDER)]
@@ -240,7 +252,7 @@ def _assemble(codes: dict[str, int], grams: pa.Table, contexts: pa.Table, reads:
 def totals(model: Model, texts: list[str], groups: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """ln P of every text under each of ``groups``, and how many characters were scored."""
     sums, lengths = np.zeros((len(texts), len(groups))), np.zeros(len(texts), np.int64)
-    for group in _pieces(texts):
+    for group in _pieces(texts, model.reads):
         grams, which, rows = _windows(group, model.reads)
         lengths += np.bincount(rows, minlength=len(texts))
         levels = _levels(grams)

@@ -93,3 +93,21 @@ def test_junk_is_rejected_and_good_text_kept(spark, data_dir):
     share = {r.quality: r.share for r in passed.groupBy("quality").agg(F.avg(F.expr("int(NOT kept)")).alias("share")).collect()}
     assert share[0] > 0.4
     assert share[1] < 0.01
+
+
+@pytest.mark.parametrize("letters_only", [True, False])
+@pytest.mark.parametrize("piece", [1, 7, 20])
+def test_long_texts_read_alike_in_pieces(monkeypatch, letters_only, piece):
+    rng, reads = random.Random(piece), char_lm.alphabet(letters_only)
+    texts = ["".join(rng.choices("abÉ7.  \n\t", k=rng.randint(0, 150))) for _ in range(40)] + ["a" + " " * 300 + "b", " " * 100, ""]
+
+    def windows():
+        found = Counter()
+        for group in char_lm._pieces(texts, reads):
+            grams, which, rows = char_lm._windows(group, reads)
+            found.update((row, *grams[i].tolist()) for row, i in zip(rows.tolist(), which.tolist(), strict=True))
+        return found
+
+    whole = windows()
+    monkeypatch.setattr(char_lm, "PIECE_CHARS", piece)
+    assert windows() == whole
