@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.operators.spreading import tasks_for
+
 MEDALS = {"Gold": "gold", "Silver": "silver", "Bronze": "bronze"}
 """Medal names of award rows, with the column that publishes their number."""
 AWARD = ["edition_id", "discipline_id", "result_id", "event", "medal", "participant", "country"]
@@ -44,18 +46,30 @@ def repair_award_countries(awards: DataFrame, summary: DataFrame) -> DataFrame:
     country such a medal.  Another code is ``repaired`` when the rows of the same
     result and medal hold exactly one confirmed code, else ``doubtful``.  Rows without
     a code have no status.  ``stored_country`` keeps the code as stored.
+
+    Awards and medal tables are dealt by page, so one shuffle serves the comparison
+    and the teams.  Rows that name no page have no published table and no team.
     """
-    keys = ["edition_id", "discipline_id", "country"]
-    winners = _published(summary, keys).where("published > 0").select(*keys, "medal", F.lit(True).alias("confirmed"))
-    rows = awards.select(AWARD).join(winners, [*keys, "medal"], "left")
-    teams = (
-        rows.where("confirmed").dropna(subset=TEAM).groupBy(TEAM)
-        .agg(F.min("country").alias("team_country"), F.max("country").alias("other")).where("team_country = other").drop("other")
+    page = ["edition_id", "discipline_id"]
+    tasks = tasks_for(awards)
+    winners = (
+        summary.dropna(subset=[*page, "country"]).where(F.greatest(*MEDALS.values()) > 0).select(*page, "country", *MEDALS.values())
+        .repartition(tasks, *page).groupBy(*page)
+        .agg(*[F.collect_set(F.when(F.col(c) > 0, F.col("country"))).alias(f"{c}_winners") for c in MEDALS.values()])
     )
-    doubted = F.col("country").isNotNull() & F.col("confirmed").isNull()
-    status = F.when(F.col("confirmed"), "confirmed").when(doubted & F.col("team_country").isNotNull(), "repaired").when(doubted, "doubtful")
+    on_page = F.col("edition_id").isNotNull() & F.col("discipline_id").isNotNull()
+    rows = awards.select(AWARD).where(on_page).repartition(tasks, *page).join(winners, page, "left")
+    published = F.coalesce(*[F.when(F.col("medal") == m, F.col(f"{c}_winners")) for m, c in MEDALS.items()])
+    checked = rows.select(*AWARD, F.coalesce(F.array_contains(published, F.col("country")), F.lit(False)).alias("confirmed"))
+    code, team = F.when(F.col("confirmed"), F.col("country")), Window.partitionBy(*TEAM)
+    known = checked.select("*", F.min(code).over(team).alias("team_country"), F.max(code).over(team).alias("other"))
+    certain = F.col("result_id").isNotNull() & F.col("medal").isNotNull() & (F.col("team_country") == F.col("other"))
+    doubted = F.col("country").isNotNull() & ~F.col("confirmed")
+    status = F.when(F.col("confirmed"), "confirmed").when(doubted & certain, "repaired").when(doubted, "doubtful")
     country = F.when(status == "repaired", F.col("team_country")).otherwise(F.col("country"))
-    return rows.join(teams, TEAM, "left").select(*AWARD[:-1], country.alias("country"), F.col("country").alias("stored_country"), status.alias("status"))
+    stored = F.col("country").alias("stored_country")
+    elsewhere = awards.select(AWARD).where(~on_page).select(*AWARD, stored, F.when(F.col("country").isNotNull(), "doubtful").alias("status"))
+    return known.select(*AWARD[:-1], country.alias("country"), stored, status.alias("status")).union(elsewhere)
 
 
 EXPLAIN_MEDAL_MISMATCHES_SQL = """
