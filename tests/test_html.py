@@ -202,3 +202,9 @@ def test_entities_are_decoded(spark):
     text = "O&apos;Neil &ccaron; &eacute; &#269; &#x10D; &amp;apos; &AMP;lt; &nosuch; &NotEqualTilde; R&D"
     got = spark.createDataFrame([(text,)], "t string").select(html.decode_entities(F.col("t"))).first()[0]
     assert got == "O'Neil č é č č &apos; &lt; &nosuch; ≂̸ R&D"
+
+
+def test_cells_of_a_row_are_found_once(spark):
+    """Each of a cell's three parts is one search; every further mention would search the row again."""
+    rows = str(html_tables.table_rows(F.struct(F.lit("").alias("content"))))
+    assert rows.count("<(t[dh])") == 3
