@@ -12,6 +12,8 @@ A line needs only one similar line before it.  So each line is first compared
 with the earliest lines that share a prefix word and the size; only lines that
 this leaves unsettled meet every line before them.  Many variants of one line
 are thus settled by its first form, without comparing them among themselves.
+Most lines resemble no other; they are told apart when the prefix words are first
+brought together, and only the rest is stored for these comparisons.
 """
 
 from __future__ import annotations
@@ -43,8 +45,12 @@ LONG_LINE = 64
 PIECE_BYTES = 4_000_000
 """Text hashed at a time; a longer text is read whole."""
 
-ENTRY = ["word", "signature", "size", "place", "map1", "map2"]
-"""What is known of a line under each of its prefix words."""
+ENTRY = np.dtype([("word", "<i4"), ("signature", "<i8"), ("size", "<i4"), ("place", "<i4"), ("map1", "<i8"), ("map2", "<i8"), ("moment", "<i8")])
+"""What is known of a line under each of its prefix words; ``moment`` is that of the first document with the line."""
+ENTRIES_SENT = 2**19
+"""Entries that a task gathers before it deals them out by word."""
+LINES_PER_BUCKET = 2**14
+"""Lines for which there is one more bucket of words, so that buckets stay small in any corpus."""
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -189,15 +195,68 @@ def _moment(docs: DataFrame, doc_id: str) -> Column:
     return F.coalesce(moment, F.lit(-(2**63)))
 
 
-def _index(docs: DataFrame, doc_id: str, text: str, frequency) -> DataFrame:
-    """(word, signature, size, place, map1, map2, moment) of every prefix word that occurs elsewhere, a stored table.
+def _pack(entries: np.ndarray) -> bytes:
+    """The entries' first bytes, then their second ones and so on: most are zero in small numbers, which compresses well."""
+    return entries.view(np.uint8).reshape(-1, ENTRY.itemsize).T.tobytes()
 
-    ``moment`` is that of the first document with the line.
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(ENTRY.itemsize, -1).T).view(ENTRY).ravel()
+
+
+def _close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the lines of two entries for the same word may be similar, by sizes, places and maps."""
+    under, over = SIMILARITY
+    size_a, size_b = a["size"].astype(np.int64), b["size"].astype(np.int64)
+    both = size_a + size_b
+    overlap = -(-both * under // (under + over))
+    reachable = np.minimum(a["place"], b["place"]) + np.minimum(size_a - a["place"], size_b - b["place"])
+    second = np.where(np.minimum(size_a, size_b) > LONG_LINE, a["map2"] ^ b["map2"], 0).view(np.uint64)
+    first = (a["map1"] ^ b["map1"]).view(np.uint64) ^ second
+    differing = np.bitwise_count(first).astype(np.int64) + np.bitwise_count(second)
+    return (a["signature"] != b["signature"]) & (reachable >= overlap) & (differing <= both - 2 * overlap)
+
+
+def _with_partner(entries: np.ndarray) -> np.ndarray:
+    """The entries that may belong to a line similar to another one with the same word, each line once a word."""
+    under, over = SIMILARITY
+    entries = entries[np.lexsort((entries["moment"], entries["signature"], entries["size"], entries["word"]))]
+    same = (entries["word"][1:] == entries["word"][:-1]) & (entries["signature"][1:] == entries["signature"][:-1]) & (entries["size"][1:] == entries["size"][:-1])
+    entries = entries[np.append(True, ~same)[: len(entries)]]
+    word, size, met = entries["word"], entries["size"].astype(np.int64), np.zeros(len(entries), bool)
+    # Each entry looks at its neighbours in order of size, ever further away, until one is close or too large or small.
+    for way in (-1, 1):
+        looking, step = np.flatnonzero(~met), way
+        while len(looking):
+            looking = looking[(looking + step >= 0) & (looking + step < len(entries))]
+            other = looking + step
+            sized = (size[looking] * over >= size[other] * under) & (size[other] * over >= size[looking] * under)
+            looking = looking[sized & (word[looking] == word[other])]
+            found = _close(entries[looking], entries[looking + step])
+            met[looking[found]] = met[looking[found] + step] = True
+            looking, step = looking[~met[looking]], step + way
+    return entries[met]
+
+
+def _index(docs: DataFrame, doc_id: str, text: str, frequency, buckets: int) -> DataFrame:
+    """The entries of every line that may be similar to another one, a stored table.
+
+    All entries are dealt out by word once, packed; those without a possible
+    partner, which are most, go no further.
     """
     under, over = SIMILARITY
 
+    def deal(parts: list[np.ndarray]) -> pa.RecordBatch:
+        entries = np.concatenate(parts)
+        bucket = entries["word"] % buckets
+        order = np.argsort(bucket, kind="stable")
+        found, starts = np.unique(bucket[order], return_index=True)
+        packed = [_pack(part) for part in np.split(entries[order], starts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(packed, pa.binary())], ["bucket", "entries"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {}  # a line repeated in this task is sent again only from an earlier document
+        parts, gathered = [], 0
         for batch in batches:
             moments = batch.column(1).to_numpy()
             for rows, data in _pieces(batch.column(0)):
@@ -220,13 +279,25 @@ def _index(docs: DataFrame, doc_id: str, text: str, frequency) -> DataFrame:
                 maps = [np.bitwise_xor.reduceat(x, lines.starts).view(np.int64) for x in (bit, bit * half)]
                 at = np.flatnonzero((place < prefix[line]) & lines.repeats & new[line])
                 of = line[at]
+                entries = np.empty(len(at), ENTRY)
                 words = (lines.words[at] >> np.uint64(WORD_BITS - 31)).astype(np.int32)
-                columns = [words, lines.signature[of], lines.sizes[of].astype(np.int32), place[at].astype(np.int32), maps[0][of], maps[1][of], moment[of]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*ENTRY, "moment"])
-
+                for name, column in zip(ENTRY.names, [words, lines.signature[of], lines.sizes[of], place[at], maps[0][of], maps[1][of], moment[of]], strict=True):
+                    entries[name] = column
+                parts.append(entries)
+                gathered += len(entries)
+                if gathered >= ENTRIES_SENT:
+                    yield deal(parts)
+                    parts, gathered = [], 0
+        if gathered:
+            yield deal(parts)
+
+    def meet(table: pa.Table) -> pa.Table:
+        left = _with_partner(np.concatenate([_unpack(data) for data in table.column("entries").to_pylist()]))
+        return pa.table({name: np.ascontiguousarray(left[name]) for name in ENTRY.names})
+
+    dealt = docs.select(text, _moment(docs, doc_id).alias("moment")).mapInArrow(run, "bucket int, entries binary")
     schema = "word int, signature bigint, size int, place int, map1 bigint, map2 bigint, moment bigint"
-    entries = docs.select(text, _moment(docs, doc_id).alias("moment")).mapInArrow(run, schema)
-    return stored(entries.groupBy(*ENTRY).agg(F.min("moment").alias("moment")), "line-words")
+    return stored(dealt.groupBy("bucket").applyInArrow(meet, schema), "line-words")
 
 
 def _candidates(lines: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
@@ -259,7 +330,7 @@ def _place() -> Column:
 
 def _later_lines(docs: DataFrame, doc_id: str, text: str, frequency, lines: DataFrame) -> DataFrame:
     """(signature, digest) of the lines that first occur after a different line similar to them."""
-    index = _index(docs, doc_id, text, frequency)
+    index = _index(docs, doc_id, text, frequency, 1 + lines.count() // LINES_PER_BUCKET)
     earliest = index.groupBy("word", "size").agg(F.min(F.struct("moment", "signature", "place", "map1", "map2")).alias("line")).select("word", "size", "line.*")
     settled = stored(_compare(docs, doc_id, text, frequency, _candidates(index, earliest, ["word", "size"])), "settled-lines")
     # Different lines may share a signature; these are left unsettled.

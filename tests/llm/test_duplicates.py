@@ -136,3 +136,20 @@ def test_words_with_equal_hashes_differ(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.doc_id: r.removed_lines for r in line_dedup.remove_repeated_lines(table, "doc_id", "text").collect()}
     assert found == {0: [], 1: [], 2: [], 3: [], 4: [0], 5: [0], 6: [0]}
+
+
+def test_lines_without_a_similar_one_are_not_stored_by_word(spark, monkeypatch):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(rng.sample(words, 12)) for _ in range(40)]
+    table = spark.createDataFrame(list(enumerate([*texts, texts[7] + " more"])), "doc_id bigint, text string")
+    kept, write = {}, line_dedup.stored
+
+    def stored(df, name):
+        kept[name] = write(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(line_dedup, "stored", stored)
+    found = line_dedup.remove_repeated_lines(table, "doc_id", "text").where("size(removed_lines) > 0").collect()
+    assert [r.doc_id for r in found] == [40]
+    assert kept["line-words"].select("signature").distinct().count() == 2
