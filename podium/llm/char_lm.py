@@ -1,11 +1,11 @@
 """Character n-gram language models with Kneser-Ney smoothing.
 
-Counting, smoothing statistics and scoring all run as Spark jobs over whole
-texts.  :func:`fit` counts every character window of every text per group (a
-language), derives the continuation counts of the lower orders, and gives each
-n-gram of each group a 62-bit key of its own.  The model is a few sorted arrays
-with an entry for every different n-gram.  They are broadcast, so they must fit
-in the memory of the driver and of every worker.
+Counting, smoothing and scoring all run as Spark jobs over whole texts.
+:func:`fit` counts every character window of every text per group (a language),
+derives the continuation counts of the lower orders, and gives each n-gram of
+each group a 62-bit key of its own.  The model is two sorted tables with a row
+for every different n-gram and context.  Executors fetch their files from the
+shared folder, and every worker holds them as arrays; the driver never reads them.
 
 Probabilities are interpolated: an n-gram's discounted relative frequency plus
 its context's left-over weight times the probability of the shorter n-gram.
@@ -21,8 +21,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.common import stored
@@ -131,22 +133,36 @@ def _key(group, kind: int, chars):
     return high * 2**31 + low
 
 
+@functools.lru_cache(maxsize=2)
+def _load(files: tuple[str, ...]) -> list[np.ndarray]:
+    """The columns of a sorted table whose files were sent to this machine; kept for the next task, for one model."""
+    parts = [pq.ParquetFile(SparkFiles.get(f)) for f in files]
+    ends = np.cumsum([p.metadata.num_rows for p in parts])
+    columns = []
+    for i, field in enumerate(parts[0].schema_arrow):
+        column = np.empty(ends[-1], field.type.to_pandas_dtype())
+        for part, end in zip(parts, ends, strict=True):
+            column[end - part.metadata.num_rows : end] = part.read([field.name]).column(0).to_numpy()
+        columns.append(column)
+    return columns
+
+
 @dataclass
 class Model:
-    """Sorted keys of n-grams and of contexts, with their discounted counts and weights."""
+    """Where the keys of n-grams and of contexts lie, with their discounted counts and weights; small, for use in tasks."""
 
-    reads: np.ndarray
+    shared_reads: Broadcast[np.ndarray]
     groups: dict[str, int]
     vocabulary: int
-    gram_keys: np.ndarray
-    gram_counts: np.ndarray
-    context_keys: np.ndarray
-    context_totals: np.ndarray
-    context_weights: np.ndarray
+    gram_files: tuple[str, ...]
+    context_files: tuple[str, ...]
 
-    def broadcast(self, spark: SparkSession) -> Broadcast[tuple]:
-        """The model's fields for use in tasks, where ``Model(*shared.value)`` restores it."""
-        return spark.sparkContext.broadcast(tuple(vars(self).values()))
+    reads = property(lambda self: self.shared_reads.value)
+    gram_keys = property(lambda self: _load(self.gram_files)[0])
+    gram_counts = property(lambda self: _load(self.gram_files)[1])
+    context_keys = property(lambda self: _load(self.context_files)[0])
+    context_totals = property(lambda self: _load(self.context_files)[1])
+    context_weights = property(lambda self: _load(self.context_files)[2])
 
     @staticmethod
     def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,13 +202,20 @@ def _levels(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return levels[::-1]
 
 
-def _discounts(counts: np.ndarray, modified: bool) -> np.ndarray:
-    """Amounts taken off counts of 0, 1, 2 and 3 or more, estimated from how many n-grams have each."""
-    n = np.array([(counts == i).sum() for i in range(1, 5)], float)
+def _discounts(n: list[int], modified: bool) -> list[float]:
+    """Amounts taken off counts of 0, 1, 2 and 3 or more, estimated from how many n-grams have counts of 1 to 4."""
     y = n[0] / (n[0] + 2 * n[1]) if n[0] and n[1] else 0.5
-    if not modified or not n.all():
-        return np.array([0.0, y, y, y])
-    return np.clip([0.0] + [i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3)], 0.0, [0.0, 0.95, 1.95, 2.95])
+    if not modified or not all(n):
+        return [0.0, y, y, y]
+    return np.clip([0.0] + [i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3)], 0.0, [0.0, 0.95, 1.95, 2.95]).tolist()
+
+
+def _send(table: DataFrame, name: str) -> tuple[str, ...]:
+    """Sort a table by key into files that every executor fetches by itself, and name these in order."""
+    files = sorted(stored(table.orderBy("key"), name).inputFiles())
+    for file in files:
+        table.sparkSession.sparkContext.addFile(file)
+    return tuple(file.rsplit("/", 1)[1] for file in files)
 
 
 def fit(texts: DataFrame, group: str, text: str, *, letters_only: bool, modified: bool) -> Model:
@@ -211,42 +234,29 @@ def fit(texts: DataFrame, group: str, text: str, *, letters_only: bool, modified
     codes = {g: i for i, g in enumerate(sorted(r["g"] for r in counted.select("g").distinct().collect()))}
     numbers = F.create_map(*[F.lit(x) for pair in codes.items() for x in pair]) if codes else F.create_map(F.lit(""), F.lit(0))
     code = numbers[F.col("g")].cast("bigint")
-    parts, contexts, grams = [], [], counted
+    levels, grams = [], counted.select(code.alias("code"), *_GRAM, "n")
     for size in range(ORDER, 0, -1):
         chars = _GRAM[ORDER - size :]
-        if size < ORDER:  # how many different characters come before it
-            grams = counted.select("g", *_GRAM[ORDER - size - 1 :]).distinct().groupBy("g", *chars).agg(F.count(F.lit(1)).alias("n"))
-        hashed = grams.select(
-            code.alias("code"), F.lit(size).cast("tinyint").alias("size"), "n",
-            _key(code, size, [F.col(c).cast("bigint") for c in chars]).alias("key"),
-            _key(code, ORDER + size, [F.col(c).cast("bigint") for c in chars[:-1]]).alias("context"),
-        )
-        parts.append(hashed.groupBy("code", "size", "key").agg(F.sum("n").alias("n")))
-        few = [F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2)]
-        contexts.append(hashed.groupBy("code", "size", F.col("context").alias("key")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds"), *few))
-    tables = (functools.reduce(DataFrame.unionByName, p).toArrow() for p in (parts, contexts))
-    return _assemble(codes, *tables, reads, modified)
-
-
-def _assemble(codes: dict[str, int], grams: pa.Table, contexts: pa.Table, reads: np.ndarray, modified: bool) -> Model:
-    """Take the discounts of every group and order off its counts, and sort all n-grams by key."""
-    count = grams["n"].to_numpy().astype(np.float32)
-    model, of = [(t["code"].to_numpy() * 16 + t["size"].to_numpy()) for t in (grams, contexts)]
-    left = np.zeros(len(of), np.float32)
-    kinds = [contexts[c].to_numpy() for c in ("kinds", "n1", "n2")]
-    order, order_of = np.argsort(model, kind="stable"), np.argsort(of, kind="stable")
-    for one in np.unique(model):
-        rows = order[slice(*np.searchsorted(model, [one, one + 1], sorter=order))]
-        off = _discounts(count[rows], modified)
-        count[rows] -= off[np.minimum(count[rows], 3).astype(np.int8)]
-        rows = order_of[slice(*np.searchsorted(of, [one, one + 1], sorter=order_of))]
-        kind, ones, twos = (k[rows] for k in kinds)
-        left[rows] = ones * off[1] + twos * off[2] + (kind - ones - twos) * off[3]
-    total = contexts["n"].to_numpy().astype(np.float32)
-    letters = int((grams["size"].to_numpy() == 1).sum())
-    gram_keys, first = np.unique(grams["key"].to_numpy(), return_index=True)
-    context_keys, first_of = np.unique(contexts["key"].to_numpy(), return_index=True)
-    return Model(reads, codes, letters + 1, gram_keys, count[first], context_keys, total[first_of], (left / np.maximum(total, 1))[first_of])
+        levels.append(grams.select(
+            "code", F.lit(size).alias("size"), "n",
+            _key(F.col("code"), size, [F.col(c).cast("bigint") for c in chars]).alias("key"),
+            _key(F.col("code"), ORDER + size, [F.col(c).cast("bigint") for c in chars[:-1]]).alias("context"),
+        ))
+        # A shorter n-gram counts how many different characters come before it.
+        grams = grams.groupBy("code", *chars[1:]).agg(F.count(F.lit(1)).alias("n"))
+    found = stored(functools.reduce(DataFrame.unionByName, levels), "n-grams")
+    few = [F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)]
+    sizes = found.groupBy("code", "size").agg(F.count(F.lit(1)).alias("kinds"), *few).collect()
+    taken = [(r["code"], r["size"], _discounts([r[f"n{i}"] for i in range(1, 5)], modified)) for r in sizes]
+    off = F.broadcast(texts.sparkSession.createDataFrame(taken, "code bigint, size int, off array<double>"))
+    count = (F.col("n").cast("float") - F.col("off")[F.least("n", F.lit(3)).cast("int")]).cast("float")
+    contexts = found.groupBy("code", "size", F.col("context").alias("key")).agg(F.sum("n").cast("float").alias("total"), F.count(F.lit(1)).alias("kinds"), *few[:2])
+    left = F.col("n1") * F.col("off")[1] + F.col("n2") * F.col("off")[2] + (F.col("kinds") - F.col("n1") - F.col("n2")) * F.col("off")[3]
+    return Model(
+        shared, codes, 1 + sum(r["kinds"] for r in sizes if r["size"] == 1),
+        _send(found.join(off, ["code", "size"]).select("key", count.alias("count")), "n-gram-counts"),
+        _send(contexts.join(off, ["code", "size"]).select("key", "total", (left.cast("float") / F.col("total")).cast("float").alias("weight")), "context-weights"),
+    )
 
 
 def totals(model: Model, texts: list[str], groups: list[str]) -> tuple[np.ndarray, np.ndarray]:

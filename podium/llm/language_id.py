@@ -47,14 +47,12 @@ def identify(docs: DataFrame, model: Model, text: str, into: str = "identified")
     replaced; equal cross-entropies go to the language first in the alphabet.
     """
     docs = docs.drop(into)
-    shared = model.broadcast(docs.sparkSession)
     at = docs.columns.index(next(c for c in docs.columns if c.lower() == text.lower()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Model(*shared.value)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, _identify(known, batch.column(at).to_pylist())], [*batch.schema.names, into]
+                [*batch.columns, _identify(model, batch.column(at).to_pylist())], [*batch.schema.names, into]
             )
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(into, RESULT)]))

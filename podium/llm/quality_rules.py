@@ -49,16 +49,14 @@ def measure(docs: DataFrame, model: Model, text: str, language: str, into: str =
     is replaced.
     """
     docs = docs.drop(into)
-    shared = model.broadcast(docs.sparkSession)
     lower = [c.lower() for c in docs.columns]
     text_at, language_at = lower.index(text.lower()), lower.index(language.lower())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Model(*shared.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(text_at).to_pylist()]
             languages = [g or "" for g in batch.column(language_at).to_pylist()]
-            columns = [*_counts(texts), _log_perplexity(known, texts, languages)]
+            columns = [*_counts(texts), _log_perplexity(model, texts, languages)]
             n_words, n_repeat = columns[0], columns[4]
             columns.insert(6, (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEATED_PERCENT * n_words))
             arrays = [pa.array(c, from_pandas=True) for c in columns]

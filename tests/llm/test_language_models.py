@@ -2,6 +2,7 @@
 
 import math
 import os
+import pickle
 import random
 from collections import Counter
 
@@ -41,6 +42,8 @@ def test_every_n_gram_has_its_own_count(spark):
     contexts = {(g, t[i - size : i - 1]) for g, t in padded for size in range(1, 6) for i in range(5, len(t) + 1)}
     assert len(model.gram_keys) == len(grams)
     assert len(model.context_keys) == len(contexts)
+    # The driver holds no n-grams, only where they are.
+    assert sum(len(pickle.dumps(value)) for name, value in vars(model).items() if name != "shared_reads") < 5000
 
 
 def test_language_of_odd_rows(odd_docs, no_docs):
