@@ -21,6 +21,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterator
 from hashlib import blake2b
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -135,7 +136,8 @@ class _Lines:
         rank = frequency[hashes >> np.uint64(64 - TABLE_BITS)].astype(np.uint64)
         word = (rank << np.uint64(WORD_BITS)) | (hashes >> np.uint64(64 - WORD_BITS))
         if len(breaks) < 2 ** (64 - WORD_BITS - RANK_BITS):
-            line_word = np.unique((line << np.uint64(WORD_BITS + RANK_BITS)) | word)
+            line_word = np.sort((line << np.uint64(WORD_BITS + RANK_BITS)) | word)  # far faster here than np.unique
+            line_word = line_word[np.append(True, line_word[1:] != line_word[:-1])[: len(line_word)]]
             line, word = line_word >> np.uint64(WORD_BITS + RANK_BITS), line_word & np.uint64(2 ** (WORD_BITS + RANK_BITS) - 1)
         else:
             order = np.lexsort((word, line))
@@ -154,33 +156,36 @@ class _Lines:
         self.signature = _mix(sums).view(np.int64)
 
 
-def _read_lines(docs: DataFrame, doc_id: str, text: str, frequency, wanted=None) -> DataFrame:
-    """(doc_id, text_hash, line, signature, digest) of every line with a word.
-
-    With ``wanted``, a bit map of signatures, only the lines that may be in it,
-    and their ``words``.
-    """
+def _read_lines(docs: DataFrame, doc_id: str, text: str, frequency) -> DataFrame:
+    """(doc_id, text_hash, line, signature, digest) of every line with a word."""
     kind = docs.schema[doc_id].dataType.simpleString()
-    names = ["doc_id", "text_hash", "line", "signature", "digest"] + ["words"] * bool(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data in _pieces(batch.column(2)):
                 lines = _Lines(data, frequency.value)
-                keep = np.ones(len(lines.sizes), bool)
-                if wanted:
-                    slot = lines.signature.view(np.uint64) >> np.uint64(64 - TABLE_BITS)
-                    keep &= (wanted.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                at = pa.array(rows[lines.text[keep]])
-                columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(lines.number[keep].astype(np.int32)), pa.array(lines.signature[keep])]
-                words = [sorted(set(data[a:b].split())) for a, b in zip(lines.start[keep].tolist(), lines.end[keep].tolist(), strict=True)]
-                columns.append(pa.array([blake2b(b" ".join(w), digest_size=16).digest() for w in words], pa.binary()))
-                if wanted:
-                    columns.append(pa.array(words, pa.list_(pa.binary())).cast(pa.list_(pa.string())))
-                yield pa.RecordBatch.from_arrays(columns, names)
+                at = pa.array(rows[lines.text])
+                columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(lines.number.astype(np.int32)), pa.array(lines.signature)]
+                digests = [blake2b(b" ".join(sorted(set(data[a:b].split()))), digest_size=16).digest() for a, b in zip(lines.start.tolist(), lines.end.tolist(), strict=True)]
+                columns.append(pa.array(digests, pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "line", "signature", "digest"])
 
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text)
-    return keyed.mapInArrow(run, f"doc_id {kind}, text_hash bigint, line int, signature bigint, digest binary" + ", words array<string>" * bool(wanted))
+    return keyed.mapInArrow(run, f"doc_id {kind}, text_hash bigint, line int, signature bigint, digest binary")
+
+
+def _fetch_words(docs: DataFrame, doc_id: str, text: str, lines: DataFrame, index: DataFrame) -> DataFrame:
+    """(signature, digest, first, words) of every different line in the index, a stored table."""
+    met = _may_match(lines, "signature", index, "hit").where("hit").join(index.select("signature").distinct(), "signature", "left_semi")
+    firsts = met.groupBy("signature", "digest").agg(F.min(_place()).alias("first"))
+    firsts = stored(firsts.withColumn("key", F.xxhash64("first.doc_id", "first.text_hash", "first.line")), "first-lines")
+    parted = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
+    found = _may_match(parted.withColumn("key", F.xxhash64("doc_id", "text_hash", "line")), "key", firsts, "hit").where("hit").drop("hit", "key")
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")) & (F.col("line") == F.col("first.line"))
+    lower = F.translate("content", ascii_uppercase, ascii_lowercase)
+    words = F.array_distinct(F.array_remove(F.split(lower, "[\\x09-\\x0D ]+"), ""))
+    read = found.join(firsts, same).select("signature", "digest", "first", words.alias("words"))
+    return stored(read.dropDuplicates(["signature", "digest"]), "line-texts")
 
 
 def _moment(docs: DataFrame, doc_id: str) -> Column:
@@ -331,27 +336,20 @@ def _place() -> Column:
 def _later_lines(docs: DataFrame, doc_id: str, text: str, frequency, lines: DataFrame) -> DataFrame:
     """(signature, digest) of the lines that first occur after a different line similar to them."""
     index = _index(docs, doc_id, text, frequency, 1 + lines.count() // LINES_PER_BUCKET)
+    words = _fetch_words(docs, doc_id, text, lines, index)
     earliest = index.groupBy("word", "size").agg(F.min(F.struct("moment", "signature", "place", "map1", "map2")).alias("line")).select("word", "size", "line.*")
-    settled = stored(_compare(docs, doc_id, text, frequency, _candidates(index, earliest, ["word", "size"])), "settled-lines")
+    settled = stored(_compare(words, _candidates(index, earliest, ["word", "size"])), "settled-lines")
     # Different lines may share a signature; these are left unsettled.
     digest = F.xxhash64("digest")
     shared = lines.groupBy("signature").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low != high")
     done = settled.join(shared, "signature", "left_anti").select("signature")
     unsettled = index.join(done, "signature", "left_anti")
-    return settled.union(_compare(docs, doc_id, text, frequency, _candidates(unsettled, index, ["word"])))
+    return settled.union(_compare(words, _candidates(unsettled, index, ["word"])))
 
 
-def _compare(docs: DataFrame, doc_id: str, text: str, frequency, candidates: DataFrame) -> DataFrame:
+def _compare(lines: DataFrame, candidates: DataFrame) -> DataFrame:
     """(signature, digest) of the later line of every candidate pair whose words are similar."""
     pairs = stored(candidates, "line-candidates")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("signature"))
-    slot = F.shiftrightunsigned("signature", 64 - TABLE_BITS)
-    # A bit map of fixed size says which lines may be candidates; the join below decides.
-    hits = ends.select((slot / 8).cast("int").alias("byte"), F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (slot % 8).cast("int") + 1).alias("bit"))
-    found, bits = hits.groupBy("byte").agg(F.bit_or("bit").cast("int").alias("bits")).toArrow(), np.zeros(2 ** (TABLE_BITS - 3), np.uint8)
-    bits[found.column("byte").to_numpy()] = found.column("bits").to_numpy()
-    read = _read_lines(docs, doc_id, text, frequency, docs.sparkSession.sparkContext.broadcast(bits))
-    lines = read.groupBy("signature", "digest").agg(F.min(_place()).alias("first"), F.any_value("words").alias("words"))
     first, second = (lines.select(F.col("signature").alias(c), F.col("first").alias(f"first_{c}"), F.col("words").alias(f"words_{c}"), F.struct("signature", "digest").alias(f"line_{c}")) for c in "ab")
     common = F.size(F.array_intersect("words_a", "words_b"))
     union = F.size("words_a") + F.size("words_b") - common

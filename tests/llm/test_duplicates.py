@@ -153,3 +153,15 @@ def test_lines_without_a_similar_one_are_not_stored_by_word(spark, monkeypatch):
     found = line_dedup.remove_repeated_lines(table, "doc_id", "text").where("size(removed_lines) > 0").collect()
     assert [r.doc_id for r in found] == [40]
     assert kept["line-words"].select("signature").distinct().count() == 2
+
+
+def test_texts_are_taken_apart_three_times(spark, monkeypatch):
+    """For word frequencies, digests and the index; candidates are then fetched by their place, and the last call only removes lines."""
+    first = "\n a\x0bB c\x0cd\re  f"
+    table = spark.createDataFrame([(None, first), (None, first), (1, "x\nf e d C b"), (2, "a b c d\n\nA b c d e F g")], "doc_id bigint, text string")
+    calls, frame = [], type(table)
+    run = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda self, *args, **kwargs: calls.append(args) or run(self, *args, **kwargs))
+    found = line_dedup.remove_repeated_lines(table, "doc_id", "text").collect()
+    assert sorted((r.doc_id or 0, r.removed_lines) for r in found) == [(0, []), (0, []), (1, [1]), (2, [2])]
+    assert len(calls) == 4
