@@ -5,20 +5,19 @@ rare to frequent; two sets that are similar enough must share a word within a
 short prefix of this order.  Lines meet by their prefix words, and the words'
 positions, the sets' sizes and a bit map of each set rule out most pairs before
 the sets themselves are compared.  Up to there words are known by a hash, which
-only decides what is compared: similar lines are told by the words themselves,
-equal ones by a cryptographic digest of all their words.
-
-A line needs only one similar line before it.  So each line is first compared
-with the earliest lines that share a prefix word and the size; only lines that
-this leaves unsettled meet every line before them.  Many variants of one line
-are thus settled by its first form, without comparing them among themselves.
-Most lines resemble no other; they are told apart when the prefix words are first
-brought together, and only the rest is stored for these comparisons.
+only decides what is compared: similar lines are told by the words themselves.
+Lines of the same characters, apart from case, are equal by a cryptographic digest.
+
+A line needs only one similar line before it.  When the prefix words are first
+brought together, each line is given one earlier line that may be similar; most
+lines have none and go no further.  If the words show that these two are not
+similar, the line looks for another one by a semi join, which ends at the first.
+So no step returns more rows than lines have prefix words, however many variants
+of a line there are.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from hashlib import blake2b
 from string import ascii_lowercase, ascii_uppercase
@@ -41,10 +40,10 @@ WORD_BITS = 38
 """Bits of a word's hash by which it is known."""
 RANK_BITS = 6
 """Bits for the magnitude of a word's frequency."""
-LONG_LINE = 64
-"""Different words beyond which a line has a second bit map, as one of 64 bits no longer tells lines apart."""
-PIECE_BYTES = 4_000_000
-"""Text hashed at a time; a longer text is read whole."""
+PIECE_BYTES = 2**17
+"""Text hashed at a time, so little that it stays in a processor's cache; a longer text is read whole."""
+COUNT_BITS = 20
+"""Word frequencies are added up in blocks of this many bits."""
 
 ENTRY = np.dtype([("word", "<i4"), ("signature", "<i8"), ("size", "<i4"), ("place", "<i4"), ("map1", "<i8"), ("map2", "<i8"), ("moment", "<i8")])
 """What is known of a line under each of its prefix words; ``moment`` is that of the first document with the line."""
@@ -103,38 +102,41 @@ def _hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return _mix((total[ends] - total[starts]) * _powers(pow(_BASE, -1, 2**64), size)[starts]), starts
 
 
-def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
-    """The magnitude of how often words with each hash occur: 1 for once, 2 for two or three times, and so on."""
+def _frequencies(lines: DataFrame) -> np.ndarray:
+    """The magnitude of how many lines have words with each hash: 1 for one, 2 for two or three, and so on."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2**TABLE_BITS, np.uint32)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for _, data in _pieces(batch.column(0)):
-                slots, n = np.unique(_hash_words(data)[0] >> np.uint64(64 - TABLE_BITS), return_counts=True)
-                counts[slots] += n.astype(np.uint32)
-        slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots].astype(np.int64))], ["slot", "n"])
+            for block, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                slots, counts = np.frombuffer(data, np.uint32).reshape(2, -1)
+                sums.setdefault(block, np.zeros(2**COUNT_BITS, np.int64))[slots] += counts
+        for block, counts in sums.items():
+            magnitudes = np.frexp(counts.astype(np.float64))[1].astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([magnitudes.tobytes()], pa.binary())], ["block", "counts"])
 
-    sums = docs.select(text).mapInArrow(run, "slot int, n bigint").groupBy("slot").agg(F.length(F.bin(F.sum("n"))).cast("tinyint").alias("n"))
-    found, table = sums.toArrow(), np.zeros(2**TABLE_BITS, np.uint8)
-    table[found.column("slot").to_numpy()] = found.column("n").to_numpy()
-    return table
+    found = lines.where("block IS NOT NULL").select("block", "counts").repartition("block").mapInArrow(add, "block int, counts binary").toArrow()
+    table = np.zeros((2 ** (TABLE_BITS - COUNT_BITS), 2**COUNT_BITS), np.uint8)
+    for block, data in zip(found.column("block").to_pylist(), found.column("counts").to_pylist(), strict=True):
+        table[block] = np.frombuffer(data, np.uint8)
+    return table.ravel()
 
 
 class _Lines:
     """The word sets of some lines, as one array of words sorted by line and rarity.
 
     A word is known by ``WORD_BITS`` bits of its hash and sorted by the magnitude
-    of its frequency, then by these bits.
+    of its frequency, if that is given, then by these bits.
     """
 
-    def __init__(self, data: bytes, frequency: np.ndarray):
+    def __init__(self, data: bytes, frequency: np.ndarray | None = None):
         hashes, starts = _hash_words(data)
         chars = np.frombuffer(data, np.uint8)
         breaks = np.flatnonzero((chars == 10) | (chars == 12))
         line = np.searchsorted(breaks, starts).astype(np.uint64)
-        rank = frequency[hashes >> np.uint64(64 - TABLE_BITS)].astype(np.uint64)
-        word = (rank << np.uint64(WORD_BITS)) | (hashes >> np.uint64(64 - WORD_BITS))
+        word = hashes >> np.uint64(64 - WORD_BITS)
+        if frequency is not None:
+            word |= frequency[hashes >> np.uint64(64 - TABLE_BITS)].astype(np.uint64) << np.uint64(WORD_BITS)
         if len(breaks) < 2 ** (64 - WORD_BITS - RANK_BITS):
             line_word = np.sort((line << np.uint64(WORD_BITS + RANK_BITS)) | word)  # far faster here than np.unique
             line_word = line_word[np.append(True, line_word[1:] != line_word[:-1])[: len(line_word)]]
@@ -156,36 +158,38 @@ class _Lines:
         self.signature = _mix(sums).view(np.int64)
 
 
-def _read_lines(docs: DataFrame, doc_id: str, text: str, frequency) -> DataFrame:
-    """(doc_id, text_hash, line, signature, digest) of every line with a word."""
+def _read_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(doc_id, text_hash, line, signature, digest) of every line with a word, a stored table.
+
+    Its rows with a ``block`` instead hold, in ``counts``, in how many of a task's
+    lines words occur.
+    """
     kind = docs.schema[doc_id].dataType.simpleString()
+    schema = f"doc_id {kind}, text_hash bigint, line int, signature bigint, digest binary, block int, counts binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, types = np.zeros(2**TABLE_BITS, np.uint32), None
         for batch in batches:
+            types = [batch.column(0).type, pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
+            made = []
             for rows, data in _pieces(batch.column(2)):
-                lines = _Lines(data, frequency.value)
-                at = pa.array(rows[lines.text])
+                lines = _Lines(data)
+                np.add.at(counts, (lines.words >> np.uint64(WORD_BITS - TABLE_BITS)).astype(np.int64), np.uint32(1))
+                n, at = len(lines.starts), pa.array(rows[lines.text])
+                digests = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(lines.start.tolist(), lines.end.tolist(), strict=True)]
                 columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(lines.number.astype(np.int32)), pa.array(lines.signature)]
-                digests = [blake2b(b" ".join(sorted(set(data[a:b].split()))), digest_size=16).digest() for a, b in zip(lines.start.tolist(), lines.end.tolist(), strict=True)]
-                columns.append(pa.array(digests, pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "line", "signature", "digest"])
-
+                made.append([*columns, pa.array(digests, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())])
+            if made:
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays(parts) for parts in zip(*made, strict=True)], names=names)
+        for block, part in enumerate(counts.reshape(-1, 2**COUNT_BITS)):
+            slots = np.flatnonzero(part)
+            if len(slots):
+                packed = np.stack([slots.astype(np.uint32), part[slots]]).tobytes()
+                yield pa.RecordBatch.from_arrays([*(pa.nulls(1, t) for t in types[:5]), pa.array([block], pa.int32()), pa.array([packed], pa.binary())], names=names)
+
+    names = [column.split()[0] for column in schema.split(", ")]
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text)
-    return keyed.mapInArrow(run, f"doc_id {kind}, text_hash bigint, line int, signature bigint, digest binary")
-
-
-def _fetch_words(docs: DataFrame, doc_id: str, text: str, lines: DataFrame, index: DataFrame) -> DataFrame:
-    """(signature, digest, first, words) of every different line in the index, a stored table."""
-    met = _may_match(lines, "signature", index, "hit").where("hit").join(index.select("signature").distinct(), "signature", "left_semi")
-    firsts = met.groupBy("signature", "digest").agg(F.min(_place()).alias("first"))
-    firsts = stored(firsts.withColumn("key", F.xxhash64("first.doc_id", "first.text_hash", "first.line")), "first-lines")
-    parted = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    found = _may_match(parted.withColumn("key", F.xxhash64("doc_id", "text_hash", "line")), "key", firsts, "hit").where("hit").drop("hit", "key")
-    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")) & (F.col("line") == F.col("first.line"))
-    lower = F.translate("content", ascii_uppercase, ascii_lowercase)
-    words = F.array_distinct(F.array_remove(F.split(lower, "[\\x09-\\x0D ]+"), ""))
-    read = found.join(firsts, same).select("signature", "digest", "first", words.alias("words"))
-    return stored(read.dropDuplicates(["signature", "digest"]), "line-texts")
+    return stored(keyed.mapInArrow(run, schema), "lines")
 
 
 def _moment(docs: DataFrame, doc_id: str) -> Column:
@@ -209,38 +213,44 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(ENTRY.itemsize, -1).T).view(ENTRY).ravel()
 
 
-def _close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether the lines of two entries for the same word may be similar, by sizes, places and maps."""
-    under, over = SIMILARITY
-    size_a, size_b = a["size"].astype(np.int64), b["size"].astype(np.int64)
-    both = size_a + size_b
-    overlap = -(-both * under // (under + over))
-    reachable = np.minimum(a["place"], b["place"]) + np.minimum(size_a - a["place"], size_b - b["place"])
-    second = np.where(np.minimum(size_a, size_b) > LONG_LINE, a["map2"] ^ b["map2"], 0).view(np.uint64)
-    first = (a["map1"] ^ b["map1"]).view(np.uint64) ^ second
-    differing = np.bitwise_count(first).astype(np.int64) + np.bitwise_count(second)
-    return (a["signature"] != b["signature"]) & (reachable >= overlap) & (differing <= both - 2 * overlap)
+def _with_partner(entries: np.ndarray) -> pa.Table:
+    """The entries that may belong to a line similar to another one with the same word, each line once a word.
 
-
-def _with_partner(entries: np.ndarray) -> np.ndarray:
-    """The entries that may belong to a line similar to another one with the same word, each line once a word."""
+    ``partner`` is the signature of such a line that may come first, null if there
+    is none, and ``apart`` the number of bits in which the two lines' maps differ.
+    """
     under, over = SIMILARITY
-    entries = entries[np.lexsort((entries["moment"], entries["signature"], entries["size"], entries["word"]))]
-    same = (entries["word"][1:] == entries["word"][:-1]) & (entries["signature"][1:] == entries["signature"][:-1]) & (entries["size"][1:] == entries["size"][:-1])
-    entries = entries[np.append(True, ~same)[: len(entries)]]
-    word, size, met = entries["word"], entries["size"].astype(np.int64), np.zeros(len(entries), bool)
-    # Each entry looks at its neighbours in order of size, ever further away, until one is close or too large or small.
+    group = (entries["word"].astype(np.int64) << 32) | entries["size"]
+    order = np.lexsort((entries["moment"], entries["signature"], group))
+    group, signature = group[order], entries["signature"][order]
+    first = np.append(True, (group[1:] != group[:-1]) | (signature[1:] != signature[:-1]))[: len(order)]
+    entries = entries[order[first]]
+    columns = {name: np.ascontiguousarray(entries[name]) for name in ENTRY.names}
+    word, signature, size, place, map1, map2, moment = columns.values()
+    size, map1, map2, n = size.astype(np.int64), map1.view(np.uint64), map2.view(np.uint64), len(entries)
+    met, later, partner, apart = np.zeros(n, bool), np.zeros(n, bool), np.zeros(n, np.int64), np.zeros(n, np.int32)
+    # Each entry looks at its neighbours in order of size, ever further away, until one is close and no later, or too large or small.
     for way in (-1, 1):
-        looking, step = np.flatnonzero(~met), way
+        looking, step = np.flatnonzero(~later), way
         while len(looking):
-            looking = looking[(looking + step >= 0) & (looking + step < len(entries))]
+            looking = looking[(looking + step >= 0) & (looking + step < n)]
             other = looking + step
-            sized = (size[looking] * over >= size[other] * under) & (size[other] * over >= size[looking] * under)
-            looking = looking[sized & (word[looking] == word[other])]
-            found = _close(entries[looking], entries[looking + step])
-            met[looking[found]] = met[looking[found] + step] = True
-            looking, step = looking[~met[looking]], step + way
-    return entries[met]
+            sized = (word[looking] == word[other]) & (size[looking] * over >= size[other] * under) & (size[other] * over >= size[looking] * under)
+            looking, other = looking[sized], other[sized]
+            both = size[looking] + size[other]
+            overlap = -(-both * under // (under + over))
+            differing = np.bitwise_count(map1[looking] ^ map1[other]).astype(np.int32) + np.bitwise_count(map2[looking] ^ map2[other])
+            near = np.flatnonzero(differing <= both - 2 * overlap)
+            a, b = looking[near], other[near]
+            reachable = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
+            near = near[(signature[a] != signature[b]) & (reachable >= overlap[near])]
+            for a, b in ((looking[near], other[near]), (other[near], looking[near])):
+                met[a] = True
+                before = moment[b] <= moment[a]
+                later[a[before]], partner[a[before]], apart[a[before]] = True, signature[b[before]], differing[near[before]]
+            looking, step = looking[~later[looking]], step + way
+    found = {name: column[met] for name, column in columns.items()}
+    return pa.table(found | {"partner": pa.array(partner[met], mask=~later[met]), "apart": apart[met]})
 
 
 def _index(docs: DataFrame, doc_id: str, text: str, frequency, buckets: int) -> DataFrame:
@@ -268,20 +278,18 @@ def _index(docs: DataFrame, doc_id: str, text: str, frequency, buckets: int) ->
                 lines = _Lines(data, frequency.value)
                 if not len(lines.starts):
                     continue
-                signatures, moment = lines.signature.tolist(), moments[rows[lines.text]]
-                new = np.zeros(len(signatures), bool)
-                for i, at in zip(np.flatnonzero(lines.sizes >= LEAST_NEAR_WORDS).tolist(), moment[lines.sizes >= LEAST_NEAR_WORDS].tolist(), strict=True):
-                    before = known.get(signatures[i])
-                    if before is None or at < before:
-                        known[signatures[i]] = at
+                new, moment = np.zeros(len(lines.starts), bool), moments[rows[lines.text]]
+                long = np.flatnonzero(lines.sizes >= LEAST_NEAR_WORDS)
+                for i, signature, at in zip(long.tolist(), lines.signature[long].tolist(), moment[long].tolist(), strict=True):
+                    if at < known.get(signature, at + 1):
+                        known[signature] = at
                         new[i] = True
                 line = np.repeat(np.arange(len(lines.starts)), lines.sizes)
                 place = np.arange(len(line)) - lines.starts[line]
                 prefix = lines.sizes + (-lines.sizes * under // over) + 1  # size - ceil(similarity * size) + 1
-                # Each word flips a bit of its line's map; in long lines, half of the words flip one of a second map too.
+                # Each word flips a bit of one of its line's two maps.
                 bit, half = np.uint64(1) << (lines.words & np.uint64(63)), (lines.words >> np.uint64(6)) & np.uint64(1)
-                half &= lines.sizes[line] > LONG_LINE
-                maps = [np.bitwise_xor.reduceat(x, lines.starts).view(np.int64) for x in (bit, bit * half)]
+                maps = [np.bitwise_xor.reduceat(x, lines.starts).view(np.int64) for x in (bit * half, bit * (np.uint64(1) - half))]
                 at = np.flatnonzero((place < prefix[line]) & lines.repeats & new[line])
                 of = line[at]
                 entries = np.empty(len(at), ENTRY)
@@ -297,64 +305,63 @@ def _index(docs: DataFrame, doc_id: str, text: str, frequency, buckets: int) ->
             yield deal(parts)
 
     def meet(table: pa.Table) -> pa.Table:
-        left = _with_partner(np.concatenate([_unpack(data) for data in table.column("entries").to_pylist()]))
-        return pa.table({name: np.ascontiguousarray(left[name]) for name in ENTRY.names})
+        return _with_partner(np.concatenate([_unpack(data) for data in table.column("entries").to_pylist()]))
 
     dealt = docs.select(text, _moment(docs, doc_id).alias("moment")).mapInArrow(run, "bucket int, entries binary")
-    schema = "word int, signature bigint, size int, place int, map1 bigint, map2 bigint, moment bigint"
+    schema = "word int, signature bigint, size int, place int, map1 bigint, map2 bigint, moment bigint, partner bigint, apart int"
     return stored(dealt.groupBy("bucket").applyInArrow(meet, schema), "line-words")
 
 
-def _candidates(lines: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    """Pairs of signatures that meet by ``keys``, pass all filters and have the second no later, once each."""
-    a, b = lines.alias("a"), others.alias("b")
-    under, over = SIMILARITY
-    size_a, size_b = F.col("a.size"), F.col("b.size")
-    both = size_a + size_b
-    overlap = F.ceil(both * under / F.lit(float(under + over)) - 1e-9)
-    reachable = F.least("a.place", "b.place") + F.least(size_a - F.col("a.place"), size_b - F.col("b.place"))
-    apart = both - 2 * overlap
-    differing, second = (F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}")) for m in ("map1", "map2"))
-    # Two long lines are compared by the words in the second map and by those that are not.
-    second = F.when(F.least(size_a, size_b) > LONG_LINE, second).otherwise(F.lit(0).cast("bigint"))
-    close = F.bit_count(differing.bitwiseXOR(second)) + F.bit_count(second) <= apart
-    ordered = (F.col("a.signature") != F.col("b.signature")) & (F.col("b.moment") <= F.col("a.moment"))
-    met = functools.reduce(Column.__and__, (F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys))
-    sized = (size_a * over >= size_b * under) & (size_b * over >= size_a * under)
-    return (
-        a.join(b, met & ordered & sized & (reachable >= overlap) & close)
-        .select(F.least("a.signature", "b.signature").alias("a"), F.greatest("a.signature", "b.signature").alias("b"))
-        .distinct()
-    )
-
-
 def _place() -> Column:
     """What orders lines."""
     return F.struct("doc_id", "text_hash", "line")
 
 
-def _later_lines(docs: DataFrame, doc_id: str, text: str, frequency, lines: DataFrame) -> DataFrame:
-    """(signature, digest) of the lines that first occur after a different line similar to them."""
-    index = _index(docs, doc_id, text, frequency, 1 + lines.count() // LINES_PER_BUCKET)
-    words = _fetch_words(docs, doc_id, text, lines, index)
-    earliest = index.groupBy("word", "size").agg(F.min(F.struct("moment", "signature", "place", "map1", "map2")).alias("line")).select("word", "size", "line.*")
-    settled = stored(_compare(words, _candidates(index, earliest, ["word", "size"])), "settled-lines")
-    # Different lines may share a signature; these are left unsettled.
-    digest = F.xxhash64("digest")
-    shared = lines.groupBy("signature").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low != high")
-    done = settled.join(shared, "signature", "left_anti").select("signature")
-    unsettled = index.join(done, "signature", "left_anti")
-    return settled.union(_compare(words, _candidates(unsettled, index, ["word"])))
+def _fetch_words(docs: DataFrame, doc_id: str, text: str, lines: DataFrame) -> DataFrame:
+    """(signature, digest, first, words) of every different line in ``lines``."""
+    firsts = lines.groupBy("signature", "digest").agg(F.min(_place()).alias("first"))
+    of_doc, of_line = F.xxhash64("first.doc_id", "first.text_hash"), F.xxhash64("first.doc_id", "first.text_hash", "first.line")
+    firsts = stored(firsts.withColumns({"doc_key": of_doc, "key": of_line}), "first-lines")
+    own = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    own = _may_match(own.withColumn("doc_key", F.xxhash64("doc_id", "text_hash")), "doc_key", firsts, "hit").where("hit")
+    parted = own.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    found = _may_match(parted.withColumn("key", F.xxhash64("doc_id", "text_hash", "line")), "key", firsts, "hit").where("hit").drop("hit", "key")
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")) & (F.col("line") == F.col("first.line"))
+    lower = F.translate("content", ascii_uppercase, ascii_lowercase)
+    words = F.array_distinct(F.array_remove(F.split(lower, "[\\x09-\\x0D ]+"), ""))
+    return found.join(firsts, same).select("signature", "digest", "first", words.alias("words")).dropDuplicates(["signature", "digest"])
 
 
-def _compare(lines: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(signature, digest) of the later line of every candidate pair whose words are similar."""
-    pairs = stored(candidates, "line-candidates")
-    first, second = (lines.select(F.col("signature").alias(c), F.col("first").alias(f"first_{c}"), F.col("words").alias(f"words_{c}"), F.struct("signature", "digest").alias(f"line_{c}")) for c in "ab")
-    common = F.size(F.array_intersect("words_a", "words_b"))
-    union = F.size("words_a") + F.size("words_b") - common
-    similar = pairs.join(first, "a").join(second, "b").where(common * SIMILARITY[1] >= union * SIMILARITY[0])
-    return similar.select(F.when(F.col("first_a") < F.col("first_b"), F.col("line_b")).otherwise(F.col("line_a")).alias("line")).select("line.*").distinct()
+def _follows_similar() -> Column:
+    """Whether line ``b`` is similar to line ``a`` and first occurs before it."""
+    under, over = SIMILARITY
+    common = F.size(F.array_intersect("a.words", "b.words"))
+    return (F.col("b.first") < F.col("a.first")) & (common * (under + over) >= (F.size("a.words") + F.size("b.words")) * under)
+
+
+def _search(lines: DataFrame, others: DataFrame) -> DataFrame:
+    """(signature, digest) of the lines that share a key with a similar line before them."""
+    under, over = SIMILARITY
+    size_a, size_b = F.col("a.size"), F.col("b.size")
+    both = size_a + size_b
+    overlap = F.ceil(both * under / F.lit(float(under + over)) - 1e-9)
+    reachable = F.least("a.place", "b.place") + F.least(size_a - F.col("a.place"), size_b - F.col("b.place"))
+    first, second = (F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in ("map1", "map2"))
+    close = (reachable >= overlap) & (first + second <= both - 2 * overlap)
+    met = (F.col("a.key") == F.col("b.key")) & close & _follows_similar()
+    return lines.alias("a").join(others.alias("b"), met, "left_semi").select("signature", "digest")
+
+
+def _later_lines(texts: DataFrame, keyed: DataFrame) -> DataFrame:
+    """(signature, digest) of the lines in ``texts`` that first occur after a different line similar to them."""
+    others = F.array_compact(F.array("partner", F.when(~F.col("head"), F.col("signature"))))
+    pairs = texts.withColumn("other", F.explode(others)).alias("a").join(texts.where("head").alias("b"), F.col("a.other") == F.col("b.signature"))
+    settled = stored(pairs.where(_follows_similar()).select("a.signature", "a.digest").distinct(), "settled-lines")
+    unsettled = texts.where("partner IS NOT NULL OR NOT head").join(settled, ["signature", "digest"], "left_anti")
+    # The first line with a signature has nothing to find by words that gave it no partner.
+    looking = stored(keyed.join(unsettled, "signature").where("later OR NOT head"), "unsettled-lines")
+    others = keyed.join(looking.select("key").distinct(), "key", "left_semi").join(texts, "signature")
+    return settled.union(_search(looking, others)).distinct()
 
 
 def _may_match(rows: DataFrame, key: str, others: DataFrame, into: str) -> DataFrame:
@@ -370,14 +377,37 @@ def _may_match(rows: DataFrame, key: str, others: DataFrame, into: str) -> DataF
     return met.withColumn(into, F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")) != 0, F.lit(False))).drop("_part", "_bits", "_at", "_bit")
 
 
+def _repeated(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """Every line, and (signature, digest, first, later) of those that repeat: where a line first occurs and whether that is after a similar one."""
+    table = _read_lines(docs, doc_id, text)
+    frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(table))
+    lines = table.where("block IS NULL")
+    index = _index(docs, doc_id, text, frequency, 1 + table.count() // LINES_PER_BUCKET)
+    frequent = lines.groupBy("signature").count().where("count > 1")
+    groups = _may_match(lines, "signature", frequent, "hit").where("hit").groupBy("signature")
+    groups = groups.agg(F.min(_place()).alias("first"), F.min("digest").alias("digest"), F.max("digest").alias("other"), F.count(F.lit(1)).alias("n"))
+    groups = stored(groups.where("n > 1"), "line-groups")
+    # Lines of equal words in another order or spacing share a signature; so may, by chance, different ones.
+    nothing = (F.lit(0).cast(index.schema[c].dataType).alias(c) for c in ("size", "place", "map1", "map2"))
+    mixed = groups.where("digest != other").select(F.col("signature").alias("key"), "signature", *nothing, F.lit(True))
+    keyed = index.select(F.col("word").cast("bigint").alias("key"), "signature", "size", "place", "map1", "map2", F.col("partner").isNotNull().alias("later")).union(mixed)
+    met = _may_match(lines, "signature", keyed, "hit").where("hit").join(keyed.select("signature").distinct(), "signature", "left_semi")
+    texts = _fetch_words(docs, doc_id, text, met)
+    # The head is the first line with its signature.
+    heads = groups.where("digest != other").select("signature", F.col("first").alias("head"))
+    partners = index.groupBy("signature").agg(F.min_by("partner", F.when(F.col("partner").isNotNull(), F.col("apart"))).alias("partner"))
+    texts = texts.join(heads, "signature", "left").withColumn("head", F.coalesce(F.col("head") == F.col("first"), F.lit(True)))
+    texts = stored(texts.join(partners, "signature", "left"), "line-texts")
+    later = _later_lines(texts, keyed).withColumn("later", F.lit(True))
+    found = texts.select("signature", "digest", "first").join(later, ["signature", "digest"], "left")
+    alike = groups.where("digest = other").select("signature", "digest", "first", F.lit(False).alias("later"))
+    marked = found.withColumn("later", F.coalesce("later", F.lit(False))).union(alike)
+    return lines, stored(marked.groupBy("signature", "digest").agg(F.min("first").alias("first"), F.bool_or("later").alias("later")), "repeated-lines")
+
+
 def _removed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(of_id, of_text, removed, key) of every document that loses lines, a stored table."""
-    frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, text))
-    lines = stored(_read_lines(docs, doc_id, text, frequency), "lines")
-    repeated = lines.groupBy("signature", "digest").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later = _later_lines(docs, doc_id, text, frequency, lines).select("signature", "digest", F.lit(None).cast(repeated.schema["first"].dataType).alias("first"))
-    # Equal lines without a first one to keep all go.
-    marked = stored(repeated.union(later).groupBy("signature", "digest").agg(F.min("first").alias("first"), F.bool_or(F.col("first").isNull()).alias("later")), "repeated-lines")
+    lines, marked = _repeated(docs, doc_id, text)
     judged = _may_match(lines, "signature", marked, "hit").where("hit").join(marked, ["signature", "digest"])
     gone = judged.where(F.col("later") | (_place() != F.col("first")))
     per_text = gone.groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text")).agg(F.array_sort(F.collect_set("line")).alias("removed"))

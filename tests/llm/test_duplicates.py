@@ -156,7 +156,7 @@ def test_lines_without_a_similar_one_are_not_stored_by_word(spark, monkeypatch):
 
 
 def test_texts_are_taken_apart_three_times(spark, monkeypatch):
-    """For word frequencies, digests and the index; candidates are then fetched by their place, and the last call only removes lines."""
+    """For digests and word counts, for the index, and to remove lines; the fourth call adds up the word counts."""
     first = "\n a\x0bB c\x0cd\re  f"
     table = spark.createDataFrame([(None, first), (None, first), (1, "x\nf e d C b"), (2, "a b c d\n\nA b c d e F g")], "doc_id bigint, text string")
     calls, frame = [], type(table)
@@ -165,3 +165,24 @@ def test_texts_are_taken_apart_three_times(spark, monkeypatch):
     found = line_dedup.remove_repeated_lines(table, "doc_id", "text").collect()
     assert sorted((r.doc_id or 0, r.removed_lines) for r in found) == [(0, []), (0, []), (1, [1]), (2, [2])]
     assert len(calls) == 4
+
+
+def test_variants_of_a_line_are_not_all_paired(spark, monkeypatch):
+    """The earliest lines with the words that the variants share are of another kind, so these words do not lead straight to the first variant."""
+    shared, common = [f"s{i}" for i in range(18)], [f"c{i}" for i in range(16)]
+    parts = [shared[i : i + 5] for i in (0, 5, 10, 13)]
+    first = [" ".join(part + common[at : at + 15]) for at in (0, 1) for part in parts]
+    texts = ["\n".join(first), "\n".join([" ".join(common)] * 130)]
+    texts += [" ".join([*shared, f"x{i}", f"y{i}"]) for i in range(60)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    rows, write = {}, line_dedup.stored
+
+    def stored(df, name):
+        written = write(df, name)
+        rows[name] = written.count()
+        return written
+
+    monkeypatch.setattr(line_dedup, "stored", stored)
+    found = line_dedup.remove_repeated_lines(table, "doc_id", "text").where("size(removed_lines) > 0").collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {0: [4, 5, 6, 7], 1: list(range(1, 130))} | {i: [0] for i in range(3, 62)}
+    assert max(rows.values()) <= 5 * (8 + 130 + 60), rows  # a line of 20 words is known by 5 of them
